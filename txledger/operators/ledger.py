@@ -173,3 +173,19 @@ def adjustments_unmatched(ledger: DataFrame, adjustments: DataFrame) -> DataFram
     one_city = adjustments.filter(F.col("city").isNotNull()).join(keys4, ["account", "costumer", "date", "city"], "left_anti")
     any_city = adjustments.filter(F.col("city").isNull()).join(keys3, ["account", "costumer", "date"], "left_anti")
     return one_city.select(*columns).unionByName(any_city.select(*columns))
+
+
+def fold_into(base: DataFrame, delta: DataFrame) -> DataFrame:
+    """One row per key of either side (both one row per key, no null key
+    parts): counts added, values added with a null base value staying null.
+    A union and one aggregate, so no side is shuffled twice and a hot key is
+    combined map-side."""
+    tagged = base.select(*LEDGER_COLUMNS, F.col("value").isNull().alias("_null_base")).unionByName(
+        delta.select(*LEDGER_COLUMNS, F.lit(False).alias("_null_base")))
+    folded = tagged.groupBy(*LEDGER_KEY).agg(
+        F.sum("value").alias("_value"), F.sum("count").cast("bigint").alias("count"), F.max("_null_base").alias("_null_base"))
+    return folded.select(
+        "date", "costumer", "account",
+        F.when(F.col("_null_base"), F.lit(None)).otherwise(F.col("_value")).cast(CENTS).alias("value"),
+        "count", "city",
+    )

@@ -82,13 +82,18 @@ def legacy_overflow(full_key_totals: DataFrame) -> DataFrame:
     return checked.filter(F.col("violation").isNotNull()).select(*LEDGER_KEY, "violation")
 
 
-def checked_ledger_rows(full_key_totals: DataFrame, precision: int = 18) -> DataFrame:
+def checked_ledger_rows(full_key_totals: DataFrame, precision: int = 18, text_limits: bool = False) -> DataFrame:
     """Ledger rows for a write: like `to_ledger_rows`, but the job fails on the
-    first row the ledger could not store instead of writing it."""
+    first row whose rounded value does not fit DECIMAL(precision,2) instead of
+    storing a null. With `text_limits`, also on text longer than the old
+    table's columns (for writes into such a table)."""
     checked = conform_to_ledger(full_key_totals, precision)
-    message = F.concat(F.lit("ledger row does not fit ("), F.col("violation"), F.lit("): account "),
+    violation = F.col("violation")
+    if not text_limits:
+        violation = F.when(violation == F.lit("value_overflow"), violation)
+    message = F.concat(F.lit("ledger row does not fit ("), violation, F.lit("): account "),
                        F.coalesce(F.col("account"), F.lit("null")), F.lit(" on "), F.col("date").cast("string"))
-    value = F.when(F.col("violation").isNotNull(), F.raise_error(message)).otherwise(F.col("value"))
+    value = F.when(violation.isNotNull(), F.raise_error(message)).otherwise(F.col("value"))
     return checked.select("date", "costumer", "account", value.cast(f"decimal({precision},2)").alias("value"), "count", "city")
 
 
