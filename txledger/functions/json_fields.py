@@ -51,8 +51,12 @@ def field_type(value: Column) -> Column:
 
 
 def is_container(value: Column) -> Column:
+    """True for an object or array. The type name is only built when the
+    field's text could be one (it starts with a brace or a bracket)."""
+    text = field_text(value)
+    maybe = text.startswith("{") | text.startswith("[")
     kind = field_type(value)
-    return kind.startswith("OBJECT") | kind.startswith("ARRAY")
+    return F.when(maybe, kind.startswith("OBJECT") | kind.startswith("ARRAY")).otherwise(F.lit(False))
 
 
 def is_absent(value: Column) -> Column:

@@ -29,7 +29,12 @@ def float_text(amount: Column) -> Column:
         text = F.concat(sign, rounded.cast("string"), F.lit("e"), (exponent - (kept - 1)).cast("string"))
         candidates.append(F.when(text.try_cast("float") == single, text))
     shortest = F.coalesce(*candidates)
-    return F.when(single == 0, F.lit("0.0")).otherwise(shortest.try_cast("double").cast("string"))
+    # From 0.001 up to ten million Spark's own float-to-text cast already
+    # prints the shortest digits; the search above only runs outside that range.
+    plain = (F.abs(single) >= F.lit(1e-3)) & (F.abs(single) < F.lit(1e7))
+    return (F.when(single == 0, F.lit("0.0"))
+            .when(plain, single.cast("string"))
+            .otherwise(shortest.try_cast("double").cast("string")))
 
 
 def render_transaction(date: Column, costumer: Column, account: Column, amount: Column, city: Column) -> Column:

@@ -39,20 +39,24 @@ def _spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def parse_messages(messages: DataFrame, spread: bool = True) -> DataFrame:
-    """Add the parsed object (`_doc`) and its top-level keys (`_keys`).
+def _materialize(df: DataFrame) -> DataFrame:
+    """Evaluate every column once per row. Catalyst pushes filters through
+    projections by copying the projected expressions into the filter, so a
+    filter on a derived column would re-run its derivation (here: JSON
+    parsing); it does not push filters on generated columns below a
+    generator, and this one-row `inline` is such a boundary."""
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
 
-    The parse sits inside a one-row `inline` generator: Catalyst pushes filters
-    through projections by copying the projected expression into the filter,
-    which would parse every payload once per filter; it does not push filters
-    on generated columns below the generator, so each payload is parsed once."""
+def parse_messages(messages: DataFrame, spread: bool = True) -> DataFrame:
+    """Add the parsed object (`_doc`) and its top-level keys (`_keys`), each
+    payload parsed once."""
     if spread:
         messages = _spread(messages)
     payload = F.col("payload")
     doc = jf.parse_object(payload)
     keys = F.when(payload.isNotNull(), jf.object_keys(payload))
-    parsed = F.struct(doc.alias(_DOC), keys.alias(_KEYS))
-    return messages.select("*", F.inline(F.array(parsed)))
+    return _materialize(messages.select("*", doc.alias(_DOC), keys.alias(_KEYS)))
 
 
 def _texts() -> dict[str, Column]:
@@ -61,8 +65,10 @@ def _texts() -> dict[str, Column]:
 
 
 def classify(messages: DataFrame, spread: bool = True) -> DataFrame:
-    """Messages plus `is_object`, the field texts `f_<name>`, the typed
-    `tx_date` and `tx_value`, and `reason` (null for valid rows)."""
+    """Messages plus `is_object`, `field_names`, the field texts `f_<name>`,
+    the typed `tx_date` and `tx_value`, and `reason` (null for valid rows).
+    All derived values are computed in one projection (Spark shares common
+    subexpressions within it) and materialized before any filter."""
     parsed = parse_messages(messages, spread)
     doc = F.col(_DOC)
     keys = F.col(_KEYS)
@@ -84,9 +90,8 @@ def classify(messages: DataFrame, spread: bool = True) -> DataFrame:
         .when(amount.isNull(), F.lit("bad_value"))
         .when(day.isNull(), F.lit("bad_date"))
     )
-    passthrough = [c for c in messages.columns]
-    return parsed.select(
-        *passthrough,
+    classified = parsed.select(
+        *messages.columns,
         F.coalesce(is_object, F.lit(False)).alias("is_object"),
         F.col(_KEYS).alias("field_names"),
         *[text.alias(f"f_{name}") for name, text in texts.items()],
@@ -94,6 +99,7 @@ def classify(messages: DataFrame, spread: bool = True) -> DataFrame:
         amount.alias("tx_value"),
         reason.alias("reason"),
     )
+    return _materialize(classified)
 
 
 def valid_transactions(classified: DataFrame, keep: tuple[str, ...] = ("msg_id", "source_file", "arrived_at")) -> DataFrame:
