@@ -9,6 +9,7 @@ totals, so each payload is parsed once per batch."""
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -253,6 +254,13 @@ def start_jdbc_ledger(messages: DataFrame, ledger: JdbcLedger, checkpoint: str,
     return _with_trigger(writer, trigger).start()
 
 
+def _cause(text: str) -> str:
+    """The innermost error line of a failed batch (the callback's own error)."""
+    lines = [line.strip() for line in text.splitlines()]
+    raised = [line for line in lines if re.match(r"^[A-Za-z_.]*(Error|Exception): ", line)]
+    return raised[-1] if raised else lines[0]
+
+
 def run_with_restarts(start, attempts: int = 3) -> list[str]:
     """Run a stream to the end of its input, restarting it from its checkpoint
     after a failure; returns the reported failures (batch and error)."""
@@ -263,7 +271,7 @@ def run_with_restarts(start, attempts: int = 3) -> list[str]:
             await_done(query)
             return failures
         except StreamingQueryException as error:
-            message = str(error).splitlines()[0]
+            message = _cause(str(error))
             print(f"stream {query.id} stopped: {message}")
             failures.append(message)
     raise RuntimeError(f"stream still failing after {attempts} attempts: {failures[-1]}")
