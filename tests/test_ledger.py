@@ -42,6 +42,7 @@ def _duck_rows(con, sql):
     (batch.ledger_duplicate_keys, ledger_sql.LEDGER_DUPLICATE_KEYS_SQL),
     (batch.ledger_day_summary, ledger_sql.LEDGER_DAY_SUMMARY_SQL),
     (batch.adjustments_unmatched, ledger_sql.ADJUSTMENTS_UNMATCHED_SQL),
+    (batch.adjust_matching, ledger_sql.ADJUST_MATCHING_SQL),
 ])
 def test_matches_sql(spark, odd_dir, job, sql):
     got = job(spark, odd_dir)

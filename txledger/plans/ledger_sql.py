@@ -47,3 +47,24 @@ WHERE NOT EXISTS (
   WHERE l.account = a.account AND l.costumer = a.costumer AND l.date = a.date
     AND (a.city IS NULL OR l.city = a.city))
 """
+
+# Corrections applied in filing order. Keys never change, so each stored row
+# ends up changed by the sum of the corrections that match it, and each
+# matching correction that appends a copy doubles the row's copies.
+ADJUST_MATCHING_SQL = """
+WITH l AS (SELECT *, row_number() OVER () AS rid FROM daily_ledger),
+hits AS (
+  SELECT l.rid, SUM(a.value) AS add_value, SUM(a.count) AS add_count,
+         SUM(CASE WHEN a.append_copy THEN 1 ELSE 0 END) AS copies
+  FROM l JOIN ledger_adjustments a
+    ON l.account = a.account AND l.costumer = a.costumer AND l.date = a.date
+   AND (a.city IS NULL OR a.city = l.city)
+  GROUP BY l.rid)
+SELECT date, costumer, account, value, count, city FROM (
+  SELECT l.date, l.costumer, l.account,
+         CAST(CASE WHEN h.rid IS NULL THEN l.value ELSE l.value + h.add_value END AS DECIMAL(18,2)) AS value,
+         CAST(CASE WHEN h.rid IS NULL THEN l.count ELSE l.count + h.add_count END AS BIGINT) AS count,
+         l.city,
+         unnest(range(CAST(pow(2, COALESCE(h.copies, 0)) AS BIGINT))) AS copy_no
+  FROM l LEFT JOIN hits h ON h.rid = l.rid)
+"""
