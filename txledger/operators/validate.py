@@ -24,6 +24,7 @@ from txledger.functions.money import parse_amount
 from txledger.schemas import MESSAGE_FIELDS
 
 _DOC = "_doc"
+CLASSIFIED_COLUMNS = ["is_object", "field_names", *[f"f_{name}" for name in MESSAGE_FIELDS], "tx_date", "tx_value", "reason"]
 _KEYS = "_keys"
 
 
@@ -39,13 +40,14 @@ def _spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def _materialize(df: DataFrame) -> DataFrame:
-    """Evaluate every column once per row. Catalyst pushes filters through
-    projections by copying the projected expressions into the filter, so a
-    filter on a derived column would re-run its derivation (here: JSON
+def _materialize(df: DataFrame, keep: list[str], derived: list[str]) -> DataFrame:
+    """Evaluate the `derived` columns once per row. Catalyst pushes filters
+    through projections by copying the projected expressions into the filter,
+    so a filter on a derived column would re-run its derivation (here: JSON
     parsing); it does not push filters on generated columns below a
-    generator, and this one-row `inline` is such a boundary."""
-    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+    generator, and this one-row `inline` is such a boundary. The `keep`
+    columns stay outside it, so column pruning still reaches the scan."""
+    return df.select(*keep, F.inline(F.array(F.struct(*[F.col(c) for c in derived]))))
 
 
 def parse_messages(messages: DataFrame, spread: bool = True) -> DataFrame:
@@ -56,7 +58,8 @@ def parse_messages(messages: DataFrame, spread: bool = True) -> DataFrame:
     payload = F.col("payload")
     doc = jf.parse_object(payload)
     keys = F.when(payload.isNotNull(), jf.object_keys(payload))
-    return _materialize(messages.select("*", doc.alias(_DOC), keys.alias(_KEYS)))
+    parsed = messages.select("*", doc.alias(_DOC), keys.alias(_KEYS))
+    return _materialize(parsed, messages.columns, [_DOC, _KEYS])
 
 
 def _texts() -> dict[str, Column]:
@@ -90,16 +93,16 @@ def classify(messages: DataFrame, spread: bool = True) -> DataFrame:
         .when(amount.isNull(), F.lit("bad_value"))
         .when(day.isNull(), F.lit("bad_date"))
     )
-    classified = parsed.select(
-        *messages.columns,
+    derived = [
         F.coalesce(is_object, F.lit(False)).alias("is_object"),
         F.col(_KEYS).alias("field_names"),
         *[text.alias(f"f_{name}") for name, text in texts.items()],
         day.alias("tx_date"),
         amount.alias("tx_value"),
         reason.alias("reason"),
-    )
-    return _materialize(classified)
+    ]
+    classified = parsed.select(*messages.columns, *derived)
+    return _materialize(classified, messages.columns, CLASSIFIED_COLUMNS)
 
 
 def valid_transactions(classified: DataFrame, keep: tuple[str, ...] = ("msg_id", "source_file", "arrived_at")) -> DataFrame:
