@@ -51,12 +51,11 @@ def field_type(value: Column) -> Column:
 
 
 def is_container(value: Column) -> Column:
-    """True for an object or array. The type name is only built when the
-    field's text could be one (it starts with a brace or a bracket)."""
-    text = field_text(value)
-    maybe = text.startswith("{") | text.startswith("[")
+    """True for an object or array. Building the type name costs more than
+    reading the text; callers test it only for texts that start with a brace
+    or a bracket."""
     kind = field_type(value)
-    return F.when(maybe, kind.startswith("OBJECT") | kind.startswith("ARRAY")).otherwise(F.lit(False))
+    return kind.startswith("OBJECT") | kind.startswith("ARRAY")
 
 
 def is_absent(value: Column) -> Column:

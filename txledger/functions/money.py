@@ -17,7 +17,7 @@ def parse_amount(text: Column, quoted: Column) -> Column:
     `quoted` tells whether the JSON field was a string; JSON numbers are taken
     as they are (their text is exact, exponent forms included)."""
     number_text = F.when(quoted, F.regexp_extract(text, AMOUNT_TEXT_PATTERN, 1)).otherwise(text)
-    return F.nullif(number_text, F.lit("")).try_cast(AMOUNT)
+    return F.when(number_text != F.lit(""), number_text).try_cast(AMOUNT)
 
 
 def to_cents(amount: Column, precision: int = 18) -> Column:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from txledger.functions import json_fields as jf
 from txledger.functions.dates import parse_date_text
 from txledger.functions.money import parse_amount
-from txledger.schemas import MESSAGE_FIELDS
+from txledger.schemas import MESSAGE_FIELDS, REJECT_REASONS
 
 _DOC = "_doc"
 CLASSIFIED_COLUMNS = ["is_object", "field_names", *[f"f_{name}" for name in MESSAGE_FIELDS], "tx_date", "tx_value", "reason"]
@@ -62,46 +62,49 @@ def parse_messages(messages: DataFrame, spread: bool = True) -> DataFrame:
     return _materialize(parsed, messages.columns, [_DOC, _KEYS])
 
 
-def _texts() -> dict[str, Column]:
-    doc = F.col(_DOC)
-    return {name: jf.field_text(doc[name]) for name in MESSAGE_FIELDS}
-
-
 def classify(messages: DataFrame, spread: bool = True) -> DataFrame:
     """Messages plus `is_object`, `field_names`, the field texts `f_<name>`,
     the typed `tx_date` and `tx_value`, and `reason` (null for valid rows).
-    All derived values are computed in one projection (Spark shares common
-    subexpressions within it) and materialized before any filter."""
+
+    Three steps, each materialized before the next reads it: parse the
+    payload; read the field texts and JSON types out of the parsed object;
+    derive the typed values and the reason from those columns. Every
+    expression is then evaluated once per row."""
     parsed = parse_messages(messages, spread)
     doc = F.col(_DOC)
-    keys = F.col(_KEYS)
-    texts = _texts()
-    is_object = jf.is_single_object(doc)
+    texts = [jf.field_text(doc[name]).alias(f"f_{name}") for name in MESSAGE_FIELDS]
+    absent = jf.is_absent(doc["date"]) | jf.is_absent(doc["account"]) | jf.is_absent(doc["value"])
+    fields = parsed.select(
+        *messages.columns, _DOC,
+        F.coalesce(jf.is_single_object(doc), F.lit(False)).alias("is_object"),
+        F.col(_KEYS).alias("field_names"),
+        *texts,
+        jf.is_json_string(doc["value"]).alias("_value_quoted"),
+        absent.alias("_absent"),
+    )
+    step = ["is_object", "field_names", *[f"f_{name}" for name in MESSAGE_FIELDS], "_value_quoted", "_absent"]
+    fields = _materialize(fields, [*messages.columns, _DOC], step)
+
     allowed = F.array(*[F.lit(name) for name in MESSAGE_FIELDS])
-    unknown = F.coalesce(F.size(F.array_except(keys, allowed)) > 0, F.lit(False))
+    unknown = F.coalesce(F.size(F.array_except(F.col("field_names"), allowed)) > 0, F.lit(False))
     container = F.lit(False)
     for name in MESSAGE_FIELDS:
-        container = container | F.coalesce(jf.is_container(doc[name]), F.lit(False))
-    missing = jf.is_absent(doc["date"]) | jf.is_absent(doc["account"]) | jf.is_absent(doc["value"])
-    amount = parse_amount(texts["value"], jf.is_json_string(doc["value"]))
-    day = parse_date_text(texts["date"])
-    reason = (
-        F.when(~F.coalesce(is_object, F.lit(False)), F.lit("malformed"))
-        .when(unknown, F.lit("unknown_field"))
-        .when(container, F.lit("bad_type"))
-        .when(missing, F.lit("missing_field"))
-        .when(amount.isNull(), F.lit("bad_value"))
-        .when(day.isNull(), F.lit("bad_date"))
-    )
-    derived = [
-        F.coalesce(is_object, F.lit(False)).alias("is_object"),
-        F.col(_KEYS).alias("field_names"),
-        *[text.alias(f"f_{name}") for name, text in texts.items()],
+        text = F.col(f"f_{name}")
+        maybe = text.startswith("{") | text.startswith("[")
+        container = container | F.coalesce(F.when(maybe, jf.is_container(doc[name])), F.lit(False))
+    amount = parse_amount(F.col("f_value"), F.col("_value_quoted"))
+    day = parse_date_text(F.col("f_date"))
+    failed = [~F.col("is_object"), unknown, container, F.col("_absent"), amount.isNull(), day.isNull()]
+    # The first failing test names the reason. `least` evaluates every test,
+    # so the amount and date are shared with the output columns.
+    first = F.least(*[F.when(test, F.lit(n)) for n, test in enumerate(failed, start=1)])
+    reason = F.when(first.isNotNull(), F.element_at(F.array(*[F.lit(name) for name in REJECT_REASONS]), first))
+    classified = fields.select(
+        *messages.columns, *step[:-2],
         day.alias("tx_date"),
         amount.alias("tx_value"),
         reason.alias("reason"),
-    ]
-    classified = parsed.select(*messages.columns, *derived)
+    )
     return _materialize(classified, messages.columns, CLASSIFIED_COLUMNS)
 
 

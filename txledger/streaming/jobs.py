@@ -84,7 +84,7 @@ def start_validation(messages: DataFrame, valid_out: str, rejects_out: str, chec
     to a quarantine table; rejects never hold back valid rows."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        classified = classify(batch, spread=False).persist()
+        classified = classify(batch).persist()
         try:
             _overwrite(valid_transactions(classified), valid_out, batch_id)
             _overwrite(reject_messages(classified), rejects_out, batch_id)
@@ -101,7 +101,7 @@ def start_print_transactions(messages: DataFrame, lines_out: str, checkpoint: st
     console, and keep every line (msg_id, source_file, line)."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        valid = valid_transactions(classify(batch, spread=False))
+        valid = valid_transactions(classify(batch))
         line = render_transaction(F.col("date"), F.col("costumer"), F.col("account"), F.col("value"), F.col("city"))
         lines = valid.select("msg_id", "source_file", line.alias("line")).persist()
         try:
@@ -119,7 +119,7 @@ def start_preview(messages: DataFrame, preview_out: str, checkpoint: str, rows:
     """Up to `rows` valid transactions per inbox file, printed and kept."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        valid = valid_transactions(classify(batch, spread=False))
+        valid = valid_transactions(classify(batch))
         pick = Window.partitionBy("source_file").orderBy("msg_id")
         preview = (valid.withColumn("_n", F.row_number().over(pick)).filter(F.col("_n") <= rows)
                    .select("source_file", "msg_id", "date", "costumer", "account", "value", "city").persist())
@@ -139,7 +139,7 @@ def start_batch_totals(messages: DataFrame, totals_out: str, checkpoint: str,
     rendered, printed and kept. Nothing carries over between batches."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        result = audit.stream_totals_with_labels(valid_transactions(classify(batch, spread=False))).persist()
+        result = audit.stream_totals_with_labels(valid_transactions(classify(batch))).persist()
         try:
             _overwrite(result, totals_out, batch_id)
             _print(f"batch {batch_id} totals", result.select("label", "totals_json"))
@@ -193,7 +193,7 @@ def _ledger_batch(spark: SparkSession, batch: DataFrame, batch_id: int, checkpoi
     sid = stream_id(spark, checkpoint)
     if skip_applied is not None:
         batch = batch.join(skip_applied.select("source_file").distinct(), "source_file", "left_anti")
-    classified = classify(batch, spread=False).persist()
+    classified = classify(batch).persist()
     try:
         valid = valid_transactions(classified)
         delta = batch_delta(valid).persist()
@@ -311,7 +311,7 @@ def start_dedup_totals(messages: DataFrame, totals_out: str, checkpoint: str, ma
     unique = messages.withWatermark("arrived_at", max_delay).dropDuplicatesWithinWatermark(["msg_id"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        _overwrite(totals.daily_totals(valid_transactions(classify(batch, spread=False))), totals_out, batch_id)
+        _overwrite(totals.daily_totals(valid_transactions(classify(batch))), totals_out, batch_id)
 
     writer = unique.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     return _with_trigger(writer, trigger).start()
