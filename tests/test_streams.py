@@ -136,3 +136,16 @@ def test_dedup_within_watermark_drops_redelivery(spark, tmp_path):
     jobs.await_done(jobs.start_dedup_totals(message_stream(spark, folder), out, str(tmp_path / "ckpt"), "1 hour", "available"))
     row = spark.read.parquet(out).collect()[0]
     assert (row["count"], row.value) == (2, Decimal("10.000000"))
+
+
+def test_compaction_keeps_the_ledger(spark, inbox, tmp_path):
+    ledger, _ = _ledger_run(spark, inbox, tmp_path)
+    ledger.compact()
+    assert _as_map(ledger.read()) == FINAL_LEDGER
+    extra = spark.createDataFrame([(dt.date(2018, 2, 19), "", "A", Decimal("1.00"), 1, "")],
+                                  "date date, costumer string, account string, value decimal(18,2), count long, city string")
+    ledger.write_batch(extra, "later", 0)
+    ledger.compact()
+    want = dict(FINAL_LEDGER)
+    want[("A", "2018-02-19")] = (Decimal("1.25"), 2)
+    assert _as_map(ledger.read()) == want

@@ -171,12 +171,19 @@ def insert_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.insert_unmatched(stored_ledger(spark, data_dir), to_ledger_rows(spark, data_dir))
 
 
+def ledger_delta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """This run's per-key totals, checkpointed to the shared folder: an upsert
+    reads the delta twice (matched rows and new keys), and the checkpoint keeps
+    the messages from being decoded twice."""
+    return to_ledger_rows(spark, data_dir).checkpoint()
+
+
 def upsert_additive(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ledger.upsert_additive(stored_ledger(spark, data_dir), to_ledger_rows(spark, data_dir))
+    return ledger.upsert_additive(stored_ledger(spark, data_dir), ledger_delta(spark, data_dir))
 
 
 def upsert_row_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    upserted = ledger.upsert_with_status(stored_ledger(spark, data_dir), to_ledger_rows(spark, data_dir))
+    upserted = ledger.upsert_with_status(stored_ledger(spark, data_dir), ledger_delta(spark, data_dir))
     return upserted.select("date", "costumer", "account", "city", "value", "count", "status")
 
 

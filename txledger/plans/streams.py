@@ -184,7 +184,7 @@ def export_ledger_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_folder(spark, "by-day")
     path = f"{run}/ledger"
     export_by_day(read_table(spark, data_dir, "daily_ledger").select(*LEDGER_COLUMNS), path)
-    rewrite_touched_days(spark, path, batch.to_ledger_rows(spark, data_dir))
+    rewrite_touched_days(spark, path, batch.ledger_delta(spark, data_dir))
     return read_by_day(spark, path)
 
 

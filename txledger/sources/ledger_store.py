@@ -4,6 +4,7 @@ applied batch.
     <ledger>/base/                                  snapshot the ledger starts from
     <ledger>/deltas/stream=<id>/batch_id=<n>/       totals one batch adds
     <ledger>/applied/stream=<id>/batch_id=<n>/      inbox files that batch applied
+    <ledger>/snapshots/<version>/rows, /folded      a compaction and the batches it folded
 
 Addition is not idempotent, and a streaming sink may replay a batch after a
 failure. Writing each batch's totals to a folder named by (stream, batch id),
@@ -15,6 +16,8 @@ an additive upsert. Because upserts by the same delta keys commute, the sum of
 all deltas applied once equals the deltas applied batch by batch.
 """
 
+import time
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,14 +85,50 @@ class ParquetLedger:
         schema = T.StructType(APPLIED_SCHEMA.fields + [T.StructField("stream", T.StringType())])
         return self._read_logged("applied", schema).drop("stream")
 
+    def _latest_snapshot(self) -> str | None:
+        try:
+            names = self.spark.read.parquet(f"{self.path}/snapshots/*/folded").select(
+                F.regexp_extract(F.input_file_name(), r"/snapshots/([^/]+)/folded", 1).alias("name")).distinct()
+            latest = names.agg(F.max("name")).first()[0]
+        except AnalysisException:
+            return None
+        return f"{self.path}/snapshots/{latest}" if latest else None
+
     def base(self) -> DataFrame:
-        return self.spark.read.parquet(self.base_path).transform(_as_ledger)
+        """The newest snapshot: the last compaction's result, else the base."""
+        snapshot = self._latest_snapshot()
+        folder = f"{snapshot}/rows" if snapshot else self.base_path
+        return self.spark.read.parquet(folder).transform(_as_ledger)
+
+    def _pending_deltas(self) -> DataFrame:
+        deltas = self.deltas()
+        snapshot = self._latest_snapshot()
+        if snapshot is None:
+            return deltas
+        folded = self.spark.read.parquet(f"{snapshot}/folded")
+        return deltas.join(folded, ["stream", "batch_id"], "left_anti")
 
     def summed_deltas(self) -> DataFrame:
-        return self.deltas().groupBy(*LEDGER_KEY).agg(
+        return self._pending_deltas().groupBy(*LEDGER_KEY).agg(
             F.sum("value").cast(CENTS).alias("value"), F.sum("count").cast("bigint").alias("count")
         ).select(*LEDGER_COLUMNS)
 
+    def compact(self) -> str:
+        """Fold every recorded batch into a new snapshot, so reads stop
+        scanning old delta folders. Nothing is deleted: the snapshot lists the
+        (stream, batch) pairs it folded, and reads skip those deltas. A batch
+        replayed later under the same id is skipped too, as it should be."""
+        pending = self._pending_deltas().select("stream", "batch_id").distinct().checkpoint()
+        rows = upsert_additive(self.base(), self.summed_deltas()).checkpoint()
+        name = f"v{int(time.time() * 1000):015d}"
+        rows.write.mode("errorifexists").parquet(f"{self.path}/snapshots/{name}/rows")
+        previous = self._latest_snapshot()
+        folded = pending
+        if previous is not None:
+            folded = folded.unionByName(self.spark.read.parquet(f"{previous}/folded"))
+        folded.write.mode("errorifexists").parquet(f"{self.path}/snapshots/{name}/folded")
+        return name
+
     def read(self) -> DataFrame:
         """The ledger now: base rows incremented by matching delta totals,
         plus one row per delta key that matches no base row."""
