@@ -1,6 +1,7 @@
 """Streaming, JDBC and file-writing jobs give the same rows as the batch
 operators they are built from, on the smallest tables."""
 
+import datetime as dt
 from collections import Counter
 from decimal import Decimal
 
@@ -148,3 +149,39 @@ def test_running_balance_and_net_flow(spark, small_dir):
     flow = batch.net_flow_by_day(spark, small_dir).collect()
     for r in flow:
         assert r.inflow >= 0 >= r.outflow and r.net == r.inflow + r.outflow
+
+
+def test_late_arrival_profile_brute_force(spark, small_dir):
+    valid = batch.valid_transactions(spark, small_dir).collect()
+    want = {}
+    for r in valid:
+        arrival = r.arrived_at.astimezone(dt.timezone.utc).date()
+        late = (arrival - r.date).days
+        bucket = "on_time" if late <= 0 else "1_day" if late == 1 else "2_7_days" if late <= 7 else "8_30_days" if late <= 30 else "over_30_days"
+        day = want.setdefault(arrival, Counter())
+        day[bucket] += 1
+        day["transactions"] += 1
+    got = {r.arrival_day: Counter({k: v for k, v in r.asDict().items() if k != "arrival_day" and v})
+           for r in batch.late_arrival_profile(spark, small_dir).collect()}
+    assert got == want
+
+
+def test_reject_rate_per_file_brute_force(spark, small_dir):
+    rows = batch.classified_messages(spark, small_dir).select("source_file", "reason").collect()
+    order = ["malformed", "unknown_field", "bad_type", "missing_field", "bad_value", "bad_date"]
+    files = {}
+    for r in rows:
+        files.setdefault(r.source_file, []).append(r.reason)
+    got = {r.source_file: r for r in batch.reject_rate_per_file(spark, small_dir).collect()}
+    assert set(got) == set(files)
+    for name, reasons in files.items():
+        rejects = [x for x in reasons if x is not None]
+        r = got[name]
+        assert (r.messages, r.rejects) == (len(reasons), len(rejects))
+        assert abs(r.reject_share - len(rejects) / len(reasons)) < 1e-12
+        if rejects:
+            counts = Counter(rejects)
+            best = max(counts.values())
+            assert r.top_reason == min((x for x in counts if counts[x] == best), key=order.index)
+        else:
+            assert r.top_reason is None

@@ -7,7 +7,7 @@ from txledger.functions.keys import account_day_label
 from txledger.functions.money import to_cents
 from txledger.functions.render import render_totals
 from txledger.functions.time import utc_day
-from txledger.schemas import CENTS, LEDGER_KEY, TOTAL
+from txledger.schemas import CENTS, LEDGER_KEY, REJECT_REASONS, TOTAL
 
 
 def reject_summary(rejects_with_arrival: DataFrame) -> DataFrame:
@@ -144,3 +144,41 @@ def stream_totals_with_labels(valid: DataFrame) -> DataFrame:
         account_day_label(F.col("account"), F.col("date")).alias("label"),
         render_totals(F.col("count"), F.col("value")).alias("totals_json"),
     )
+
+
+# Lateness buckets, in days between a transaction's date and its arrival day.
+LATENESS_BUCKETS = (("on_time", None, 0), ("1_day", 1, 1), ("2_7_days", 2, 7), ("8_30_days", 8, 30), ("over_30_days", 31, None))
+
+
+def late_arrival_profile(valid: DataFrame) -> DataFrame:
+    """Per UTC arrival day: valid transactions by how many days late they came
+    (dated on or after the arrival day counts as on time)."""
+    arrival = utc_day(F.col("arrived_at"))
+    late = F.datediff(arrival, F.col("date"))
+    counts = []
+    for name, low, high in LATENESS_BUCKETS:
+        test = F.lit(True)
+        if low is not None:
+            test = test & (late >= low)
+        if high is not None:
+            test = test & (late <= high)
+        counts.append(F.count(F.when(test, F.lit(1))).alias(name))
+    return valid.groupBy(arrival.alias("arrival_day")).agg(F.count(F.lit(1)).alias("transactions"), *counts)
+
+
+def reject_rate_per_file(classified: DataFrame) -> DataFrame:
+    """Per inbox file: messages, rejects, their share, and the most frequent
+    reject reason (ties go to the reason tested first)."""
+    per_reason = classified.groupBy("source_file", "reason").agg(F.count(F.lit(1)).alias("n"))
+    order = F.array_position(F.array(*[F.lit(r) for r in REJECT_REASONS]), F.col("reason"))
+    top = F.max_by(F.col("reason"), F.struct(F.when(F.col("reason").isNotNull(), F.col("n")), -order))
+    per_file = per_reason.groupBy("source_file").agg(
+        F.sum("n").alias("messages"),
+        F.sum(F.when(F.col("reason").isNotNull(), F.col("n")).otherwise(F.lit(0))).alias("rejects"),
+        top.alias("top_reason"),
+    )
+    return per_file.select(
+        "source_file", "messages", "rejects",
+        (F.col("rejects") / F.col("messages")).alias("reject_share"),
+        F.when(F.col("rejects") > 0, F.col("top_reason")).alias("top_reason"),
+    )

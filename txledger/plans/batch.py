@@ -233,3 +233,11 @@ def customer_day_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_totals_30s(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.window_totals(valid_transactions(spark, data_dir), "30 seconds")
+
+
+def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.late_arrival_profile(valid_transactions(spark, data_dir))
+
+
+def reject_rate_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.reject_rate_per_file(classified_messages(spark, data_dir))
