@@ -10,27 +10,28 @@ def float_text(amount: Column) -> Column:
     an even last digit), '.0' for whole numbers, and the form 1.2345E7 from
     ten million up (and below 0.001).
 
-    The float's value is spelled with 17 significant digits, rounded half to
-    even to 1, 2, ... 9 digits, and the first rounding that parses back to the
-    same float wins. Spark's double-to-text cast then lays the digits out with
-    the same rules Java uses for floats."""
+    From 0.001 up to ten million Spark's float-to-text cast already prints
+    the shortest digits. Outside that range the float's value is spelled with
+    17 significant digits, rounded half to even to 1, 2, ... 9 digits, and the
+    first rounding that parses back to the same float wins; Spark's
+    double-to-text cast then lays the digits out with Java's rules."""
     single = amount.cast("double").cast("float")
     spelled = F.format_string("%.16e", F.abs(single.cast("double")))
     digits = F.regexp_replace(F.substring_index(spelled, "e", 1), "[.]", "").try_cast("long")
     exponent = F.substring_index(spelled, "e", -1).try_cast("int")
     sign = F.when(single < 0, F.lit("-")).otherwise(F.lit(""))
-    candidates = []
-    for kept in range(1, 10):
-        step = 10 ** (17 - kept)
-        head = F.floor(digits / F.lit(step)).cast("long")
-        rest = digits - head * F.lit(step)
-        up = (rest > F.lit(step // 2)) | ((rest == F.lit(step // 2)) & (head % 2 == 1))
-        rounded = head + F.when(up, 1).otherwise(0)
-        text = F.concat(sign, rounded.cast("string"), F.lit("e"), (exponent - (kept - 1)).cast("string"))
-        candidates.append(F.when(text.try_cast("float") == single, text))
-    shortest = F.coalesce(*candidates)
-    # From 0.001 up to ten million Spark's own float-to-text cast already
-    # prints the shortest digits; the search above only runs outside that range.
+
+    def rounded_to(kept: Column) -> Column:
+        step = F.pow(F.lit(10), F.lit(17) - kept).cast("long")
+        head = F.floor(digits / step).cast("long")
+        rest = digits - head * step
+        half = F.floor(step / 2).cast("long")
+        up = (rest > half) | ((rest == half) & (head % 2 == 1))
+        head = head + F.when(up, 1).otherwise(0)
+        return F.concat(sign, head.cast("string"), F.lit("e"), (exponent - kept + 1).cast("string"))
+
+    candidates = F.transform(F.sequence(F.lit(1), F.lit(9)), rounded_to)
+    shortest = F.try_element_at(F.filter(candidates, lambda text: text.try_cast("float") == single), F.lit(1))
     plain = (F.abs(single) >= F.lit(1e-3)) & (F.abs(single) < F.lit(1e7))
     return (F.when(single == 0, F.lit("0.0"))
             .when(plain, single.cast("string"))
