@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from txledger.operators import audit, ledger, reports, totals
+from txledger.operators.validate import valid_transactions as valid_of
 from txledger.plans import batch, streams
 from txledger.schemas import CENTS, LEDGER_COLUMNS, LEDGER_KEY
 
@@ -68,7 +69,11 @@ def test_resume_and_concurrent_writers(spark, small_dir):
     pending = valid.join(applied, "source_file", "left_anti")
     want_resume = ledger.upsert_additive(stored, _per_file_delta(pending))
     assert _bag(streams.stream_ledger_resume(spark, small_dir), LEDGER_COLUMNS) == _bag(want_resume, LEDGER_COLUMNS)
-    want_all = ledger.upsert_additive(stored, _per_file_delta(valid))
+    # each writer rounds its own share of a file's totals
+    classified = batch.classified_messages(spark, small_dir)
+    shares = [valid_of(classified.filter(F.col("redelivered") == flag)) for flag in (False, True)]
+    both = totals.merge_totals(*[_per_file_delta(share).select(*LEDGER_KEY, "count", "value") for share in shares])
+    want_all = ledger.upsert_additive(stored, both.select(*LEDGER_COLUMNS))
     assert _bag(streams.concurrent_ledger_writers(spark, small_dir), LEDGER_COLUMNS) == _bag(want_all, LEDGER_COLUMNS)
 
 

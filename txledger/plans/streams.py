@@ -148,20 +148,20 @@ def stream_dedup_within_watermark(spark: SparkSession, data_dir: str, max_delay:
         F.sum("count").cast("bigint").alias("count"), F.sum("value").cast("decimal(34,6)").alias("value"))
 
 
-def concurrent_ledger_writers(spark: SparkSession, data_dir: str, writers: int = 2) -> DataFrame:
-    """Several streams add into one shared ledger at once. Inbox files are
-    routed to writers by a hash of their name, as a consumer group assigns
-    partitions: every file goes to exactly one writer. Each writer records
-    its batches under its own stream id, so writers never touch each other's
-    files."""
+def concurrent_ledger_writers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two streams add into one shared ledger at once: one takes first
+    deliveries, the other the broker's redeliveries, so every message goes to
+    exactly one writer. Each writer records its batches under its own stream
+    id, so writers never touch each other's files, and a key both add to ends
+    up as one row with both totals."""
     run = run_folder(spark, "concurrent")
     ledger = ParquetLedger(spark, f"{run}/ledger").create(base=read_table(spark, data_dir, "daily_ledger"))
-    route = F.pmod(F.xxhash64("source_file"), F.lit(writers))
+    channels = {"first": ~F.col("redelivered"), "redelivered": F.col("redelivered")}
     queries = []
-    for writer in range(writers):
-        messages = table_stream(spark, data_dir).filter(route == writer)
-        sinks = jobs.LedgerSinks(rejects=f"{run}/rejects-{writer}", metrics=f"{run}/metrics-{writer}")
-        queries.append(jobs.start_ledger(messages, ledger, f"{run}/checkpoint-{writer}", sinks, trigger=DRAIN))
+    for name, channel in channels.items():
+        messages = table_stream(spark, data_dir).filter(channel)
+        sinks = jobs.LedgerSinks(rejects=f"{run}/rejects-{name}", metrics=f"{run}/metrics-{name}")
+        queries.append(jobs.start_ledger(messages, ledger, f"{run}/checkpoint-{name}", sinks, trigger=DRAIN))
     for query in queries:
         jobs.await_done(query)
     return ledger.read()
