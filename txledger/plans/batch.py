@@ -10,6 +10,7 @@ from txledger.operators.validate import classify, decode_transactions as decode_
 from txledger.operators.validate import reject_messages as rejects_of, valid_transactions as valid_of
 from txledger.functions.render import render_transaction
 from txledger.sources.landing import read_landing_messages as split_landing
+from txledger.session import checkpointed
 from txledger.sources.tables import read_messages, read_table
 
 # The busiest account of the deployment, the default subject of a statement.
@@ -175,7 +176,7 @@ def ledger_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """This run's per-key totals, checkpointed to the shared folder: an upsert
     reads the delta twice (matched rows and new keys), and the checkpoint keeps
     the messages from being decoded twice."""
-    return to_ledger_rows(spark, data_dir).checkpoint()
+    return checkpointed(to_ledger_rows(spark, data_dir))
 
 
 def upsert_additive(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from txledger.operators.ledger import upsert_additive
 from txledger.schemas import CENTS, LEDGER_COLUMNS, LEDGER_KEY, LEDGER_SCHEMA
+from txledger.session import checkpointed
 
 APPLIED_SCHEMA = T.StructType([
     T.StructField("source_file", T.StringType()),
@@ -118,8 +119,8 @@ class ParquetLedger:
         scanning old delta folders. Nothing is deleted: the snapshot lists the
         (stream, batch) pairs it folded, and reads skip those deltas. A batch
         replayed later under the same id is skipped too, as it should be."""
-        pending = self._pending_deltas().select("stream", "batch_id").distinct().checkpoint()
-        rows = upsert_additive(self.base(), self.summed_deltas()).checkpoint()
+        pending = checkpointed(self._pending_deltas().select("stream", "batch_id").distinct())
+        rows = checkpointed(upsert_additive(self.base(), self.summed_deltas()))
         name = f"v{int(time.time() * 1000):015d}"
         rows.write.mode("errorifexists").parquet(f"{self.path}/snapshots/{name}/rows")
         previous = self._latest_snapshot()
@@ -157,7 +158,7 @@ def rewrite_touched_days(spark: SparkSession, path: str, delta: DataFrame) -> No
     current = spark.read.parquet(path)
     days = delta.select("date").distinct()
     touched = current.join(days, "date", "left_semi").select(*LEDGER_COLUMNS)
-    updated = upsert_additive(touched, delta).checkpoint()
+    updated = checkpointed(upsert_additive(touched, delta))
     (updated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("date").parquet(path))
 
