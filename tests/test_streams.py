@@ -149,3 +149,15 @@ def test_compaction_keeps_the_ledger(spark, inbox, tmp_path):
     want = dict(FINAL_LEDGER)
     want[("A", "2018-02-19")] = (Decimal("1.25"), 2)
     assert _as_map(ledger.read()) == want
+
+
+def test_narrow_jdbc_ledger_refuses_rows_that_do_not_fit(spark):
+    ledger = JdbcLedger(spark, private_database_url(), narrow=True).create()
+    fits = spark.createDataFrame([(dt.date(2018, 2, 20), "c", "A", Decimal("9999999.99"), 1, "x")],
+                                 "date date, costumer string, account string, value decimal(18,2), count long, city string")
+    assert ledger.merge_batch(fits, "s", 0)
+    too_long = fits.withColumn("account", F.lit("A" * 16))
+    with pytest.raises(Exception, match="account_too_long"):
+        ledger.merge_batch(too_long, "s", 1)
+    assert not ledger.is_applied("s", 1)
+    assert [r.account for r in ledger.read().collect()] == ["A"]

@@ -20,6 +20,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txledger.operators.totals import checked_ledger_rows
 from txledger.schemas import CENTS, LEDGER_COLUMNS
 
 _TEXT = ("costumer", "account", "city")
@@ -39,7 +40,11 @@ class JdbcLedger:
     """Ledger table, marker table and staging table reached over JDBC."""
 
     def __init__(self, spark: SparkSession, url: str, table: str = "ledger", text_width: int = 1024,
-                 driver: str = "org.apache.derby.iapi.jdbc.AutoloadedDriver", properties: dict | None = None):
+                 driver: str = "org.apache.derby.iapi.jdbc.AutoloadedDriver", properties: dict | None = None,
+                 narrow: bool = False):
+        """`narrow` declares the old table's limits (15 characters for account
+        and costumer, 100 for city, DECIMAL(9,2) values): a batch holding a
+        row that does not fit fails before anything is staged."""
         self.spark = spark
         self.url = url
         self.table = table
@@ -48,6 +53,7 @@ class JdbcLedger:
         self.text_width = text_width
         self.driver = driver
         self.properties = dict(properties or {})
+        self.narrow = narrow
 
     # -- plumbing -------------------------------------------------------
     def _connect(self):
@@ -102,9 +108,9 @@ class JdbcLedger:
     def create(self, base: DataFrame | None = None) -> "JdbcLedger":
         """Create the ledger, marker and staging tables; load `base` rows as
         they are (nulls and repeated keys kept)."""
-        w = self.text_width
-        ledger_cols = (f'{_q("date")} DATE, {_q("costumer")} VARCHAR({w}), {_q("account")} VARCHAR({w}), '
-                       f'{_q("value")} DECIMAL(18,2), {_q("count")} BIGINT, {_q("city")} VARCHAR({w})')
+        short, long, value = (15, 100, "DECIMAL(9,2)") if self.narrow else (self.text_width, self.text_width, "DECIMAL(18,2)")
+        ledger_cols = (f'{_q("date")} DATE, {_q("costumer")} VARCHAR({short}), {_q("account")} VARCHAR({short}), '
+                       f'{_q("value")} {value}, {_q("count")} BIGINT, {_q("city")} VARCHAR({long})')
         flags = ", ".join(f"{_q(c + '_null')} BOOLEAN" for c in _TEXT)
         self._run([
             (f"CREATE TABLE {self.table} ({ledger_cols})", []),
@@ -171,6 +177,8 @@ class JdbcLedger:
         if self.is_applied(stream_id, batch_id):
             return False
         self._run([(self._clear_sql(), [stream_id, batch_id])])
+        if self.narrow:
+            delta = checked_ledger_rows(delta, precision=9, text_limits=True)
         delta = delta.persist()
         try:
             expected = delta.count()

@@ -224,15 +224,24 @@ def _ledger_batch(spark: SparkSession, batch: DataFrame, batch_id: int, checkpoi
 def start_ledger(messages: DataFrame, ledger: ParquetLedger, checkpoint: str, sinks: LedgerSinks,
                  skip_applied: DataFrame | None = None, fail: FailOnce | None = None,
                  trigger: str | None = DEFAULT_TRIGGER) -> StreamingQuery:
-    """Add each batch's per-key totals to a Parquet ledger exactly once. Inbox
-    files listed in `skip_applied` (source_file) are left out."""
+    """Add each batch's per-key totals to a Parquet ledger exactly once. With
+    `skip_applied` (source_file), inbox files listed there or already
+    recorded as applied in this ledger are left out."""
     spark = messages.sparkSession
 
     def write(delta, sid, batch_id, files):
         ledger.write_batch(delta, sid, batch_id, applied=files)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        _ledger_batch(spark, batch, batch_id, checkpoint, sinks, write, skip_applied, fail)
+        skip = None
+        if skip_applied is not None:
+            # Files applied by earlier runs, listed by the caller or recorded in
+            # this ledger; a replay of this very batch does not skip itself.
+            sid = stream_id(spark, checkpoint)
+            recorded = ledger.applied_files().filter(
+                ~((F.col("stream_id") == F.lit(sid)) & (F.col("batch_id") == F.lit(batch_id))))
+            skip = skip_applied.select("source_file").unionByName(recorded.select("source_file"))
+        _ledger_batch(spark, batch, batch_id, checkpoint, sinks, write, skip, fail)
 
     writer = messages.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     return _with_trigger(writer, trigger).start()
