@@ -47,10 +47,15 @@ def await_done(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
+_STREAM_IDS: dict[str, str] = {}
+
+
 def stream_id(spark: SparkSession, checkpoint: str) -> str:
     """The query id kept in the checkpoint: stable across restarts, new for a
     new checkpoint (whose batch ids start again at 0)."""
-    return spark.read.json(f"{checkpoint}/metadata").first()["id"]
+    if checkpoint not in _STREAM_IDS:
+        _STREAM_IDS[checkpoint] = spark.read.json(f"{checkpoint}/metadata").first()["id"]
+    return _STREAM_IDS[checkpoint]
 
 
 def _batch_folder(root: str, batch_id: int) -> str:
@@ -193,7 +198,8 @@ def _ledger_batch(spark: SparkSession, batch: DataFrame, batch_id: int, checkpoi
     sid = stream_id(spark, checkpoint)
     if skip_applied is not None:
         batch = batch.join(skip_applied.select("source_file").distinct(), "source_file", "left_anti")
-    classified = classify(batch).persist()
+    kept = ["msg_id", "source_file", "arrived_at", "payload", "reason", "f_account", "f_costumer", "f_city", "tx_date", "tx_value"]
+    classified = classify(batch).select(*kept).persist()
     try:
         valid = valid_transactions(classified)
         delta = batch_delta(valid).persist()
