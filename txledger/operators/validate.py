@@ -24,8 +24,9 @@ from txledger.functions.money import parse_amount
 from txledger.schemas import MESSAGE_FIELDS, REJECT_REASONS
 
 _DOC = "_doc"
-CLASSIFIED_COLUMNS = ["is_object", "field_names", *[f"f_{name}" for name in MESSAGE_FIELDS], "tx_date", "tx_value", "reason"]
 _KEYS = "_keys"
+# Columns `classify` adds to the messages.
+CLASSIFIED_COLUMNS = ["is_object", "field_names", *[f"f_{name}" for name in MESSAGE_FIELDS], "tx_date", "tx_value", "reason"]
 
 
 def _spread(df: DataFrame) -> DataFrame:

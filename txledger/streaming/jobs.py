@@ -10,7 +10,7 @@ totals, so each payload is parsed once per batch."""
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.errors.exceptions.captured import StreamingQueryException
@@ -190,7 +190,6 @@ class LedgerSinks:
     """Where a ledger stream keeps its rejects and per-batch metrics."""
     rejects: str
     metrics: str
-    failures: list = field(default_factory=list)
 
 
 def _ledger_batch(spark: SparkSession, batch: DataFrame, batch_id: int, checkpoint: str, sinks: LedgerSinks,
@@ -200,9 +199,8 @@ def _ledger_batch(spark: SparkSession, batch: DataFrame, batch_id: int, checkpoi
         batch = batch.join(skip_applied.select("source_file").distinct(), "source_file", "left_anti")
     kept = ["msg_id", "source_file", "arrived_at", "payload", "reason", "f_account", "f_costumer", "f_city", "tx_date", "tx_value"]
     classified = classify(batch).select(*kept).persist()
+    delta = batch_delta(valid_transactions(classified)).persist()
     try:
-        valid = valid_transactions(classified)
-        delta = batch_delta(valid).persist()
         if fail and fail.due(spark, batch_id, "before_write"):
             raise RuntimeError(f"ledger write failed before writing batch {batch_id}")
         files = classified.select("source_file").distinct().select(
@@ -222,8 +220,8 @@ def _ledger_batch(spark: SparkSession, batch: DataFrame, batch_id: int, checkpoi
                  F.lit(keys_written).cast("bigint").alias("keys_written"))
         _overwrite(metrics, sinks.metrics, batch_id)
         print(f"stream {sid} batch {batch_id}: {keys_written} ledger keys written")
-        delta.unpersist()
     finally:
+        delta.unpersist()
         classified.unpersist()
 
 
