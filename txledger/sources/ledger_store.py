@@ -142,9 +142,15 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _by_day(ledger: DataFrame) -> DataFrame:
+    """Rows grouped into few files per day: the rebalance hint lets adaptive
+    execution split a heavy day over several tasks and merge light days."""
+    return ledger.select(*LEDGER_COLUMNS).hint("rebalance", "date")
+
+
 def export_by_day(ledger: DataFrame, path: str) -> None:
     """Write a ledger as one folder per day."""
-    ledger.select(*LEDGER_COLUMNS).write.mode("overwrite").partitionBy("date").parquet(path)
+    _by_day(ledger).write.mode("overwrite").partitionBy("date").parquet(path)
 
 
 def rewrite_touched_days(spark: SparkSession, path: str, delta: DataFrame) -> None:
@@ -159,7 +165,7 @@ def rewrite_touched_days(spark: SparkSession, path: str, delta: DataFrame) -> No
     days = delta.select("date").distinct()
     touched = current.join(days, "date", "left_semi").select(*LEDGER_COLUMNS)
     updated = checkpointed(upsert_additive(touched, delta))
-    (updated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (_by_day(updated).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("date").parquet(path))
 
 
