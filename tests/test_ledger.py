@@ -2,6 +2,8 @@
 one-at-a-time replay of corrections, and on the hand-worked update fixture."""
 
 import datetime as dt
+import hashlib
+import os
 from collections import Counter
 from decimal import Decimal
 
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 from txledger.operators import ledger as ops
 from txledger.plans import batch, ledger_sql
 from txledger.schemas import LEDGER_SCHEMA
+from txledger.sources.ledger_store import export_by_day, read_by_day, rewrite_touched_days
 
 
 def _duck(data_dir):
@@ -127,3 +130,30 @@ def test_upsert_matches_parts(spark, odd_dir):
     first, second = delta.filter(F.col("date") < F.lit("2026-03-15")), delta.filter(F.col("date") >= F.lit("2026-03-15"))
     parts = ops.upsert_additive(ops.upsert_additive(stored, first), second).collect()
     assert _bag(whole, columns) == _bag(parts, columns)
+
+
+def _files_by_day(path):
+    found = {}
+    for folder in sorted(os.listdir(path)):
+        if folder.startswith("date="):
+            full = os.path.join(path, folder)
+            found[folder] = {name: hashlib.sha256(open(os.path.join(full, name), "rb").read()).hexdigest()
+                             for name in sorted(os.listdir(full))}
+    return found
+
+
+def test_rewrite_touches_only_the_delta_days(spark, tmp_path):
+    stored = spark.createDataFrame([(dt.date(2026, 3, d), "c", "A", Decimal("1.00"), 1, "x") for d in (1, 2, 3)], LEDGER_SCHEMA)
+    path = str(tmp_path / "by-day")
+    export_by_day(stored, path)
+    before = _files_by_day(path)
+    delta = spark.createDataFrame([(dt.date(2026, 3, 2), "c", "A", Decimal("2.00"), 1, "x"),
+                                   (dt.date(2026, 3, 9), "c", "B", Decimal("5.00"), 1, "x")], LEDGER_SCHEMA)
+    rewrite_touched_days(spark, path, delta)
+    after = _files_by_day(path)
+    assert after["date=2026-03-01"] == before["date=2026-03-01"]
+    assert after["date=2026-03-03"] == before["date=2026-03-03"]
+    assert after["date=2026-03-02"] != before["date=2026-03-02"] and "date=2026-03-09" in after
+    got = {(r.account, str(r.date)): (r.value, r["count"]) for r in read_by_day(spark, path).collect()}
+    assert got == {("A", "2026-03-01"): (Decimal("1.00"), 1), ("A", "2026-03-02"): (Decimal("3.00"), 2),
+                   ("A", "2026-03-03"): (Decimal("1.00"), 1), ("B", "2026-03-09"): (Decimal("5.00"), 1)}
