@@ -11,14 +11,20 @@ from txledger.schemas import MESSAGE_SCHEMA
 
 
 def message_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Messages as a stream with a declared schema (no inference)."""
+                   max_files_per_trigger: int | None = None, partitions: int | None = None) -> DataFrame:
+    """Messages as a stream with a declared schema (no inference).
+
+    `partitions` spreads each micro-batch over that many tasks before
+    decoding, for sources that deliver few large splits; left unset, the
+    source's own splits are kept (and the batch jobs spread a batch only when
+    it has fewer splits than the cluster has cores)."""
     reader = spark.readStream.schema(MESSAGE_SCHEMA).format("parquet")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(folder)
+    messages = reader.load(folder)
+    return messages.repartition(partitions) if partitions else messages
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str = "tx_messages") -> DataFrame:
