@@ -10,7 +10,7 @@ import pytest
 
 from txledger.plans import batch
 
-from reference_rules import amount, classify as classify_row, parse_date, parse_object, text_of
+from rules_by_hand import amount, classify as classify_row, parse_date, parse_object, text_of
 
 CENT = Decimal("0.01")
 

@@ -8,7 +8,7 @@ import pytest
 from txledger.operators.validate import classify
 from txledger.sources.tables import read_messages
 
-from reference_rules import amount, classify as classify_row, parse_date, text_of
+from rules_by_hand import amount, classify as classify_row, parse_date, text_of
 
 
 @pytest.fixture(scope="module")

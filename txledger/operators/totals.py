@@ -52,7 +52,7 @@ def to_ledger_rows(full_key_totals: DataFrame, precision: int = 18) -> DataFrame
     )
 
 
-def reference_ledger_rows(totals: DataFrame, costumer: str, city: str) -> DataFrame:
+def fixed_key_ledger_rows(totals: DataFrame, costumer: str, city: str) -> DataFrame:
     """Ledger rows per (account, date) carrying one fixed customer and city, as
     the original persisting job stored them."""
     return totals.select(

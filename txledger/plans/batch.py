@@ -16,8 +16,8 @@ from txledger.sources.tables import read_messages, read_table
 # The busiest account of the deployment, the default subject of a statement.
 DEFAULT_STATEMENT_ACCOUNT = "1000000007"
 # The fixed customer and city the original persisting job stored on every row.
-REFERENCE_COSTUMER = "Math"
-REFERENCE_CITY = "Fortaleza"
+FIXED_COSTUMER = "Math"
+FIXED_CITY = "Fortaleza"
 # Days covered by the message tables, for reconciliation against the ledger.
 MESSAGE_DAYS = (date(2026, 3, 1), date(2026, 3, 30))
 
@@ -84,9 +84,9 @@ def legacy_ledger_overflow(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.legacy_overflow(daily_totals_full_key(spark, data_dir))
 
 
-def ledger_reference_mode(spark: SparkSession, data_dir: str, costumer: str = REFERENCE_COSTUMER,
-                          city: str = REFERENCE_CITY) -> DataFrame:
-    return totals.reference_ledger_rows(daily_totals(spark, data_dir), costumer, city)
+def ledger_reference_mode(spark: SparkSession, data_dir: str, costumer: str = FIXED_COSTUMER,
+                          city: str = FIXED_CITY) -> DataFrame:
+    return totals.fixed_key_ledger_rows(daily_totals(spark, data_dir), costumer, city)
 
 
 def with_account_day_key(spark: SparkSession, data_dir: str) -> DataFrame:
