@@ -13,7 +13,7 @@ from txledger.schemas import MESSAGE_SCHEMA
 from txledger.sources.jdbc import JdbcLedger, private_database_url
 from txledger.sources.ledger_store import ParquetLedger
 from txledger.streaming import jobs
-from txledger.streaming.source import message_stream
+from txledger.streaming.source import message_stream, text_message_stream
 
 # (inbox file, account, day, amount); the last message of f2 is a late record.
 BATCHES = [
@@ -161,3 +161,18 @@ def test_narrow_jdbc_ledger_refuses_rows_that_do_not_fit(spark):
         ledger.merge_batch(too_long, "s", 1)
     assert not ledger.is_applied("s", 1)
     assert [r.account for r in ledger.read().collect()] == ["A"]
+
+
+def test_text_message_folder_feeds_the_ledger(spark, tmp_path):
+    folder = tmp_path / "messages"
+    folder.mkdir()
+    # made-up message files for the test, one message per file
+    (folder / "m1.json").write_text('{\r\n  "date" : "2018-02-20",\r\n  "account" : "A",\r\n  "value" : 12\r\n}')
+    (folder / "m2.json").write_text('{"date":"2018-02-20","account":"A","value":"3"}')
+    (folder / "m3.json").write_text("{'date':'2018-02-20'}")
+    ledger = ParquetLedger(spark, str(tmp_path / "ledger")).create()
+    sinks = jobs.LedgerSinks(rejects=str(tmp_path / "rejects"), metrics=str(tmp_path / "metrics"))
+    jobs.await_done(jobs.start_ledger(text_message_stream(spark, str(folder)), ledger, str(tmp_path / "ckpt"), sinks,
+                                      trigger="available"))
+    assert _as_map(ledger.read()) == {("A", "2018-02-20"): (Decimal("15.00"), 2)}
+    assert [r.reason for r in spark.read.parquet(str(tmp_path / "rejects")).collect()] == ["malformed"]

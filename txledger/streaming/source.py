@@ -1,11 +1,14 @@
-"""Message streams: Parquet files of messages arriving in a folder.
+"""Message streams, all in the message columns (msg_id, source_file,
+arrived_at, redelivered, payload) so every job reads any of them:
 
-Each file holds whole inbox files (a `source_file` is never split across
-files), so all messages of an inbox file arrive in the same micro-batch. Kafka
-or another replayable source fits the same jobs once its value is decoded into
-the message columns."""
+- Parquet files of messages arriving in a folder; each file holds whole
+  inbox files, so all messages of an inbox file arrive in the same
+  micro-batch;
+- a folder where each file is one message, read whole;
+- a Kafka topic, where Spark's Kafka connector is installed."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txledger.schemas import MESSAGE_SCHEMA
 
@@ -30,3 +33,40 @@ def message_stream(spark: SparkSession, folder: str, file_glob: str | None = Non
 def table_stream(spark: SparkSession, data_dir: str, name: str = "tx_messages") -> DataFrame:
     """The deployment's message table read as a stream."""
     return message_stream(spark, data_dir, file_glob=f"{name}.parquet")
+
+
+def text_message_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A folder where every file is one message (a JSON body, possibly over
+    several CRLF lines), read whole. The file's path serves as message id
+    and inbox file, its modification time as arrival time."""
+    reader = spark.readStream.format("text").option("wholetext", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    files = reader.load(folder)
+    return files.select(
+        F.col("_metadata.file_path").alias("msg_id"),
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_modification_time").alias("arrived_at"),
+        F.lit(False).alias("redelivered"),
+        F.col("value").alias("payload"),
+    )
+
+
+def kafka_message_stream(spark: SparkSession, servers: str, topic: str, options: dict | None = None) -> DataFrame:
+    """Messages from a Kafka topic (needs Spark's Kafka connector on the
+    classpath). The record key, or else topic:partition:offset, is the message
+    id; topic and partition stand for the inbox file; the broker timestamp is
+    the arrival time."""
+    reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
+              .option("subscribe", topic))
+    for key, value in (options or {}).items():
+        reader = reader.option(key, value)
+    records = reader.load()
+    position = F.concat_ws(":", F.col("topic"), F.col("partition").cast("string"), F.col("offset").cast("string"))
+    return records.select(
+        F.coalesce(F.col("key").cast("string"), position).alias("msg_id"),
+        F.concat_ws(":", F.col("topic"), F.col("partition").cast("string")).alias("source_file"),
+        F.col("timestamp").alias("arrived_at"),
+        F.lit(False).alias("redelivered"),
+        F.col("value").cast("string").alias("payload"),
+    )
