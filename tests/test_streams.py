@@ -2,7 +2,6 @@
 failed batch that is replayed after a restart."""
 
 import datetime as dt
-import os
 import time
 from decimal import Decimal
 

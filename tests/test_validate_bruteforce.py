@@ -1,7 +1,6 @@
 """The Spark validation against a row-by-row Python statement of the rules,
 over the odd tables (nulls, repeats, broken payloads) and a generated sample."""
 
-import os
 
 import pytest
 

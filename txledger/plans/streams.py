@@ -12,7 +12,7 @@ from txledger.operators import ledger as ledger_ops
 from txledger.operators import totals
 from txledger.operators.validate import reject_messages as rejects_of, valid_transactions as valid_of
 from txledger.plans import batch
-from txledger.schemas import LEDGER_COLUMNS, LEDGER_SCHEMA, REJECT_SCHEMA, TRANSACTION_SCHEMA
+from txledger.schemas import LEDGER_COLUMNS, REJECT_SCHEMA, TRANSACTION_SCHEMA
 from txledger.session import run_folder
 from txledger.sources.jdbc import JdbcLedger, private_database_url
 from txledger.sources.ledger_store import ParquetLedger, export_by_day, read_by_day, rewrite_touched_days, write_table
