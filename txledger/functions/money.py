@@ -24,8 +24,3 @@ def to_cents(amount: Column, precision: int = 18) -> Column:
     """Round half away from zero to 2 decimals as DECIMAL(precision, 2); null
     when the rounded amount does not fit."""
     return F.round(amount, 2).try_cast(f"decimal({precision},2)")
-
-
-def integer_digits_fit(amount: Column, precision: int) -> Column:
-    """True when `amount` rounded to cents fits DECIMAL(precision, 2)."""
-    return to_cents(amount, precision).isNotNull() | amount.isNull()

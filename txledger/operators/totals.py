@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from txledger.functions.money import to_cents
 from txledger.functions.render import render_totals as render_totals_text
 from txledger.functions.keys import account_day_label, label_account, label_date
-from txledger.schemas import LEDGER_COLUMNS, LEDGER_KEY, LEDGER_TEXT_LIMITS, TOTAL
+from txledger.schemas import LEDGER_KEY, LEDGER_TEXT_LIMITS, TOTAL
 
 
 def _count_and_sum(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -108,7 +108,3 @@ def split_labels(labels: DataFrame) -> DataFrame:
 
 def render_totals(totals: DataFrame) -> DataFrame:
     return totals.select("account", "date", render_totals_text(F.col("count"), F.col("value")).alias("totals_json"))
-
-
-def ledger_columns(df: DataFrame) -> DataFrame:
-    return df.select(*LEDGER_COLUMNS)
