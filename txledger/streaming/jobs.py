@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.errors.exceptions.captured import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -210,16 +210,24 @@ def _ledger_batch(spark: SparkSession, batch: DataFrame, batch_id: int, checkpoi
         write(delta, sid, batch_id, files)
         if fail and fail.due(spark, batch_id, "after_write"):
             raise RuntimeError(f"ledger write failed after writing batch {batch_id}")
-        _overwrite(reject_messages(classified), sinks.rejects, batch_id)
-        keys_written = delta.count()
-        metrics = classified.agg(
+        # Row counts are observed while the rejects are written: no extra pass.
+        counts = Observation(f"batch-{batch_id}")
+        observed = classified.observe(
+            counts,
             F.count(F.lit(1)).alias("messages"),
             F.count(F.when(F.col("reason").isNull(), F.lit(1))).alias("valid"),
             F.count(F.when(F.col("reason").isNotNull(), F.lit(1))).alias("rejected"),
-        ).select(F.lit(sid).alias("stream_id"), F.lit(batch_id).cast("bigint").alias("batch"), "*",
-                 F.lit(keys_written).cast("bigint").alias("keys_written"))
+        )
+        _overwrite(reject_messages(observed), sinks.rejects, batch_id)
+        keys_written = delta.count()
+        seen = counts.get
+        metrics = spark.createDataFrame(
+            [(sid, batch_id, seen["messages"], seen["valid"], seen["rejected"], keys_written)],
+            "stream_id string, batch bigint, messages bigint, valid bigint, rejected bigint, keys_written bigint",
+        )
         _overwrite(metrics, sinks.metrics, batch_id)
-        print(f"stream {sid} batch {batch_id}: {keys_written} ledger keys written")
+        print(f"stream {sid} batch {batch_id}: {seen['messages']} messages, {seen['valid']} valid, "
+              f"{seen['rejected']} rejected, {keys_written} ledger keys written")
     finally:
         delta.unpersist()
         classified.unpersist()
