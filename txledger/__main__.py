@@ -22,6 +22,7 @@ def _jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the job, write or show its result."""
     parser = argparse.ArgumentParser(prog="python -m txledger", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("data_dir", nargs="?", help="folder holding the ledger tables as Parquet")

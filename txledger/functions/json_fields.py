@@ -64,4 +64,5 @@ def is_absent(value: Column) -> Column:
 
 
 def is_json_string(value: Column) -> Column:
+    """True when the field was a JSON string (quoted), as opposed to a number or other type."""
     return field_type(value) == F.lit("STRING")

@@ -49,6 +49,7 @@ def duplicate_keys(ledger: DataFrame) -> DataFrame:
 
 
 def day_summary(ledger: DataFrame) -> DataFrame:
+    """Per stored day: rows, distinct accounts, summed count, net of non-null values, rows without a value."""
     return ledger.groupBy("date").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("account").alias("accounts"),
@@ -106,6 +107,7 @@ def upsert_with_status(ledger: DataFrame, delta: DataFrame) -> DataFrame:
 
 
 def upsert_additive(ledger: DataFrame, delta: DataFrame) -> DataFrame:
+    """The ledger after one additive upsert of `delta` (one row per key)."""
     return upsert_with_status(ledger, delta).select(*LEDGER_COLUMNS)
 
 

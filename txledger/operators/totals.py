@@ -98,13 +98,16 @@ def checked_ledger_rows(full_key_totals: DataFrame, precision: int = 18, text_li
 
 
 def with_account_day_label(totals: DataFrame) -> DataFrame:
+    """Each account-day total with its account_yyyy-MM-dd label."""
     return totals.select("account", "date", account_day_label(F.col("account"), F.col("date")).alias("label"))
 
 
 def split_labels(labels: DataFrame) -> DataFrame:
+    """Each distinct label with the account and day it was built from."""
     distinct = labels.select("label").distinct()
     return distinct.select("label", label_account(F.col("label")).alias("account"), label_date(F.col("label")).alias("date"))
 
 
 def render_totals(totals: DataFrame) -> DataFrame:
+    """Each account-day total as the text {"count":N, "sum":S}."""
     return totals.select("account", "date", render_totals_text(F.col("count"), F.col("value")).alias("totals_json"))

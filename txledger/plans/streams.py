@@ -42,22 +42,26 @@ def _validation_run(spark: SparkSession, data_dir: str) -> str:
 
 
 def stream_valid_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed transactions appended by the validation stream (restarted once to show a resume adds nothing)."""
     run = _validation_run(spark, data_dir)
     return jobs.read_batches(spark, f"{run}/valid", TRANSACTION_SCHEMA).select(*TRANSACTION_SCHEMA.fieldNames())
 
 
 def stream_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantine table the validation stream writes, one row per rejected message."""
     run = _validation_run(spark, data_dir)
     return jobs.read_batches(spark, f"{run}/rejects", REJECT_SCHEMA).select(*REJECT_SCHEMA.fieldNames())
 
 
 def print_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled transaction lines from the printing stream, ten printed per batch."""
     run = run_folder(spark, "print")
     jobs.await_done(jobs.start_print_transactions(table_stream(spark, data_dir), f"{run}/lines", f"{run}/checkpoint"))
     return spark.read.parquet(f"{run}/lines").select("msg_id", "source_file", "line")
 
 
 def preview_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to ten valid transactions per inbox file, as printed for operators."""
     run = run_folder(spark, "preview")
     jobs.await_done(jobs.start_preview(table_stream(spark, data_dir), f"{run}/preview", f"{run}/checkpoint", trigger=DRAIN))
     return spark.read.parquet(f"{run}/preview").select(
@@ -65,6 +69,7 @@ def preview_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_batch_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per inbox file, account and day: totals of that batch only, labelled and rendered."""
     run = run_folder(spark, "batch-totals")
     jobs.await_done(jobs.start_batch_totals(table_stream(spark, data_dir), f"{run}/totals", f"{run}/checkpoint", DRAIN))
     return spark.read.parquet(f"{run}/totals").select(
@@ -76,6 +81,7 @@ def _sinks(run: str) -> jobs.LedgerSinks:
 
 
 def stream_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A ledger built from empty by the ledger stream, each batch applied once."""
     run = run_folder(spark, "ledger")
     ledger = ParquetLedger(spark, f"{run}/ledger").create()
     jobs.await_done(jobs.start_ledger(table_stream(spark, data_dir), ledger, f"{run}/checkpoint", _sinks(run), trigger=DRAIN))
@@ -109,6 +115,7 @@ def stream_ledger_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_ledger_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger stream into a relational table, with one failed batch replayed after a restart."""
     run = run_folder(spark, "ledger-jdbc")
     ledger = JdbcLedger(spark, private_database_url()).create()
     fail = jobs.FailOnce(batch_id=0, moment="after_write", marker=f"{run}/failed-once")
@@ -133,6 +140,7 @@ def upsert_ledger_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_running_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest running total per account and day from the stateful stream."""
     run = run_folder(spark, "running-totals")
     for _ in range(2):
         jobs.await_done(jobs.start_running_totals(table_stream(spark, data_dir), f"{run}/emitted", f"{run}/checkpoint", DRAIN))
@@ -141,6 +149,7 @@ def stream_running_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def stream_dedup_within_watermark(spark: SparkSession, data_dir: str, max_delay: str = "1 hour") -> DataFrame:
+    """Daily totals per account after dropping redeliveries within a bounded arrival delay."""
     run = run_folder(spark, "dedup")
     jobs.await_done(jobs.start_dedup_totals(table_stream(spark, data_dir), f"{run}/totals", f"{run}/checkpoint", max_delay, DRAIN))
     per_batch = spark.read.parquet(f"{run}/totals")
@@ -174,6 +183,7 @@ def upsert_additive_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def migrate_legacy_ledger_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The migrated ledger written as a new table; the old one stays as it is."""
     run = run_folder(spark, "migrated")
     return write_table(batch.migrate_legacy_ledger(spark, data_dir), f"{run}/ledger").select(*LEDGER_COLUMNS)
 

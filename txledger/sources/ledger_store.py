@@ -170,4 +170,5 @@ def rewrite_touched_days(spark: SparkSession, path: str, delta: DataFrame) -> No
 
 
 def read_by_day(spark: SparkSession, path: str) -> DataFrame:
+    """A day-partitioned ledger read back whole, in ledger column order."""
     return spark.read.parquet(path).select(*LEDGER_COLUMNS)

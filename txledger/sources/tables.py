@@ -6,6 +6,7 @@ TABLES = ("tx_messages", "landing_files", "daily_ledger", "ledger_adjustments",
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a table lives in the folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -16,4 +17,5 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The queue messages table."""
     return read_table(spark, data_dir, "tx_messages")
