@@ -98,7 +98,7 @@ def stream_ledger_fail_restart(spark: SparkSession, data_dir: str, moment: str =
     def start():
         return jobs.start_ledger(table_stream(spark, data_dir), ledger, f"{run}/checkpoint", _sinks(run), fail=fail, trigger=DRAIN)
 
-    failures = jobs.run_with_restarts(start)
+    failures = jobs.run_with_restarts(start, report=f"{run}/failures")
     if not failures:
         raise RuntimeError("the drill expected one failed batch")
     return ledger.read()
@@ -123,7 +123,7 @@ def stream_ledger_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
     def start():
         return jobs.start_jdbc_ledger(table_stream(spark, data_dir), ledger, f"{run}/checkpoint", _sinks(run), fail=fail, trigger=DRAIN)
 
-    jobs.run_with_restarts(start)
+    jobs.run_with_restarts(start, report=f"{run}/failures")
     return ledger.read()
 
 

@@ -282,20 +282,26 @@ def _cause(text: str) -> str:
     return raised[-1] if raised else lines[0]
 
 
-def run_with_restarts(start, attempts: int = 3) -> list[str]:
+def run_with_restarts(start, attempts: int = 3, report: str | None = None) -> list[str]:
     """Run a stream to the end of its input, restarting it from its checkpoint
-    after a failure; returns the reported failures (batch and error)."""
+    after a failure; returns the reported failures (batch and error), and
+    appends them to the `report` table when one is named."""
     failures = []
     for _ in range(attempts):
         query = start()
         try:
             await_done(query)
-            return failures
+            break
         except StreamingQueryException as error:
             message = _cause(str(error))
+            batch = re.search(r"batch (\d+)", message)
             print(f"stream {query.id} stopped: {message}")
-            failures.append(message)
-    raise RuntimeError(f"stream still failing after {attempts} attempts: {failures[-1]}")
+            failures.append((str(query.id), int(batch.group(1)) if batch else None, message))
+    else:
+        raise RuntimeError(f"stream still failing after {attempts} attempts: {failures[-1][2]}")
+    if report and failures:
+        (SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()).createDataFrame(failures, "stream_id string, batch_id bigint, error string").write.mode("append").parquet(report)
+    return [message for _, _, message in failures]
 
 
 # -- stateful ------------------------------------------------------------------
