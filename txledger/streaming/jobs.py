@@ -300,7 +300,9 @@ def run_with_restarts(start, attempts: int = 3, report: str | None = None) -> li
     else:
         raise RuntimeError(f"stream still failing after {attempts} attempts: {failures[-1][2]}")
     if report and failures:
-        (SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()).createDataFrame(failures, "stream_id string, batch_id bigint, error string").write.mode("append").parquet(report)
+        spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
+        table = spark.createDataFrame(failures, "stream_id string, batch_id bigint, error string")
+        table.write.mode("append").parquet(report)
     return [message for _, _, message in failures]
 
 
