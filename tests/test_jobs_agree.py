@@ -51,6 +51,10 @@ def test_stream_ledger_sums_rounded_file_totals(spark, small_dir, streamed_ledge
     assert sum(streamed_ledger.values()) == len(streamed_ledger)  # one row per key
 
 
+def test_compaction_keeps_stream_ledger(spark, small_dir, streamed_ledger):
+    assert _bag(streams.ledger_compaction(spark, small_dir), LEDGER_COLUMNS) == streamed_ledger
+
+
 def test_restarted_and_jdbc_streams_equal_stream_ledger(spark, small_dir, streamed_ledger):
     assert _bag(streams.stream_ledger_fail_restart(spark, small_dir), LEDGER_COLUMNS) == streamed_ledger
     assert _bag(streams.stream_ledger_jdbc(spark, small_dir), LEDGER_COLUMNS) == streamed_ledger

@@ -233,3 +233,13 @@ def rebuild_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     rejects_of(pending).write.parquet(f"{run}/rejects-queue")
     rejects_of(dropped, keep=("file_path", "element_no")).write.parquet(f"{run}/rejects-dropped")
     return write_table(rebuilt, f"{run}/ledger").select(*LEDGER_COLUMNS)
+
+
+def ledger_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the ledger stream, fold its per-batch folders into a snapshot, and
+    return the ledger read from that snapshot (the same rows as before)."""
+    run = run_folder(spark, "compaction")
+    ledger = ParquetLedger(spark, f"{run}/ledger").create()
+    jobs.await_done(jobs.start_ledger(table_stream(spark, data_dir), ledger, f"{run}/checkpoint", _sinks(run), trigger=DRAIN))
+    ledger.compact()
+    return ledger.read()
