@@ -194,3 +194,11 @@ def test_reject_rate_per_file_brute_force(spark, small_dir):
             assert r.top_reason == min((x for x in counts if counts[x] == best), key=order.index)
         else:
             assert r.top_reason is None
+
+
+def test_printed_lines_equal_rendered_transactions(spark, small_dir):
+    printed = streams.print_transactions(spark, small_dir)
+    rendered = batch.render_transactions(spark, small_dir)
+    assert _bag(printed, ["msg_id", "line"]) == _bag(rendered, ["msg_id", "line"])
+    valid = batch.valid_transactions(spark, small_dir)
+    assert _bag(printed, ["msg_id", "source_file"]) == _bag(valid, ["msg_id", "source_file"])
