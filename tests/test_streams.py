@@ -175,3 +175,9 @@ def test_text_message_folder_feeds_the_ledger(spark, tmp_path):
                                       trigger="available"))
     assert _as_map(ledger.read()) == {("A", "2018-02-20"): (Decimal("15.00"), 2)}
     assert [r.reason for r in spark.read.parquet(str(tmp_path / "rejects")).collect()] == ["malformed"]
+
+
+def test_console_preview_runs(spark, inbox, tmp_path):
+    query = jobs.start_console_preview(_stream(spark, inbox), str(tmp_path / "ckpt"), trigger="available")
+    jobs.await_done(query)
+    assert sum(p["numInputRows"] for p in query.recentProgress) == 8

@@ -138,6 +138,16 @@ def start_preview(messages: DataFrame, preview_out: str, checkpoint: str, rows:
     return _with_trigger(writer, trigger).start()
 
 
+def start_console_preview(messages: DataFrame, checkpoint: str, rows: int = PREVIEW_ROWS,
+                          trigger: str | None = DEFAULT_TRIGGER) -> StreamingQuery:
+    """Print the first `rows` valid transactions of every batch with Spark's
+    console sink; nothing is kept."""
+    valid = valid_transactions(classify(messages))
+    writer = (valid.writeStream.format("console").option("numRows", str(rows)).option("truncate", "false")
+              .option("checkpointLocation", checkpoint))
+    return _with_trigger(writer, trigger).start()
+
+
 def start_batch_totals(messages: DataFrame, totals_out: str, checkpoint: str,
                        trigger: str | None = DEFAULT_TRIGGER) -> StreamingQuery:
     """Totals per (inbox file, account, day) over each batch only, labelled and
