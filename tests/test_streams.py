@@ -12,7 +12,7 @@ from txledger.schemas import MESSAGE_SCHEMA
 from txledger.sources.jdbc import JdbcLedger, private_database_url
 from txledger.sources.ledger_store import ParquetLedger
 from txledger.streaming import jobs
-from txledger.streaming.source import message_stream, text_message_stream
+from txledger.streaming.source import dropped_file_stream, message_stream, text_message_stream
 
 # (inbox file, account, day, amount); the last message of f2 is a late record.
 BATCHES = [
@@ -181,3 +181,19 @@ def test_console_preview_runs(spark, inbox, tmp_path):
     query = jobs.start_console_preview(_stream(spark, inbox), str(tmp_path / "ckpt"), trigger="available")
     jobs.await_done(query)
     assert sum(p["numInputRows"] for p in query.recentProgress) == 8
+
+
+def test_dropped_files_stream_into_the_ledger(spark, tmp_path):
+    folder = tmp_path / "dropped"
+    folder.mkdir()
+    # made-up dropped files for the test
+    (folder / "one.json").write_text('{\r\n "date": "2018-02-20",\r\n "account": "A",\r\n "value": 12\r\n}')
+    (folder / "many.json").write_text('[{"date":"2018-02-20","account":"A","value":3}, null, {"date":"2018-02-21","account":"B","value":"1.5"}]')
+    (folder / "broken.json").write_text('[{"date":"2018-02-20"')
+    ledger = ParquetLedger(spark, str(tmp_path / "ledger")).create()
+    sinks = jobs.LedgerSinks(rejects=str(tmp_path / "rejects"), metrics=str(tmp_path / "metrics"))
+    jobs.await_done(jobs.start_ledger(dropped_file_stream(spark, str(folder)), ledger, str(tmp_path / "ckpt"), sinks,
+                                      trigger="available"))
+    assert _as_map(ledger.read()) == {("A", "2018-02-20"): (Decimal("15.00"), 2), ("B", "2018-02-21"): (Decimal("1.50"), 1)}
+    rejects = sorted(r.msg_id.rsplit("/", 1)[-1] for r in spark.read.parquet(str(tmp_path / "rejects")).collect())
+    assert rejects == ["broken.json#-", "many.json#1"]

@@ -5,12 +5,14 @@ arrived_at, redelivered, payload) so every job reads any of them:
   inbox files, so all messages of an inbox file arrive in the same
   micro-batch;
 - a folder where each file is one message, read whole;
+- dropped backfill files, each split into its messages;
 - a Kafka topic, where Spark's Kafka connector is installed."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txledger.schemas import MESSAGE_SCHEMA
+from txledger.sources.landing import split_documents
 
 
 def message_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
@@ -70,3 +72,26 @@ def kafka_message_stream(spark: SparkSession, servers: str, topic: str, options:
         F.lit(False).alias("redelivered"),
         F.col("value").cast("string").alias("payload"),
     )
+
+
+def dropped_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Dropped backfill files as a stream of messages: each file read whole
+    and split into its objects or array elements. An element's message id is
+    the file path and its position; the file's modification time stands for
+    the arrival time. Every job that reads a message stream accepts it."""
+    reader = spark.readStream.format("text").option("wholetext", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    files = reader.load(folder).select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.col("value").alias("content"),
+    )
+    elements = files.select("file_path", "modified_at", F.explode(split_documents(F.col("content"))).alias("_e"))
+    return elements.select(
+        F.concat(F.col("file_path"), F.lit("#"), F.coalesce(F.col("_e.element_no").cast("string"), F.lit("-"))).alias("msg_id"),
+        F.col("file_path").alias("source_file"),
+        F.col("modified_at").alias("arrived_at"),
+        F.lit(False).alias("redelivered"),
+        F.col("_e.payload").alias("payload"),
+    )
