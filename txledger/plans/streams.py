@@ -14,7 +14,7 @@ from txledger.operators.validate import reject_messages as rejects_of, valid_tra
 from txledger.plans import batch
 from txledger.schemas import LEDGER_COLUMNS, REJECT_SCHEMA, TRANSACTION_SCHEMA
 from txledger.session import run_folder
-from txledger.sources.jdbc import JdbcLedger, private_database_url
+from txledger.sources.jdbc import JdbcLedger, ledger_database_url
 from txledger.sources.ledger_store import ParquetLedger, export_by_day, read_by_day, rewrite_touched_days, write_table
 from txledger.sources.tables import read_table
 from txledger.streaming import jobs
@@ -76,6 +76,12 @@ def stream_batch_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         "source_file", "account", "date", "count", "value", "label", "totals_json")
 
 
+def _run_table(run: str) -> str:
+    """A ledger table name of this run's own, so runs sharing a database
+    never meet."""
+    return "ledger_" + run.rsplit("-", 1)[-1]
+
+
 def _sinks(run: str) -> jobs.LedgerSinks:
     return jobs.LedgerSinks(rejects=f"{run}/rejects", metrics=f"{run}/metrics")
 
@@ -117,7 +123,7 @@ def stream_ledger_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ledger_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger stream into a relational table, with one failed batch replayed after a restart."""
     run = run_folder(spark, "ledger-jdbc")
-    ledger = JdbcLedger(spark, private_database_url()).create()
+    ledger = JdbcLedger(spark, ledger_database_url(spark), table=_run_table(run)).create()
     fail = jobs.FailOnce(batch_id=0, moment="after_write", marker=f"{run}/failed-once")
 
     def start():
@@ -130,9 +136,10 @@ def stream_ledger_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_ledger_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the stored ledger into a table, merge this run's totals once, and
     show that merging the same run and batch again changes nothing."""
-    ledger = JdbcLedger(spark, private_database_url()).create(base=read_table(spark, data_dir, "daily_ledger"))
-    delta = batch.to_ledger_rows(spark, data_dir)
     run_id = run_folder(spark, "upsert-jdbc").rsplit("/", 1)[-1]
+    ledger = JdbcLedger(spark, ledger_database_url(spark), table=_run_table(run_id))
+    ledger.create(base=read_table(spark, data_dir, "daily_ledger"))
+    delta = batch.to_ledger_rows(spark, data_dir)
     ledger.merge_batch(delta, run_id, 0)
     if ledger.merge_batch(delta, run_id, 0):
         raise RuntimeError("a repeated merge was applied twice")

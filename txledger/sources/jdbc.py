@@ -36,6 +36,21 @@ def private_database_url(name: str | None = None) -> str:
     return f"jdbc:derby:memory:{name or 'ledger_' + uuid.uuid4().hex[:12]};create=true"
 
 
+LEDGER_URL_SETTING = "spark.txledger.jdbc.url"
+
+
+def ledger_database_url(spark: SparkSession) -> str:
+    """The ledger database named by the `spark.txledger.jdbc.url` setting.
+    Without it, a local-mode session gets a private in-memory database; a
+    cluster session must name a database every executor can reach."""
+    url = spark.conf.get(LEDGER_URL_SETTING, None)
+    if url:
+        return url
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"set {LEDGER_URL_SETTING} to a database every executor can reach")
+    return private_database_url()
+
+
 class JdbcLedger:
     """Ledger table, marker table and staging table reached over JDBC."""
 
