@@ -202,3 +202,16 @@ def test_printed_lines_equal_rendered_transactions(spark, small_dir):
     assert _bag(printed, ["msg_id", "line"]) == _bag(rendered, ["msg_id", "line"])
     valid = batch.valid_transactions(spark, small_dir)
     assert _bag(printed, ["msg_id", "source_file"]) == _bag(valid, ["msg_id", "source_file"])
+
+
+@pytest.mark.parametrize("job", ["reject_summary", "late_transactions", "affected_days_per_batch",
+                                 "window_totals_30s", "late_arrival_profile"])
+def test_days_do_not_depend_on_the_session_time_zone(spark, small_dir, job):
+    results = []
+    for zone in ("UTC", "America/Los_Angeles", "Asia/Kolkata"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            results.append(_bag(getattr(batch, job)(spark, small_dir)))
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert results[0] == results[1] == results[2]
