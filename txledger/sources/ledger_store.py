@@ -66,7 +66,8 @@ class ParquetLedger:
 
     def write_batch(self, delta: DataFrame, stream_id: str, batch_id: int, applied: DataFrame | None = None) -> None:
         """Record one batch's totals (one row per key); replaying the same
-        (stream, batch) replaces the earlier attempt."""
+        (stream, batch) replaces the earlier attempt's folder, which only
+        this ledger's writers create."""
         delta.transform(_as_ledger).write.mode("overwrite").parquet(self.batch_path("deltas", stream_id, batch_id))
         if applied is not None:
             applied.write.mode("overwrite").parquet(self.batch_path("applied", stream_id, batch_id))
@@ -149,13 +150,15 @@ def _by_day(ledger: DataFrame) -> DataFrame:
 
 
 def export_by_day(ledger: DataFrame, path: str) -> None:
-    """Write a ledger as one folder per day."""
-    _by_day(ledger).write.mode("overwrite").partitionBy("date").parquet(path)
+    """Write a ledger as a new table with one folder per day (an existing
+    table at `path` is left alone: the write fails)."""
+    _by_day(ledger).write.mode("errorifexists").partitionBy("date").parquet(path)
 
 
 def rewrite_touched_days(spark: SparkSession, path: str, delta: DataFrame) -> None:
     """Upsert a delta into a day-partitioned ledger, rewriting only the days the
-    delta touches; every other day's files stay as they are.
+    delta touches (their folders are replaced); every other day's files stay
+    as they are.
 
     The touched days are read through a semi join on the delta's days, which
     dynamic partition pruning turns into a scan of those folders only. The
