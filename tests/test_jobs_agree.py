@@ -215,3 +215,16 @@ def test_days_do_not_depend_on_the_session_time_zone(spark, small_dir, job):
         finally:
             spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert results[0] == results[1] == results[2]
+
+
+@pytest.mark.parametrize("job", ["valid_transactions", "reject_messages", "render_transactions", "conform_to_ledger",
+                                 "upsert_additive", "adjust_matching", "parse_dates"])
+def test_results_do_not_depend_on_ansi_mode(spark, small_dir, job):
+    results = []
+    for ansi in ("true", "false"):
+        spark.conf.set("spark.sql.ansi.enabled", ansi)
+        try:
+            results.append(_bag(getattr(batch, job)(spark, small_dir)))
+        finally:
+            spark.conf.unset("spark.sql.ansi.enabled")
+    assert results[0] == results[1]
