@@ -10,6 +10,7 @@ from txledger.schemas import LEDGER_SCHEMA
 from txledger.sources.jdbc import JdbcLedger, private_database_url
 from txledger.sources.ledger_store import ParquetLedger
 from txledger.sources.landing import read_dropped_folder
+from txledger.streaming.source import kafka_message_stream
 
 
 def _rows(spark, *rows):
@@ -53,3 +54,12 @@ def test_dropped_folder_is_read_whole(spark, tmp_path):
     files = read_dropped_folder(spark, str(tmp_path)).collect()
     assert len(files) == 2
     assert {f.content.count("\n") for f in files} == {1, 4}
+
+
+def test_kafka_source_needs_its_connector(spark):
+    try:
+        stream = kafka_message_stream(spark, "localhost:9092", "transactions")
+    except Exception as error:  # the connector is not on this classpath
+        assert "kafka" in str(error).lower()
+    else:
+        assert stream.columns == ["msg_id", "source_file", "arrived_at", "redelivered", "payload"]
