@@ -15,6 +15,8 @@ flag per text column, and the merge turns flagged values back into NULL.
 
 from __future__ import annotations
 
+import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,6 +75,10 @@ class JdbcLedger:
     # -- plumbing -------------------------------------------------------
     def _connect(self):
         jvm = self.spark.sparkContext._jvm
+        if self.url.startswith("jdbc:derby:") and jvm.java.lang.System.getProperty("derby.stream.error.file") is None:
+            # The embedded database logs to the working folder unless told otherwise.
+            log = os.path.join(tempfile.gettempdir(), "txledger-derby.log")
+            jvm.java.lang.System.setProperty("derby.stream.error.file", log)
         jvm.java.lang.Class.forName(self.driver)
         props = jvm.java.util.Properties()
         for key, value in self.properties.items():
