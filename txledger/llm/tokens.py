@@ -35,7 +35,7 @@ def encoder(definition: str) -> "PieceEncoder":
 class PieceEncoder:
     """Encodes batches of texts and remembers up to `capacity` pieces."""
 
-    def __init__(self, definition: str, capacity: int = 2_000_000):
+    def __init__(self, definition: str, capacity: int = 1_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their strings are ordinary text
