@@ -79,7 +79,7 @@ class PieceEncoder:
         total = np.concatenate([[0], np.cumsum(counts)])
         return self.pool[np.repeat(self.starts[slot] - total[:-1], counts) + np.arange(total[-1])], total[ranges]
 
-    def _learn(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, reach: int = 1 << 18) -> None:
+    def _learn(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, reach: int = 1 << 16) -> None:
         """Encode new pieces. Most are joined into longer texts, which costs
         far less than a call for each; those that could merge with a
         neighbour are encoded alone."""
