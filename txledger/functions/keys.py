@@ -5,7 +5,7 @@ underscores survive a round trip."""
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_LABEL_PATTERN = r"^(.*)_([^_]*)$"
+_LABEL_PATTERN = r"(?s)^(.*)_([^_]*)$"
 
 
 def account_day_label(account: Column, date: Column) -> Column:

@@ -24,3 +24,11 @@ def to_cents(amount: Column, precision: int = 18) -> Column:
     """Round half away from zero to 2 decimals as DECIMAL(precision, 2); null
     when the rounded amount does not fit."""
     return F.round(amount, 2).try_cast(f"decimal({precision},2)")
+
+
+def stored_cents(amount: Column) -> Column:
+    """An amount as the ledger stores it; the job fails if it does not fit,
+    so that a sum too large never replaces a stored amount with a null."""
+    cents = to_cents(amount)
+    lost = amount.isNotNull() & cents.isNull()
+    return F.when(lost, F.raise_error(F.concat(F.lit("amount does not fit the ledger: "), amount.cast("string")))).otherwise(cents)

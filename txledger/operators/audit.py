@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txledger.functions.keys import account_day_label
-from txledger.functions.money import to_cents
+from txledger.functions.money import stored_cents
 from txledger.functions.render import render_totals
 from txledger.functions.time import utc_day
 from txledger.schemas import CENTS, LEDGER_KEY, REJECT_REASONS, TOTAL
@@ -95,7 +95,7 @@ def file_key_totals(valid: DataFrame) -> DataFrame:
     amount one inbox file adds to one ledger row."""
     return valid.groupBy("source_file", *LEDGER_KEY).agg(
         F.count(F.lit(1)).alias("count"),
-        to_cents(F.sum("value")).alias("value"),
+        stored_cents(F.sum("value")).alias("value"),
     )
 
 

@@ -14,6 +14,7 @@ matchable ledger keys, which a map-side aggregate has already collapsed.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txledger.functions.money import stored_cents
 from txledger.schemas import CENTS, LEDGER_COLUMNS, LEDGER_KEY
 
 
@@ -64,7 +65,8 @@ def _delta_side(delta: DataFrame) -> DataFrame:
 
 
 def _added(ledger_col: str, delta_col: str, to_type) -> Column:
-    return (F.col(ledger_col) + F.col(delta_col)).cast(to_type)
+    added = F.col(ledger_col) + F.col(delta_col)
+    return stored_cents(added) if to_type == CENTS else added.cast(to_type)
 
 
 def _matchable_keys(ledger: DataFrame) -> DataFrame:

@@ -30,15 +30,11 @@ CLASSIFIED_COLUMNS = ["is_object", "field_names", *[f"f_{name}" for name in MESS
 
 
 def _spread(df: DataFrame) -> DataFrame:
-    """Give JSON parsing every core when the scan yields fewer splits than the
-    cluster has cores (a small or single-row-group file); large inputs already
-    arrive in many splits and are left alone."""
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    """Deal messages evenly over as many partitions as the session's
+    `spark.txledger.decode.partitions` asks for, so that a source with few
+    splits doesn't hold up decoding. Unset: the source's splits are kept."""
+    partitions = df.sparkSession.conf.get("spark.txledger.decode.partitions", None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def _materialize(df: DataFrame, keep: list[str], derived: list[str]) -> DataFrame:

@@ -211,7 +211,7 @@ def ledger_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """This run's per-key totals, checkpointed to the shared folder: an upsert
     reads the delta twice (matched rows and new keys), and the checkpoint keeps
     the messages from being decoded twice."""
-    return checkpointed(to_ledger_rows(spark, data_dir))
+    return checkpointed(totals.checked_ledger_rows(daily_totals_full_key(spark, data_dir)))
 
 
 def upsert_additive(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from txledger.functions.money import stored_cents
 from txledger.operators.ledger import upsert_additive
 from txledger.schemas import CENTS, LEDGER_COLUMNS, LEDGER_KEY, LEDGER_SCHEMA
 from txledger.session import checkpointed
@@ -58,12 +59,24 @@ class ParquetLedger:
 
     def create(self, base: DataFrame | None = None, replace: bool = False) -> "ParquetLedger":
         """Write the base snapshot: empty, or the given rows as they are
-        (nulls and repeated keys kept). An existing base is kept unless
-        `replace` is set."""
-        rows = base if base is not None else self.spark.createDataFrame([], LEDGER_SCHEMA)
-        rows.transform(_as_ledger).write.mode("overwrite" if replace else "errorifexists").parquet(self.base_path)
+        (nulls and repeated keys kept). Fails on an existing ledger unless
+        `replace` is set; then the ledger starts anew from these rows, and the
+        batches recorded so far no longer count."""
+        rows = (base if base is not None else self.spark.createDataFrame([], LEDGER_SCHEMA)).transform(_as_ledger)
+        if replace:
+            self._write_snapshot(rows, self.deltas().select("stream", "batch_id").distinct())
+        else:
+            rows.write.mode("errorifexists").parquet(self.base_path)
         return self
 
+    def _write_snapshot(self, rows: DataFrame, folded: DataFrame) -> str:
+        name = f"v{int(time.time() * 1000):015d}"
+        rows.write.mode("errorifexists").parquet(f"{self.path}/snapshots/{name}/rows")
+        # One more row that names no batch, so that a snapshot always has some.
+        folded = folded.union(self.spark.createDataFrame([("", -1)], "stream string, batch_id long"))
+        folded.write.mode("errorifexists").parquet(f"{self.path}/snapshots/{name}/folded")
+        return name
+
     def write_batch(self, delta: DataFrame, stream_id: str, batch_id: int, applied: DataFrame | None = None) -> None:
         """Record one batch's totals (one row per key); replaying the same
         (stream, batch) replaces the earlier attempt's folder, which only
@@ -110,26 +123,23 @@ class ParquetLedger:
         folded = self.spark.read.parquet(f"{snapshot}/folded")
         return deltas.join(folded, ["stream", "batch_id"], "left_anti")
 
-    def summed_deltas(self) -> DataFrame:
-        return self._pending_deltas().groupBy(*LEDGER_KEY).agg(
-            F.sum("value").cast(CENTS).alias("value"), F.sum("count").cast("bigint").alias("count")
+    def summed_deltas(self, deltas: DataFrame | None = None) -> DataFrame:
+        return (self._pending_deltas() if deltas is None else deltas).groupBy(*LEDGER_KEY).agg(
+            stored_cents(F.sum("value")).alias("value"), F.sum("count").cast("bigint").alias("count")
         ).select(*LEDGER_COLUMNS)
 
     def compact(self) -> str:
-        """Fold every recorded batch into a new snapshot, so reads stop
-        scanning old delta folders. Nothing is deleted: the snapshot lists the
-        (stream, batch) pairs it folded, and reads skip those deltas. A batch
-        replayed later under the same id is skipped too, as it should be."""
-        pending = checkpointed(self._pending_deltas().select("stream", "batch_id").distinct())
-        rows = checkpointed(upsert_additive(self.base(), self.summed_deltas()))
-        name = f"v{int(time.time() * 1000):015d}"
-        rows.write.mode("errorifexists").parquet(f"{self.path}/snapshots/{name}/rows")
+        """Fold every recorded batch into a new snapshot. Nothing is deleted:
+        the snapshot lists the (stream, batch) pairs it folded, and reads leave
+        those deltas out. A batch replayed later under the same id is left out
+        too, as it should be. Batches recorded meanwhile stay pending."""
+        pending = checkpointed(self._pending_deltas())
         previous = self._latest_snapshot()
-        folded = pending
+        rows = upsert_additive(self.base(), self.summed_deltas(pending))
+        folded = pending.select("stream", "batch_id").distinct()
         if previous is not None:
             folded = folded.unionByName(self.spark.read.parquet(f"{previous}/folded"))
-        folded.write.mode("errorifexists").parquet(f"{self.path}/snapshots/{name}/folded")
-        return name
+        return self._write_snapshot(rows, folded)
 
     def read(self) -> DataFrame:
         """The ledger now: base rows incremented by matching delta totals,

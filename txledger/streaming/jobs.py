@@ -18,10 +18,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from txledger.functions.money import stored_cents
 from txledger.functions.render import render_transaction
 from txledger.operators import audit, totals
 from txledger.operators.validate import classify, reject_messages, valid_transactions
-from txledger.schemas import CENTS, LEDGER_COLUMNS, LEDGER_KEY, TOTAL
+from txledger.schemas import LEDGER_COLUMNS, LEDGER_KEY, TOTAL
 from txledger.sources.jdbc import JdbcLedger
 from txledger.sources.ledger_store import ParquetLedger
 
@@ -47,15 +48,10 @@ def await_done(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-_STREAM_IDS: dict[str, str] = {}
-
-
 def stream_id(spark: SparkSession, checkpoint: str) -> str:
     """The query id kept in the checkpoint: stable across restarts, new for a
     new checkpoint (whose batch ids start again at 0)."""
-    if checkpoint not in _STREAM_IDS:
-        _STREAM_IDS[checkpoint] = spark.read.json(f"{checkpoint}/metadata").first()["id"]
-    return _STREAM_IDS[checkpoint]
+    return spark.read.json(f"{checkpoint}/metadata").first()["id"]
 
 
 def _batch_folder(root: str, batch_id: int) -> str:
@@ -191,7 +187,7 @@ def batch_delta(valid: DataFrame) -> DataFrame:
     cents; then summed per key."""
     per_file = audit.file_key_totals(valid)
     return per_file.groupBy(*LEDGER_KEY).agg(
-        F.sum("value").cast(CENTS).alias("value"), F.sum("count").cast("bigint").alias("count")
+        stored_cents(F.sum("value")).alias("value"), F.sum("count").cast("bigint").alias("count")
     ).select(*LEDGER_COLUMNS)
 
 
@@ -248,7 +244,8 @@ def start_ledger(messages: DataFrame, ledger: ParquetLedger, checkpoint: str, si
                  trigger: str | None = DEFAULT_TRIGGER) -> StreamingQuery:
     """Add each batch's per-key totals to a Parquet ledger exactly once. With
     `skip_applied` (source_file), inbox files listed there or already
-    recorded as applied in this ledger are left out."""
+    recorded in this ledger by other streams are left out; it is meant for
+    sources whose files end, not for a topic's partitions."""
     spark = messages.sparkSession
 
     def write(delta, sid, batch_id, files):
@@ -257,11 +254,10 @@ def start_ledger(messages: DataFrame, ledger: ParquetLedger, checkpoint: str, si
     def apply(batch: DataFrame, batch_id: int) -> None:
         skip = None
         if skip_applied is not None:
-            # Files applied by earlier runs, listed by the caller or recorded in
-            # this ledger; a replay of this very batch does not skip itself.
-            sid = stream_id(spark, checkpoint)
-            recorded = ledger.applied_files().filter(
-                ~((F.col("stream_id") == F.lit(sid)) & (F.col("batch_id") == F.lit(batch_id))))
+            # Files applied by other streams, listed by the caller or recorded in
+            # this ledger. This stream's own checkpoint covers its own files, of
+            # which one may go on in the next batch.
+            recorded = ledger.applied_files().filter(F.col("stream_id") != stream_id(spark, checkpoint))
             skip = skip_applied.select("source_file").unionByName(recorded.select("source_file"))
         _ledger_batch(spark, batch, batch_id, checkpoint, sinks, write, skip, fail)
 

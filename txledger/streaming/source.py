@@ -21,8 +21,7 @@ def message_stream(spark: SparkSession, folder: str, file_glob: str | None = Non
 
     `partitions` spreads each micro-batch over that many tasks before
     decoding, for sources that deliver few large splits; left unset, the
-    source's own splits are kept (and the batch jobs spread a batch only when
-    it has fewer splits than the cluster has cores)."""
+    source's own splits are kept."""
     reader = spark.readStream.schema(MESSAGE_SCHEMA).format("parquet")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
@@ -33,8 +32,9 @@ def message_stream(spark: SparkSession, folder: str, file_glob: str | None = Non
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str = "tx_messages") -> DataFrame:
-    """The deployment's message table read as a stream."""
-    return message_stream(spark, data_dir, file_glob=f"{name}.parquet")
+    """The deployment's message table, one file or a folder of them, read as a
+    stream."""
+    return message_stream(spark, f"{data_dir}/{name}.parquet")
 
 
 def text_message_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
