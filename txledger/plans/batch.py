@@ -32,6 +32,13 @@ def valid_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_of(classified_messages(spark, data_dir))
 
 
+def rebalanced_transactions(spark: SparkSession, data_dir: str, parts: int = 2) -> DataFrame:
+    """Valid transactions decoded in `parts` even parts, each row with the
+    number of its part, so that a busy receiver or file doesn't hold up a batch."""
+    messages = read_messages(spark, data_dir).repartition(parts)
+    return valid_of(classify(messages)).withColumn("part", F.spark_partition_id())
+
+
 def reject_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages that fail validation, payload unchanged, with the first failing reason."""
     return rejects_of(classified_messages(spark, data_dir))

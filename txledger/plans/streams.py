@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from txledger.operators import ledger as ledger_ops
 from txledger.operators import totals
-from txledger.operators.validate import reject_messages as rejects_of, valid_transactions as valid_of
+from txledger.operators.validate import classify, reject_messages as rejects_of, valid_transactions as valid_of
 from txledger.plans import batch
 from txledger.schemas import LEDGER_COLUMNS, REJECT_SCHEMA, TRANSACTION_SCHEMA
 from txledger.session import run_folder
 from txledger.sources.jdbc import JdbcLedger, ledger_database_url
 from txledger.sources.ledger_store import ParquetLedger, export_by_day, read_by_day, rewrite_touched_days, write_table
-from txledger.sources.tables import read_table
+from txledger.sources.tables import read_messages as read_messages_table, read_table
 from txledger.streaming import jobs
 from txledger.streaming.source import table_stream
 
@@ -227,21 +227,26 @@ def rebuild_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     messages of unapplied inbox files and the dropped files' messages."""
     run = run_folder(spark, "rebuild")
     base = batch.migrate_legacy_ledger(spark, data_dir)
-    queue = batch.classified_messages(spark, data_dir)
     applied = read_table(spark, data_dir, "applied_files").select("source_file").distinct()
-    pending = queue.join(applied, "source_file", "left_anti")
+    # Files are chosen before their messages are decoded.
+    pending = classify(read_messages_table(spark, data_dir).join(applied, "source_file", "left_anti"))
     dropped = batch.landing_classified(spark, data_dir)
     key_totals = totals.merge_totals(
         totals.daily_totals_full_key(valid_of(pending)),
         totals.daily_totals_full_key(valid_of(dropped, keep=("file_path", "element_no"))),
     )
-    delta = totals.to_ledger_rows(key_totals)
+    delta = totals.checked_ledger_rows(key_totals)
     rebuilt = ledger_ops.fold_into(base, delta)
     rejects_of(pending).write.parquet(f"{run}/rejects-queue")
     rejects_of(dropped, keep=("file_path", "element_no")).write.parquet(f"{run}/rejects-dropped")
     return write_table(rebuilt, f"{run}/ledger").select(*LEDGER_COLUMNS)
 
 
+def reject_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages that fail validation, written to a table of their own."""
+    return write_table(batch.reject_messages(spark, data_dir), f"{run_folder(spark, 'rejects')}/messages")
+
+
 def ledger_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the ledger stream, fold its per-batch folders into a snapshot, and
     return the ledger read from that snapshot (the same rows as before)."""

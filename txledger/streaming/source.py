@@ -33,8 +33,8 @@ def message_stream(spark: SparkSession, folder: str, file_glob: str | None = Non
 
 def table_stream(spark: SparkSession, data_dir: str, name: str = "tx_messages") -> DataFrame:
     """The deployment's message table, one file or a folder of them, read as a
-    stream."""
-    return message_stream(spark, f"{data_dir}/{name}.parquet")
+    stream. (A pattern, since a stream refuses the plain path of one file.)"""
+    return message_stream(spark, f"{data_dir}/{name}[.]parquet")
 
 
 def text_message_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
