@@ -29,10 +29,18 @@ def payload_field_profile(classified: DataFrame) -> DataFrame:
     )
 
 
+def repeated_ids(messages: DataFrame) -> DataFrame:
+    """Message ids that stand on more than one row, as `repeated_id`."""
+    counts = messages.groupBy(F.col("msg_id").alias("repeated_id")).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.filter(F.col("_n") > 1).select("repeated_id")
+
+
 def duplicate_deliveries(messages: DataFrame) -> DataFrame:
     """Message ids delivered more than once: copies, redelivery flags, distinct
-    payloads (null counting as one value), arrival range and files."""
-    grouped = messages.groupBy("msg_id").agg(
+    payloads (null counting as one value), arrival range and files. Only the
+    ids of all messages are compared; payloads are read for repeated ids."""
+    copies = messages.join(repeated_ids(messages), F.col("msg_id").eqNullSafe(F.col("repeated_id")), "left_semi")
+    return copies.groupBy("msg_id").agg(
         F.count(F.lit(1)).alias("deliveries"),
         F.sum(F.col("redelivered").cast("int")).cast("bigint").alias("redelivered_rows"),
         (F.count_distinct("payload") + F.max(F.col("payload").isNull().cast("int"))).cast("bigint").alias("distinct_payloads"),
@@ -40,7 +48,6 @@ def duplicate_deliveries(messages: DataFrame) -> DataFrame:
         F.max("arrived_at").alias("last_arrival"),
         F.count_distinct("source_file").alias("files"),
     )
-    return grouped.filter(F.col("deliveries") > 1)
 
 
 def first_delivery(valid_with_payload: DataFrame) -> DataFrame:
@@ -108,10 +115,9 @@ def surplus_applications(applied_files: DataFrame) -> DataFrame:
 
 def double_applied_corrections(valid: DataFrame, applied_files: DataFrame) -> DataFrame:
     """Amounts to subtract per ledger key: for every file applied k > 1 times,
-    (k - 1) times that file's rounded total for the key."""
-    surplus = surplus_applications(applied_files)
-    per_file = file_key_totals(valid.join(surplus.select("source_file"), "source_file", "left_semi"))
-    scaled = per_file.join(surplus, "source_file")
+    (k - 1) times that file's rounded total for the key. Of `valid`, only the
+    transactions of such files count."""
+    scaled = file_key_totals(valid).join(surplus_applications(applied_files), "source_file")
     return scaled.groupBy(*LEDGER_KEY).agg(
         (F.sum(F.col("value") * F.col("surplus"))).cast(CENTS).alias("value"),
         F.sum(F.col("count") * F.col("surplus")).cast("bigint").alias("count"),

@@ -151,9 +151,16 @@ def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily totals per account counting each message id once (its earliest delivery)."""
-    valid = valid_of(classified_messages(spark, data_dir), keep=("msg_id", "arrived_at", "payload"))
-    return totals.daily_totals(audit.first_delivery(valid))
+    """Daily totals per account counting each message id once (its earliest delivery).
+
+    Payloads, which break ties between deliveries, are compared only for ids
+    that repeat; all other transactions go on without them."""
+    messages = read_messages(spark, data_dir)
+    repeated, same = audit.repeated_ids(messages), F.col("msg_id").eqNullSafe(F.col("repeated_id"))
+    single = valid_of(classify(messages), keep=("msg_id",)).join(repeated, same, "left_anti")
+    copies = valid_of(classify(messages.join(repeated, same, "left_semi")), keep=("msg_id", "arrived_at", "payload"))
+    columns = ["account", "date", "value"]
+    return totals.daily_totals(single.select(*columns).union(audit.first_delivery(copies).select(*columns)))
 
 
 def late_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,7 +181,10 @@ def stream_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def correct_double_applied(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amounts to subtract from the ledger for inbox files applied more than once."""
     applied = read_table(spark, data_dir, "applied_files")
-    return audit.double_applied_corrections(valid_transactions(spark, data_dir), applied).select(
+    # Files are chosen before their messages are decoded.
+    files = audit.surplus_applications(applied).select("source_file")
+    valid = valid_of(classify(read_messages(spark, data_dir).join(files, "source_file", "left_semi")))
+    return audit.double_applied_corrections(valid, applied).select(
         "account", "costumer", "date", "city", "value", "count"
     )
 

@@ -14,7 +14,7 @@ from txledger.operators.validate import classify, reject_messages as rejects_of,
 from txledger.plans import batch
 from txledger.schemas import LEDGER_COLUMNS, REJECT_SCHEMA, TRANSACTION_SCHEMA
 from txledger.session import run_folder
-from txledger.sources.jdbc import JdbcLedger, ledger_database_url
+from txledger.sources.jdbc import JdbcLedger
 from txledger.sources.ledger_store import ParquetLedger, export_by_day, read_by_day, rewrite_touched_days, write_table
 from txledger.sources.tables import read_messages as read_messages_table, read_table
 from txledger.streaming import jobs
@@ -121,15 +121,10 @@ def stream_ledger_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_ledger_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ledger stream into a relational table, with one failed batch replayed after a restart."""
+    """The ledger stream into a relational table through a staged, once-only merge per batch."""
     run = run_folder(spark, "ledger-jdbc")
-    ledger = JdbcLedger(spark, ledger_database_url(spark), table=_run_table(run)).create()
-    fail = jobs.FailOnce(batch_id=0, moment="after_write", marker=f"{run}/failed-once")
-
-    def start():
-        return jobs.start_jdbc_ledger(table_stream(spark, data_dir), ledger, f"{run}/checkpoint", _sinks(run), fail=fail, trigger=DRAIN)
-
-    jobs.run_with_restarts(start, report=f"{run}/failures")
+    ledger = JdbcLedger.from_settings(spark, table=_run_table(run)).create()
+    jobs.await_done(jobs.start_jdbc_ledger(table_stream(spark, data_dir), ledger, f"{run}/checkpoint", _sinks(run), trigger=DRAIN))
     return ledger.read()
 
 
@@ -137,7 +132,7 @@ def upsert_ledger_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the stored ledger into a table, merge this run's totals once, and
     show that merging the same run and batch again changes nothing."""
     run_id = run_folder(spark, "upsert-jdbc").rsplit("/", 1)[-1]
-    ledger = JdbcLedger(spark, ledger_database_url(spark), table=_run_table(run_id))
+    ledger = JdbcLedger.from_settings(spark, table=_run_table(run_id))
     ledger.create(base=read_table(spark, data_dir, "daily_ledger"))
     delta = batch.to_ledger_rows(spark, data_dir)
     ledger.merge_batch(delta, run_id, 0)
@@ -229,17 +224,20 @@ def rebuild_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     base = batch.migrate_legacy_ledger(spark, data_dir)
     applied = read_table(spark, data_dir, "applied_files").select("source_file").distinct()
     # Files are chosen before their messages are decoded.
-    pending = classify(read_messages_table(spark, data_dir).join(applied, "source_file", "left_anti"))
-    dropped = batch.landing_classified(spark, data_dir)
-    key_totals = totals.merge_totals(
-        totals.daily_totals_full_key(valid_of(pending)),
-        totals.daily_totals_full_key(valid_of(dropped, keep=("file_path", "element_no"))),
-    )
-    delta = totals.checked_ledger_rows(key_totals)
-    rebuilt = ledger_ops.fold_into(base, delta)
-    rejects_of(pending).write.parquet(f"{run}/rejects-queue")
-    rejects_of(dropped, keep=("file_path", "element_no")).write.parquet(f"{run}/rejects-dropped")
-    return write_table(rebuilt, f"{run}/ledger").select(*LEDGER_COLUMNS)
+    pending = classify(read_messages_table(spark, data_dir).join(applied, "source_file", "left_anti")).persist()
+    dropped = batch.landing_classified(spark, data_dir).persist()
+    try:
+        key_totals = totals.merge_totals(
+            totals.daily_totals_full_key(valid_of(pending)),
+            totals.daily_totals_full_key(valid_of(dropped, keep=("file_path", "element_no"))),
+        )
+        rebuilt = ledger_ops.fold_into(base, totals.checked_ledger_rows(key_totals))
+        rejects_of(pending).write.parquet(f"{run}/rejects-queue")
+        rejects_of(dropped, keep=("file_path", "element_no")).write.parquet(f"{run}/rejects-dropped")
+        return write_table(rebuilt, f"{run}/ledger").select(*LEDGER_COLUMNS)
+    finally:
+        pending.unpersist()
+        dropped.unpersist()
 
 
 def reject_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,6 +39,7 @@ def private_database_url(name: str | None = None) -> str:
 
 
 LEDGER_URL_SETTING = "spark.txledger.jdbc.url"
+DERBY_DRIVER = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
 
 
 def ledger_database_url(spark: SparkSession) -> str:
@@ -57,9 +58,10 @@ class JdbcLedger:
     """Ledger table, marker table and staging table reached over JDBC."""
 
     def __init__(self, spark: SparkSession, url: str, table: str = "ledger", text_width: int = 1024,
-                 driver: str = "org.apache.derby.iapi.jdbc.AutoloadedDriver", properties: dict | None = None,
-                 narrow: bool = False):
-        """`narrow` declares the old table's limits (15 characters for account
+                 driver: str | None = None, properties: dict | None = None, narrow: bool = False):
+        """`driver` is the JDBC driver's class, needed where the database's jar
+        does not register one for the URL; `properties` go to the driver with
+        every connection (user, password). `narrow` declares the old table's limits (15 characters for account
         and costumer, 100 for city, DECIMAL(9,2) values): a batch holding a
         row that does not fit fails before anything is staged."""
         self.spark = spark
@@ -68,10 +70,18 @@ class JdbcLedger:
         self.staging = f"{table}_staging"
         self.markers = f"{table}_batches"
         self.text_width = text_width
-        self.driver = driver
+        self.driver = driver or (DERBY_DRIVER if url.startswith("jdbc:derby:") else None)
         self.properties = dict(properties or {})
         self.narrow = narrow
 
+    @classmethod
+    def from_settings(cls, spark: SparkSession, table: str, **options) -> "JdbcLedger":
+        """A ledger in the database that the settings `spark.txledger.jdbc.url`,
+        `.driver`, `.user` and `.password` name (all but the URL optional)."""
+        setting = lambda name: spark.conf.get(f"spark.txledger.jdbc.{name}", None)
+        login = {name: setting(name) for name in ("user", "password") if setting(name) is not None}
+        return cls(spark, ledger_database_url(spark), table, driver=setting("driver"), properties=login, **options)
+
     # -- plumbing -------------------------------------------------------
     def _connect(self):
         jvm = self.spark.sparkContext._jvm
@@ -79,7 +89,8 @@ class JdbcLedger:
             # The embedded database logs to the working folder unless told otherwise.
             log = os.path.join(tempfile.gettempdir(), "txledger-derby.log")
             jvm.java.lang.System.setProperty("derby.stream.error.file", log)
-        jvm.java.lang.Class.forName(self.driver)
+        if self.driver:
+            jvm.java.lang.Class.forName(self.driver)
         props = jvm.java.util.Properties()
         for key, value in self.properties.items():
             props.setProperty(key, value)
@@ -123,7 +134,8 @@ class JdbcLedger:
             conn.close()
 
     def _options(self, table: str) -> dict:
-        return {"url": self.url, "dbtable": table, "driver": self.driver, **self.properties}
+        driver = {"driver": self.driver} if self.driver else {}
+        return {"url": self.url, "dbtable": table, **driver, **self.properties}
 
     # -- tables ---------------------------------------------------------
     def create(self, base: DataFrame | None = None) -> "JdbcLedger":
@@ -219,12 +231,30 @@ class JdbcLedger:
         ])
         return True
 
-    def read(self, partition_column: str | None = None, lower=None, upper=None, partitions: int = 1) -> DataFrame:
-        reader = self.spark.read.format("jdbc").options(**self._options(self.table))
-        if partition_column:
-            reader = reader.options(partitionColumn=partition_column, lowerBound=str(lower), upperBound=str(upper),
-                                    numPartitions=str(partitions))
-        rows = reader.load()
+    def _day_ranges(self, parts: int) -> list[str]:
+        """Conditions that cut the table into at most `parts` ranges of days
+        with about as many rows each. One count for each day is fetched."""
+        days = self.spark.read.format("jdbc").options(**self._options(
+            f"(SELECT {_q('date')}, COUNT(*) AS {_q('rows')} FROM {self.table} WHERE {_q('date')} IS NOT NULL GROUP BY {_q('date')}) days")).load()
+        counts = sorted((r["date"], r["rows"]) for r in days.collect())
+        size, starts, held = sum(n for _, n in counts) / parts, [], 0
+        for day, n in counts:
+            if held >= size * (len(starts) + 1):
+                starts.append(day)
+            held += n
+        day = _q("date")
+        below = [f"{day} < '{s}'" for s in starts]
+        above = [f"{day} >= '{s}'" for s in starts]
+        if not starts:
+            return ["1 = 1"]
+        return [f"{below[0]} OR {day} IS NULL", *(f"{a} AND {b}" for a, b in zip(above, below[1:])), above[-1]]
+
+    def read(self, parts: int = 8) -> DataFrame:
+        """The ledger's rows, read over up to `parts` connections at a time,
+        each for a range of days. Read it while no batch is being merged."""
+        options = self._options(self.table)
+        url, table = options.pop("url"), options.pop("dbtable")
+        rows = self.spark.read.jdbc(url, table, predicates=self._day_ranges(parts), properties=options)
         return rows.select(
             F.col("date").cast("date"), F.col("costumer"), F.col("account"), F.col("value").cast(CENTS),
             F.col("count").cast("bigint"), F.col("city"),

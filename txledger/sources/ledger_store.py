@@ -19,7 +19,7 @@ all deltas applied once equals the deltas applied batch by batch.
 import time
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,6 +27,7 @@ from txledger.functions.money import stored_cents
 from txledger.operators.ledger import upsert_additive
 from txledger.schemas import CENTS, LEDGER_COLUMNS, LEDGER_KEY, LEDGER_SCHEMA
 from txledger.session import checkpointed
+from txledger.sources.tables import is_missing
 
 APPLIED_SCHEMA = T.StructType([
     T.StructField("source_file", T.StringType()),
@@ -89,7 +90,9 @@ class ParquetLedger:
         folder = f"{self.path}/{kind}"
         try:
             return self.spark.read.schema(schema).option("basePath", folder).parquet(folder)
-        except AnalysisException:
+        except AnalysisException as error:
+            if not is_missing(error):
+                raise
             return self.spark.createDataFrame([], schema)
 
     def deltas(self) -> DataFrame:
@@ -105,26 +108,37 @@ class ParquetLedger:
             names = self.spark.read.parquet(f"{self.path}/snapshots/*/folded").select(
                 F.regexp_extract(F.input_file_name(), r"/snapshots/([^/]+)/folded", 1).alias("name")).distinct()
             latest = names.agg(F.max("name")).first()[0]
-        except AnalysisException:
+        except AnalysisException as error:
+            if not is_missing(error):
+                raise
             return None
         return f"{self.path}/snapshots/{latest}" if latest else None
 
-    def base(self) -> DataFrame:
-        """The newest snapshot: the last compaction's result, else the base."""
-        snapshot = self._latest_snapshot()
+    def _base(self, snapshot: str | None) -> DataFrame:
         folder = f"{snapshot}/rows" if snapshot else self.base_path
         return self.spark.read.parquet(folder).transform(_as_ledger)
 
-    def _pending_deltas(self) -> DataFrame:
+    def base(self) -> DataFrame:
+        """The newest snapshot: the last compaction's result, else the base."""
+        return self._base(self._latest_snapshot())
+
+    def _pending_deltas(self, snapshot: str | None) -> DataFrame:
+        """Batches that the snapshot has not folded. A stream's batches are
+        numbered in a row, so the folded ones are a few ranges (mostly one for
+        each stream), which as plain conditions on the folder names keep Spark
+        from reading those folders."""
         deltas = self.deltas()
-        snapshot = self._latest_snapshot()
         if snapshot is None:
             return deltas
-        folded = self.spark.read.parquet(f"{snapshot}/folded")
-        return deltas.join(folded, ["stream", "batch_id"], "left_anti")
-
-    def summed_deltas(self, deltas: DataFrame | None = None) -> DataFrame:
-        return (self._pending_deltas() if deltas is None else deltas).groupBy(*LEDGER_KEY).agg(
+        folded = self.spark.read.parquet(f"{snapshot}/folded").filter("batch_id >= 0").distinct()
+        in_a_row = F.col("batch_id") - F.row_number().over(Window.partitionBy("stream").orderBy("batch_id"))
+        ranges = folded.withColumn("_row", in_a_row).groupBy("stream", "_row").agg(F.min("batch_id").alias("first"), F.max("batch_id").alias("last"))
+        for r in ranges.collect():
+            deltas = deltas.filter((F.col("stream") != r["stream"]) | ~F.col("batch_id").between(r["first"], r["last"]))
+        return deltas
+
+    def summed_deltas(self, deltas: DataFrame) -> DataFrame:
+        return deltas.groupBy(*LEDGER_KEY).agg(
             stored_cents(F.sum("value")).alias("value"), F.sum("count").cast("bigint").alias("count")
         ).select(*LEDGER_COLUMNS)
 
@@ -133,9 +147,9 @@ class ParquetLedger:
         the snapshot lists the (stream, batch) pairs it folded, and reads leave
         those deltas out. A batch replayed later under the same id is left out
         too, as it should be. Batches recorded meanwhile stay pending."""
-        pending = checkpointed(self._pending_deltas())
         previous = self._latest_snapshot()
-        rows = upsert_additive(self.base(), self.summed_deltas(pending))
+        pending = checkpointed(self._pending_deltas(previous))
+        rows = upsert_additive(self._base(previous), self.summed_deltas(pending))
         folded = pending.select("stream", "batch_id").distinct()
         if previous is not None:
             folded = folded.unionByName(self.spark.read.parquet(f"{previous}/folded"))
@@ -144,7 +158,8 @@ class ParquetLedger:
     def read(self) -> DataFrame:
         """The ledger now: base rows incremented by matching delta totals,
         plus one row per delta key that matches no base row."""
-        return upsert_additive(self.base(), self.summed_deltas())
+        snapshot = self._latest_snapshot()
+        return upsert_additive(self._base(snapshot), self.summed_deltas(self._pending_deltas(snapshot)))
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
@@ -170,13 +185,13 @@ def rewrite_touched_days(spark: SparkSession, path: str, delta: DataFrame) -> No
     delta touches (their folders are replaced); every other day's files stay
     as they are.
 
-    The touched days are read through a semi join on the delta's days, which
-    dynamic partition pruning turns into a scan of those folders only. The
-    new rows are checkpointed to the shared folder before the overwrite so
+    The touched days (at most one value for each calendar day) are named in the
+    read, so it scans their folders only. The delta is read twice and should
+    be a stored table. The new rows are checkpointed to the shared folder before the overwrite so
     the write does not read the files it replaces."""
-    current = spark.read.parquet(path)
-    days = delta.select("date").distinct()
-    touched = current.join(days, "date", "left_semi").select(*LEDGER_COLUMNS)
+    days = [r["date"] for r in delta.select("date").distinct().collect()]
+    named = F.col("date").isin([d for d in days if d is not None])
+    touched = spark.read.parquet(path).filter(named | F.col("date").isNull() if None in days else named).select(*LEDGER_COLUMNS)
     updated = checkpointed(upsert_additive(touched, delta))
     (_by_day(updated).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("date").parquet(path))

@@ -1,5 +1,6 @@
 """Read the Parquet tables a ledger deployment keeps side by side in one folder."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 TABLES = ("tx_messages", "landing_files", "daily_ledger", "ledger_adjustments", "applied_files")
@@ -19,3 +20,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The queue messages table."""
     return read_table(spark, data_dir, "tx_messages")
+
+
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing has been written there yet."""
+    return error.getCondition() == "PATH_NOT_FOUND"

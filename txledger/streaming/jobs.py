@@ -25,6 +25,7 @@ from txledger.operators.validate import classify, reject_messages, valid_transac
 from txledger.schemas import LEDGER_COLUMNS, LEDGER_KEY, TOTAL
 from txledger.sources.jdbc import JdbcLedger
 from txledger.sources.ledger_store import ParquetLedger
+from txledger.sources.tables import is_missing
 
 DEFAULT_TRIGGER = "30 seconds"
 PREVIEW_ROWS = 10
@@ -66,15 +67,33 @@ def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
     """Everything written per batch under `root` (without the batch id)."""
     try:
         return spark.read.parquet(root).drop("batch_id")
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return spark.createDataFrame([], schema)
 
 
+def _line(values) -> str:
+    return "  " + ", ".join("" if v is None else str(v) for v in values)
+
+
 def _print(title: str, df: DataFrame, rows: int = PREVIEW_ROWS) -> None:
     """Print at most `rows` rows of a batch to the console."""
     print(title)
     for row in df.take(rows):
-        print("  " + ", ".join("" if v is None else str(v) for v in row))
+        print(_line(row))
+
+
+def _print_files(title: str, df: DataFrame, columns: list[str], rows: int = PREVIEW_ROWS) -> None:
+    """Print at most `rows` rows of each inbox file in a batch, under the
+    file's name. They arrive one partition at a time, so a batch may hold any
+    number of files."""
+    place = F.row_number().over(Window.partitionBy("source_file").orderBy(*columns))
+    few = df.select("source_file", *columns, place.alias("_n")).filter(F.col("_n") <= rows)
+    for file, *values, n in few.orderBy("source_file", "_n").toLocalIterator():
+        if n == 1:
+            print(f"{title} of {file}")
+        print(_line(values))
 
 
 # -- decode and validate -------------------------------------------------------
@@ -126,7 +145,7 @@ def start_preview(messages: DataFrame, preview_out: str, checkpoint: str, rows:
                    .select("source_file", "msg_id", "date", "costumer", "account", "value", "city").persist())
         try:
             _overwrite(preview, preview_out, batch_id)
-            _print(f"batch {batch_id} preview", preview)
+            _print_files(f"batch {batch_id} preview", preview, ["msg_id", "date", "costumer", "account", "value", "city"], rows)
         finally:
             preview.unpersist()
 
@@ -147,13 +166,14 @@ def start_console_preview(messages: DataFrame, checkpoint: str, rows: int = PREV
 def start_batch_totals(messages: DataFrame, totals_out: str, checkpoint: str,
                        trigger: str | None = DEFAULT_TRIGGER) -> StreamingQuery:
     """Totals per (inbox file, account, day) over each batch only, labelled and
-    rendered, printed and kept. Nothing carries over between batches."""
+    rendered and kept; ten of each file are printed. Nothing carries over
+    between batches."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         result = audit.stream_totals_with_labels(valid_transactions(classify(batch))).persist()
         try:
             _overwrite(result, totals_out, batch_id)
-            _print(f"batch {batch_id} totals", result.select("label", "totals_json"))
+            _print_files(f"batch {batch_id} totals", result, ["label", "totals_json"])
         finally:
             result.unpersist()
 
@@ -177,7 +197,9 @@ class FailOnce:
         try:
             spark.read.parquet(self.marker)
             return False
-        except AnalysisException:
+        except AnalysisException as error:
+            if not is_missing(error):
+                raise
             spark.range(1).write.parquet(self.marker)
             return True
 
