@@ -1,7 +1,7 @@
 """Language identification by compression: a text is shortest when compressed
 with a dictionary of its own language."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from txledger.llm.byte_text import portions
 
 UNKNOWN = "und"
+MIN_MARGIN = 0.005
 #: Short matches matter here: they are the endings and small words of a language.
 _SEARCH = {"window_log": 20, "hash_log": 17, "chain_log": 17, "search_log": 4, "min_match": 4, "target_length": 16, "strategy": zstandard.STRATEGY_GREEDY}
 
@@ -33,7 +34,33 @@ def language_dictionaries(labelled: DataFrame, texts_per_language: int = 200, di
     return {lang: "\n".join(r["part"] for r in rows if r["lang"] == lang).lower().encode()[:dictionary_bytes] for lang in sorted(top)}
 
 
-def identify(docs: DataFrame, dictionaries: dict[str, bytes], min_margin: float = 0.005) -> DataFrame:
+def _predictor(dictionaries: dict[str, bytes]) -> Callable[[pa.Array], tuple[list[str], np.ndarray]]:
+    """A function from texts to the language of each and the margin by which it
+    beats the second best, as a share of the compressed size."""
+    names, compressors = list(dictionaries), []
+    parameters = zstandard.ZstdCompressionParameters(**_SEARCH)
+    for content in dictionaries.values():
+        dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        dictionary.precompute_compress(compression_params=parameters)
+        compressors.append(zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters))
+
+    def predict(column: pa.Array) -> tuple[list[str], np.ndarray]:
+        texts = column.to_pylist()
+        langs, margins = [UNKNOWN] * len(texts), np.zeros(len(texts))
+        for i, text in enumerate(texts):
+            if not names or not text or not any(map(str.isalpha, text)):
+                continue
+            content = text.lower().encode()
+            sizes = [len(c.compress(content)) for c in compressors]
+            best, *others = sorted(sizes)
+            langs[i] = names[sizes.index(best)]
+            margins[i] = 1 - best / others[0] if others else 1.0
+        return langs, margins
+
+    return predict
+
+
+def identify(docs: DataFrame, dictionaries: dict[str, bytes], min_margin: float = MIN_MARGIN) -> DataFrame:
     """Predict the language of every whole text.
 
     Takes `doc_id` and `text`; other columns are left out. Returns doc_id,
@@ -46,24 +73,9 @@ def identify(docs: DataFrame, dictionaries: dict[str, bytes], min_margin: float
     shared = docs.sparkSession.sparkContext.broadcast(dictionaries)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = list(shared.value)
-        parameters = zstandard.ZstdCompressionParameters(**_SEARCH)
-        compressors = []
-        for content in shared.value.values():
-            dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            dictionary.precompute_compress(compression_params=parameters)
-            compressors.append(zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters))
+        languages = _predictor(shared.value)
         for batch in portions(batches, "text"):
-            texts = batch.column("text").to_pylist()
-            langs, margins = [UNKNOWN] * len(texts), np.zeros(len(texts))
-            for i, text in enumerate(texts):
-                if not names or not text or not any(map(str.isalpha, text)):
-                    continue
-                content = text.lower().encode()
-                sizes = [len(c.compress(content)) for c in compressors]
-                best, *others = sorted(sizes)
-                langs[i] = names[sizes.index(best)]
-                margins[i] = 1 - best / others[0] if others else 1.0
+            langs, margins = languages(batch.column("text"))
             known = np.array([x != UNKNOWN for x in langs])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(langs), pa.array(np.where(known, 1 - 0.5 * np.exp(-20 * margins), 0.0)), pa.array(known & (margins >= min_margin))],
@@ -71,3 +83,17 @@ def identify(docs: DataFrame, dictionaries: dict[str, bytes], min_margin: float
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(predict, f"doc_id {kind}, lang_pred string, score double, accepted boolean")
+
+
+def with_known_language(docs: DataFrame, dictionaries: dict[str, bytes], min_margin: float = MIN_MARGIN) -> DataFrame:
+    """The rows whose language `identify` accepts, with all their columns. Every
+    row is judged by its own text, whether its doc_id is null or repeated."""
+    shared = docs.sparkSession.sparkContext.broadcast(dictionaries)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        languages = _predictor(shared.value)
+        for batch in portions(batches, "text"):
+            langs, margins = languages(batch.column("text"))
+            yield batch.filter(pa.array((np.array(langs) != UNKNOWN) & (margins >= min_margin)))
+
+    return docs.mapInArrow(choose, docs.schema)

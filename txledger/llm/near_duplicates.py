@@ -11,7 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txledger.llm.byte_text import LOWER, mixed, portions, span_hashes, utf8, window_hashes, words
@@ -182,6 +182,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     return found.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
+def one_of_each_group(docs: DataFrame, **options) -> DataFrame:
+    """The documents that `near_duplicates` keeps, with all their columns. Of
+    repeated rows (equal doc_id and text) one stays. Rows without a doc_id
+    can't be linked and all stay."""
+    kept = near_duplicates(docs, **options).where("kept").select(F.col("doc_id").alias("_id")).distinct()
+    copies = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id")
+    found = docs.join(kept, docs["doc_id"] == kept["_id"], "left_semi").withColumn("_repeat", F.row_number().over(copies))
+    return found.where("_repeat = 1").select(*docs.columns).union(docs.where("doc_id is null"))
+
+
 def _links(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
     a, b = zip(*pairs) if pairs else ((), ())
     return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
