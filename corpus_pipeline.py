@@ -10,8 +10,7 @@ from txledger.session import run_folder
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose language is identified with a clear margin."""
-    found = language.identify(docs, language.language_dictionaries(docs)).where("accepted").select("doc_id")
-    return docs.join(found.distinct(), "doc_id", "left_semi").select(*docs.columns)
+    return language.with_known_language(docs, language.language_dictionaries(docs))
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -22,8 +21,7 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The first document of each group of near duplicates."""
-    kept = near_duplicates.near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept.distinct(), "doc_id", "left_semi").select(*docs.columns)
+    return near_duplicates.one_of_each_group(docs)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
