@@ -8,26 +8,28 @@ from decimal import ROUND_HALF_UP, Decimal
 import pyarrow.parquet as pq
 import pytest
 
-from txledger.plans import batch
+from txledger.plans import batch, streams
+from txledger.sources.landing import split_document
 
 from rules_by_hand import amount, classify as classify_row, parse_date, parse_object, text_of
 
 CENT = Decimal("0.01")
 
 
+def _classified(row, payload):
+    row["reason"], fields = classify_row(row[payload])
+    if row["reason"] is None:
+        row["date"] = parse_date(text_of(fields["date"]))
+        row["account"] = text_of(fields["account"])
+        row["costumer"] = text_of(fields.get("costumer")) or ""
+        row["city"] = text_of(fields.get("city")) or ""
+        row["value"] = amount(fields["value"])
+    return row | {"fields": fields}
+
+
 @pytest.fixture(scope="module")
 def messages(odd_dir):
-    table = pq.read_table(f"{odd_dir}/tx_messages.parquet").to_pylist()
-    for row in table:
-        row["reason"], fields = classify_row(row["payload"])
-        row["fields"] = fields
-        if row["reason"] is None:
-            row["date"] = parse_date(text_of(fields["date"]))
-            row["account"] = text_of(fields["account"])
-            row["costumer"] = text_of(fields.get("costumer")) or ""
-            row["city"] = text_of(fields.get("city")) or ""
-            row["value"] = amount(fields["value"])
-    return table
+    return [_classified(row, "payload") for row in pq.read_table(f"{odd_dir}/tx_messages.parquet").to_pylist()]
 
 
 def _valid(messages):
@@ -188,3 +190,66 @@ def test_double_applied_corrections(spark, odd_dir, messages):
             want[tuple(key)][1] += surplus * v.quantize(CENT, rounding=ROUND_HALF_UP)
     got = {(r.account, r.costumer, r.date, r.city): [r["count"], r.value] for r in batch.correct_double_applied(spark, odd_dir).collect()}
     assert got == dict(want)
+
+
+def _key_totals(transactions):
+    sums = defaultdict(lambda: [0, Decimal(0)])
+    for m in transactions:
+        total = sums[(m["account"], m["costumer"], m["date"], m["city"])]
+        total[0] += 1
+        total[1] += m["value"]
+    return sums
+
+
+def _by_key(df):
+    rows = df.collect()
+    found = {(r.account, r.costumer, r.date, r.city): (r["count"], r.value) for r in rows}
+    assert len(found) == len(rows)
+    return found
+
+
+def _cents(value):
+    return value.quantize(CENT, rounding=ROUND_HALF_UP)
+
+
+def test_account_statement(spark, odd_dir, messages):
+    account = Counter(m["account"] for m in _valid(messages)).most_common(1)[0][0]
+    want = {key[1:]: tuple(total) for key, total in _key_totals(_valid(messages)).items() if key[0] == account}
+    got = batch.account_statement(spark, odd_dir, account).collect()
+    assert want and {(r.costumer, r.date, r.city): (r["count"], r.value) for r in got} == want and len(got) == len(want)
+
+
+def test_ledger_with_fixed_customer_and_city(spark, odd_dir, messages):
+    want = _key_totals({**m, "costumer": "one", "city": ""} for m in _valid(messages))
+    got = _by_key(batch.ledger_reference_mode(spark, odd_dir, "one", ""))
+    assert got == {key: (count, _cents(value)) for key, (count, value) in want.items()}
+
+
+def test_reconciled_ledger(spark, odd_dir, messages):
+    first, last = batch.MESSAGE_DAYS
+    inside = lambda rows: {key: row for key, row in rows.items() if key[2] and first <= key[2] <= last}
+    stored = inside(_by_key(batch.migrate_legacy_ledger(spark, odd_dir)))
+    sent = inside({key: (count, _cents(value)) for key, (count, value) in _key_totals(_valid(messages)).items()})
+    want = {}
+    for key in stored.keys() | sent.keys():
+        a, b = stored.get(key), sent.get(key)
+        status = "messages_only" if a is None else "ledger_only" if b is None else "match" if a == b else "differs"
+        want[key] = (*(a or (None, None)), *(b or (None, None)), status)
+    got = batch.reconcile_ledger_messages(spark, odd_dir).collect()
+    assert {(r.account, r.costumer, r.date, r.city): (r.ledger_count, r.ledger_value, r.message_count, r.message_value, r.status) for r in got} == want
+    assert len(got) == len(want)
+
+
+def test_rebuilt_ledger(spark, odd_dir, messages):
+    applied = set(pq.read_table(f"{odd_dir}/applied_files.parquet")["source_file"].to_pylist())
+    pending = [m for m in _valid(messages) if m["source_file"] is None or m["source_file"] not in applied]
+    files = pq.read_table(f"{odd_dir}/landing_files.parquet")["content"].to_pylist()
+    dropped = [_classified({"payload": payload}, "payload") for content in files for _, payload in split_document(content)]
+    want = _by_key(batch.migrate_legacy_ledger(spark, odd_dir))
+    for key, (count, value) in _key_totals(pending + _valid(dropped)).items():
+        if key in want:
+            stored = want[key][1]
+            want[key] = (want[key][0] + count, None if stored is None else stored + _cents(value))
+        else:
+            want[key] = (count, _cents(value))
+    assert _by_key(streams.rebuild_ledger(spark, odd_dir)) == want
