@@ -64,3 +64,26 @@ def test_later_copies_of_passages_go(documents, odd_texts):
     assert [r["text"] for r in rows] == expected
     assert [r["removed_words"] for r in rows[:5]] == [0, 80, 60, 0, 0]
     assert rows[0]["length"] == 0 and rows[1]["source"] is None
+
+
+def test_every_passage_goes_even_if_its_parts_are_common(documents):
+    """Lines are drawn from a few, so parts of a passage stand in many texts."""
+    choose = random.Random(3)
+    lines = [" ".join(f"{name}{k}" for k in range(choose.randrange(3, 35))) for name in "abcdefghijklmnopqrst"]
+    texts = [[choose.choice(lines) for _ in range(choose.randrange(1, 9))] for _ in range(150)]
+    size = lambda run: sum(len(line.split()) for line in run)
+    runs = lambda text: [(i, j, tuple(text[i:j])) for i in range(len(text)) for j in range(i + 1, len(text) + 1) if size(text[i:j]) >= 50]
+    seen = {}
+    for row in without_repeats(documents(["\n".join(t) for t in texts])).orderBy("doc_id").collect():
+        text = texts[row["doc_id"]]
+        required, allowed = set(), set()
+        for i, j, run in sorted(runs(text)):
+            if run in seen:
+                allowed.update(range(i, j))
+                if size(run[:-1]) < 50:  # no more lines than the passage needs
+                    required.update(range(i, j))
+            else:
+                seen[run] = row["doc_id"]
+        removed = row["removed_words"]
+        assert size([text[i] for i in required]) <= removed <= size([text[i] for i in allowed])
+        assert removed + len((row["text"] or "").split()) == size(text)

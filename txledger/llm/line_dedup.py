@@ -4,8 +4,8 @@ Lines are compared without their outer white space; lines without words are
 skipped. A unit is the shortest run of lines from a given line that has half
 the words of a passage. Of the units within each passage-long window, the one
 with the smallest hash is a fingerprint, so two equal passages always share
-one. Each later copy of a fingerprint is laid against the earliest, and the
-match extended both ways line by line."""
+one. Windows whose fingerprint stands in more than one place are laid against
+the earliest equal window, and the match extended both ways line by line."""
 
 from collections.abc import Iterator
 
@@ -32,8 +32,10 @@ def worded_lines(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
     return hashes, (after - first)[some], numbers[some], np.concatenate([[0], np.cumsum(some)])[ranges]
 
 
-def fingerprints(hashes: np.ndarray, counts: np.ndarray, ranges: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Fingerprints of all texts, and the index of the line that each starts at."""
+def fingerprints(hashes: np.ndarray, counts: np.ndarray, ranges: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Of each window, the shortest run of at least `min_words` words from a
+    line on: its fingerprint, the index of the line where that starts, the hash
+    of the whole window, and the index of its first line."""
     count = len(hashes)
     total = np.concatenate([[0], np.cumsum(counts)])
     text_end = np.repeat(ranges[1:], np.diff(ranges))
@@ -41,8 +43,12 @@ def fingerprints(hashes: np.ndarray, counts: np.ndarray, ranges: np.ndarray, min
     unit, window = reach(-(-min_words // 2)), reach(min_words)
     whole = unit <= text_end
     sums = np.concatenate([np.zeros(1, _U64), np.cumsum(hashes * powers(_MULTIPLIER, count))])
-    ends = np.minimum(unit, count)
-    prints = mixed((sums[ends] - sums[:-1]) * powers(_INVERSE, count + 1)[:-1] + (ends - np.arange(count)).astype(_U64))
+
+    def run_hashes(ends: np.ndarray) -> np.ndarray:
+        ends = np.minimum(ends, count)
+        return mixed((sums[ends] - sums[:-1]) * powers(_INVERSE, count + 1)[:count] + (ends - np.arange(count)).astype(_U64))
+
+    prints = run_hashes(unit)
     at = np.flatnonzero(window <= text_end)
     best, step = at.copy(), 1
     open_ = np.arange(len(at))
@@ -53,8 +59,7 @@ def fingerprints(hashes: np.ndarray, counts: np.ndarray, ranges: np.ndarray, min
         lower = prints[start] < prints[best[open_]]
         best[open_[lower]] = start[lower]
         step += 1
-    best = np.unique(best)
-    return prints[best], best
+    return prints[best], best, run_hashes(window)[at], at
 
 
 def extended(own: np.ndarray, source: np.ndarray, at: int, source_at: int) -> tuple[int, int]:
@@ -80,19 +85,24 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches, "text"):
             hashes, counts, numbers, ranges = worded_lines(*utf8(batch.column("text")))
-            prints, at = fingerprints(hashes, counts, ranges, min_words)
-            print_ranges = np.searchsorted(at, ranges)
-            owner = np.searchsorted(ranges, at, "right") - 1
+            prints, units, windows, at = fingerprints(hashes, counts, ranges, min_words)
+            window_ranges = np.searchsorted(at, ranges)
+            before = ranges[np.searchsorted(ranges, at, "right") - 1]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), _list(hashes.view(np.int64), ranges), _list(counts.astype(np.int32), ranges), _list(numbers.astype(np.int32), ranges),
-                 _list(prints.view(np.int64), print_ranges), _list((at - ranges[owner]).astype(np.int32), print_ranges)],
-                ["doc_id", "lines", "words", "numbers", "prints", "places"])
+                 _list(prints.view(np.int64), window_ranges), _list((units - before).astype(np.int32), window_ranges),
+                 _list(windows.view(np.int64), window_ranges), _list((at - before).astype(np.int32), window_ranges)],
+                ["doc_id", "lines", "words", "numbers", "prints", "units", "windows", "places"])
 
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-    known = checkpointed(texts.mapInArrow(read, "doc_id long, lines array<long>, words array<int>, numbers array<int>, prints array<long>, places array<int>"))
-    prints = known.select("doc_id", F.explode(F.arrays_zip("prints", "places")).alias("p")).select("doc_id", F.col("p.prints").alias("print"), F.col("p.places").alias("place"))
-    earliest = prints.groupBy("print").agg(F.min(F.struct("doc_id", "place")).alias("source"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
-    later = prints.join(earliest, "print").where(F.struct("doc_id", "place") > F.col("source"))
+    known = checkpointed(texts.mapInArrow(read, "doc_id long, lines array<long>, words array<int>, numbers array<int>, "
+                                                "prints array<long>, units array<int>, windows array<long>, places array<int>"))
+    each = lambda *columns: known.select("doc_id", F.inline(F.arrays_zip(*columns)))
+    spot = F.xxhash64("doc_id", "units")
+    shared = each("prints", "units").groupBy("prints").agg(F.min(spot).alias("a"), F.max(spot).alias("b")).where("a != b").select("prints")
+    windows = checkpointed(each("prints", "windows", "places").join(shared, "prints", "left_semi").select("doc_id", F.col("windows").alias("window"), F.col("places").alias("place")))
+    earliest = windows.groupBy("window").agg(F.min(F.struct("doc_id", "place")).alias("source"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
+    later = windows.join(earliest, "window").where(F.struct("doc_id", "place") > F.col("source"))
     matches = later.groupBy("doc_id", F.col("source.doc_id").alias("source_id")).agg(F.collect_set(F.struct("place", F.col("source.place").alias("source_place"))).alias("matches"))
     sources = known.select(F.col("doc_id").alias("source_id"), F.col("lines").alias("source_lines"))
     both = matches.join(sources, "source_id").join(known.select("doc_id", "lines", "words", "numbers"), "doc_id")
@@ -103,10 +113,13 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
             rows = []
             for i in range(batch.num_rows):
                 own, source, counts, numbers = (batch.column(c)[i].values.to_numpy() for c in ("lines", "source_lines", "words", "numbers"))
-                total = np.concatenate([[0], np.cumsum(counts)])
+                total, done = np.concatenate([[0], np.cumsum(counts)]), {}
                 for match in sorted(batch.column("matches")[i].as_py(), key=lambda m: m["place"]):
-                    first, after = extended(own, source, match["place"], match["source_place"])
-                    if after > first:
+                    shift = match["place"] - match["source_place"]
+                    if match["place"] < done.get(shift, 0):  # inside a run found before
+                        continue
+                    first, done[shift] = extended(own, source, match["place"], match["source_place"])
+                    if (after := done[shift]) > first:
                         rows.append((batch.column("doc_id")[i].as_py(), first, after, int(total[first]), int(total[after]), int(numbers[first]), int(numbers[after - 1])))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*set(rows))], names)
@@ -122,9 +135,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
                             merged[-1] |= {k: run[k] for k in ("after", "words_after", "last_line")}
                     else:
                         merged.append(run)
-                long = [r for r in merged if r["words_after"] - r["words_before"] >= min_words]
-                if long:
-                    kept.append((doc_id, [{"first": r["first_line"], "last": r["last_line"]} for r in long], sum(r["words_after"] - r["words_before"] for r in long)))
+                kept.append((doc_id, [{"first": r["first_line"], "last": r["last_line"]} for r in merged], sum(r["words_after"] - r["words_before"] for r in merged)))
             if kept:
                 cuts = pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*kept), (pa.int64(), cuts, pa.int64()))], ["doc_id", "cuts", "removed_words"])
