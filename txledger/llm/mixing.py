@@ -13,6 +13,7 @@ from txledger.llm.repetition import SYMBOLS
 from txledger.session import checkpointed
 
 WEIGHTS = (5, 2, 1)
+LEAST_WEIGHT = 1 / 16  # smaller quality weights count as this, larger than 1 as 1
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
@@ -58,17 +59,21 @@ def mix(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, total: float = 1.5
     source fits the target. For the rest of the target, documents are drawn
     without replacement by weight: each gets an exponential random key divided
     by its weight, and those with the smallest keys are taken until the rest is
-    used up. Keys come from a hash of the id, so reruns agree.
+    used up. Keys come from a hash of the row, so reruns agree.
 
     Keys are cut into ranges whose sums are added up first; only the one range
     of each source in which the rest runs out is gone through row by row, so
-    one source may hold most rows. Repeated rows count each. Only one row for
+    one source may hold most rows. The ranges hold equal shares of the keys
+    averaged over weights from 1 down to LEAST_WEIGHT, so none gets over ten
+    times its share, whatever the weights are. Repeated rows count each. Only one row for
     each source reaches the driver."""
     spark, columns = sizes.sparkSession, sizes.columns
     ranges = max(1, -(-sizes.count() // group_rows))
-    chance = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) + 0.5) / float(1 << 53)
-    keyed = sizes.withColumn("_key", -F.log(chance) / F.greatest(F.coalesce("weight", F.lit(0.0)), F.lit(1e-6)))
-    keyed = keyed.withColumn("_range", F.least(F.floor((1 - F.exp(-F.col("_key"))) * ranges), F.lit(ranges - 1)))
+    chance = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "size", "weight"), 11) + 0.5) / float(1 << 53)
+    weight = F.least(F.greatest(F.coalesce("weight", F.lit(0.0)), F.lit(LEAST_WEIGHT)), F.lit(1.0))
+    keyed = sizes.withColumn("_key", -F.log(chance) / weight)
+    below = sum(1 - F.exp(F.col("_key") * -(0.5 ** k)) for k in range(5)) / 5
+    keyed = keyed.withColumn("_range", F.least(F.floor(below * ranges), F.lit(ranges - 1)))
     sums = checkpointed(keyed.groupBy("source", "_range").agg(F.sum("size").alias("words")))
     source_sizes = {r["source"]: r["n"] for r in sums.groupBy("source").agg(F.sum("words").alias("n")).collect()}
     if not source_sizes:
