@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 from txledger.llm.byte_text import portions, utf8
 from txledger.llm.packing import with_end
 from txledger.llm.tokens import encoder, tokenizer_json
+from txledger.session import checkpointed
 
 TABLE, BLOCK = b"TXLT", b"TXLB"
+BROADCAST_FILES = 100_000  # a folder of more files has its index joined by a shuffle
 SCALE_BITS = 18  # frequencies sum to 2 ** 18
 LOWEST = np.uint64(1 << 31)  # states lie in 2 ** 31 .. 2 ** 63, refilled by 32 bits
 _32 = np.uint64(32)
@@ -211,4 +213,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     bases = files.mapInArrow(totals, "path string, first_id long, ids long").select(
         "path", F.coalesce(F.sum("ids").over(before), F.lit(0)).alias("base"))
     documents = files.mapInArrow(decoded, "path string, doc_id long, start long, n_tokens long, ids binary")
-    return documents.join(F.broadcast(bases), "path").select("doc_id", (F.col("start") + F.col("base")).alias("start"), "n_tokens", "ids")
+    bases = checkpointed(bases)
+    if bases.count() <= BROADCAST_FILES:
+        bases = F.broadcast(bases)
+    return documents.join(bases, "path").select("doc_id", (F.col("start") + F.col("base")).alias("start"), "n_tokens", "ids")
