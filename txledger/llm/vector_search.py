@@ -64,14 +64,15 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 10, block_rows: int =
 
     Both inputs have `vec_id` (integer) and `vector` (array of integers); other
     columns are left out. Rows that hold a null are left out; shorter vectors
-    count as padded with zeros; a query never finds rows of its own id; equal
-    scores go by smaller vec_id. Returns query_id, rank (from 1), vec_id, score.
+    count as padded with zeros; a query never finds rows of its own id; repeated
+    queries are asked once, repeated vectors are found each; equal scores go by
+    smaller vec_id. Returns query_id, rank (from 1), vec_id, score.
 
     Queries and vectors are laid out in blocks, and every block of queries
     meets every block of vectors, so neither side needs to fit one task. Sums
     are exact while they stay below 2 ** 53."""
     whole = lambda df: df.where("vec_id is not null and vector is not null and forall(vector, x -> x is not null)").select("vec_id", F.col("vector").cast("array<double>"))
-    queries, vectors = whole(queries), whole(vectors)
+    queries, vectors = whole(queries).distinct(), whole(vectors)
     dims = vectors.union(queries).agg(F.max(F.size("vector"))).first()[0] or 1
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
