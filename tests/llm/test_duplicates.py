@@ -60,7 +60,8 @@ def test_later_copies_of_passages_go(documents, odd_texts):
     texts = [f"{line('a', 30)}\n{passage}\nend", f"{line('b', 30)}\n\n{passage}\n{line('c', 9)}", f"{line('q', 60)}\nx\n{line('q', 60)}",
              f"All rights reserved.\n{line('d', 60)}", f"All rights reserved.\n{line('e', 60)}", *odd_texts]
     rows = without_repeats(documents(texts)).orderBy("doc_id").collect()
-    expected = [texts[0], f"{line('b', 30)}\n\n{line('c', 9)}", f"{line('q', 60)}\nx", *texts[3:]]
+    once = ["a b c d e f" if t and len(t) > 1000 else t for t in odd_texts]  # a line that repeats itself
+    expected = [texts[0], f"{line('b', 30)}\n\n{line('c', 9)}", f"{line('q', 60)}\nx", *texts[3:5], *once]
     assert [r["text"] for r in rows] == expected
     assert [r["removed_words"] for r in rows[:5]] == [0, 80, 60, 0, 0]
     assert rows[0]["length"] == 0 and rows[1]["source"] is None
@@ -87,3 +88,35 @@ def test_every_passage_goes_even_if_its_parts_are_common(documents):
         removed = row["removed_words"]
         assert size([text[i] for i in required]) <= removed <= size([text[i] for i in allowed])
         assert removed + len((row["text"] or "").split()) == size(text)
+
+
+def test_passages_go_wherever_they_start(documents):
+    """Copies stand inside longer lines, broken differently, and among copies of their parts."""
+    choose = random.Random(8)
+    phrases = [[f"{name}{k}" for k in range(choose.randrange(20, 80))] for name in "abcdefghijkl"]
+    texts = []
+    for _ in range(120):
+        words = []
+        for _ in range(choose.randrange(1, 8)):
+            phrase = choose.choice(phrases)
+            words += phrase[choose.randrange(5):] + [f"u{choose.randrange(10**6)}"] * choose.randrange(2)
+        texts.append("".join(w + choose.choice("     \n") for w in words))
+    seen, removed = set(), 0
+    for row in without_repeats(documents(texts)).orderBy("doc_id").collect():
+        words, gone = texts[row["doc_id"]].split(), set()
+        for k in range(len(words) - 49):
+            passage = tuple(words[k: k + 50])
+            if passage in seen:
+                gone.update(range(k, k + 50))
+            seen.add(passage)
+        assert row["text"].split() == [w for k, w in enumerate(words) if k not in gone]
+        assert row["removed_words"] == len(gone)
+        removed += len(gone)
+    assert removed > 1000
+
+
+def test_texts_that_share_an_id_lose_their_own_passages(documents):
+    line = lambda name, count: " ".join(f"{name}{k}" for k in range(count))
+    texts = [line("p", 60), f"start {line('p', 60)} end", line("z", 70)]
+    rows = without_repeats(documents(texts, [1, 2, 2])).collect()
+    assert sorted(r["text"] for r in rows) == sorted([texts[0], "start end", texts[2]])

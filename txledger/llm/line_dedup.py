@@ -1,159 +1,157 @@
-"""Remove passages that repeat earlier ones, by winnowing over line hashes.
+"""Remove passages that repeat earlier ones, word by word.
 
-Lines are compared without their outer white space; lines without words are
-skipped. A unit is the shortest run of lines from a given line that has half
-the words of a passage. Of the units within each passage-long window, the one
-with the smallest hash is a fingerprint, so two equal passages always share
-one. Windows whose fingerprint stands in more than one place are laid against
-the earliest equal window, and the match extended both ways line by line."""
+A passage is any run of `min_words` words; lines and the amount of white space
+do not matter. Of the half-passage runs within each passage, the one with the
+smallest hash is its print, so equal passages always share one wherever they
+stand. Neighbouring passages with the same print form a stretch. Stretches that
+equal an earlier one go whole; where the stretches of a print differ, the first
+of each kind are compared passage by passage, so no repeated one is missed."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txledger.llm.byte_text import _INVERSE, _MULTIPLIER, lines, mixed, portions, powers, span_hashes, utf8, words
+from txledger.llm.byte_text import _INVERSE, _MULTIPLIER, mixed, portions, powers, span_hashes, utf8, words
 from txledger.session import checkpointed
 
 _U64 = np.uint64
 
 
-def worded_lines(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, word count and number of each line that has words, and the range
-    of each text's lines."""
-    starts, ends, _ = words(data, bounds)
-    opens, closes, ranges = lines(data, bounds)
-    first, after = np.searchsorted(starts, opens), np.searchsorted(starts, closes)
-    some = after > first
-    numbers = np.arange(len(opens)) - np.repeat(ranges[:-1], np.diff(ranges))
-    hashes = span_hashes(data, starts[first[some]], ends[after[some] - 1])
-    return hashes, (after - first)[some], numbers[some], np.concatenate([[0], np.cumsum(some)])[ranges]
-
-
-def fingerprints(hashes: np.ndarray, counts: np.ndarray, ranges: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Of each window, the shortest run of at least `min_words` words from a
-    line on: its fingerprint, the index of the line where that starts, the hash
-    of the whole window, and the index of its first line."""
-    count = len(hashes)
-    total = np.concatenate([[0], np.cumsum(counts)])
-    text_end = np.repeat(ranges[1:], np.diff(ranges))
-    reach = lambda size: np.searchsorted(total, total[:-1] + size)  # index after the last line needed
-    unit, window = reach(-(-min_words // 2)), reach(min_words)
-    whole = unit <= text_end
-    sums = np.concatenate([np.zeros(1, _U64), np.cumsum(hashes * powers(_MULTIPLIER, count))])
-
-    def run_hashes(ends: np.ndarray) -> np.ndarray:
-        ends = np.minimum(ends, count)
-        return mixed((sums[ends] - sums[:-1]) * powers(_INVERSE, count + 1)[:count] + (ends - np.arange(count)).astype(_U64))
-
-    prints = run_hashes(unit)
-    at = np.flatnonzero(window <= text_end)
-    best, step = at.copy(), 1
-    open_ = np.arange(len(at))
-    while len(open_):  # the units that start `step` lines into each window and end within it
-        start = at[open_] + step
-        fits = (start < count) & whole[np.minimum(start, count - 1)] & (unit[np.minimum(start, count - 1)] <= window[at[open_]])
-        open_, start = open_[fits], start[fits]
-        lower = prints[start] < prints[best[open_]]
-        best[open_[lower]] = start[lower]
-        step += 1
-    return prints[best], best, run_hashes(window)[at], at
-
-
-def extended(own: np.ndarray, source: np.ndarray, at: int, source_at: int) -> tuple[int, int]:
-    """The longest run of equal lines around a match: first line and the one
-    after the last."""
-    left = min(at, source_at)
-    differ = np.flatnonzero(own[at - left: at] != source[source_at - left: source_at])
-    first = at - left + (differ[-1] + 1 if len(differ) else 0)
-    right = min(len(own) - at, len(source) - source_at)
-    differ = np.flatnonzero(own[at: at + right] != source[source_at: source_at + right])
-    return int(first), int(at + (differ[0] if len(differ) else right))
-
-
-def _list(values: np.ndarray, ranges: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(ranges.astype(np.int32)), pa.array(values))
+def run_hashes(hashes: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function from the first and after-last index of runs of `hashes` to a
+    hash of each run, equal for equal runs wherever they stand."""
+    sums = np.concatenate([np.zeros(1, _U64), np.cumsum(hashes * powers(_MULTIPLIER, len(hashes)))])
+    inverse = powers(_INVERSE, len(hashes) + 1)
+    return lambda first, after: mixed((sums[after] - sums[first]) * inverse[first] + (after - first).astype(_U64))
+
+
+def stretches(hashes: np.ndarray, ranges: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Of each stretch: its print, the hash of all its words, the index of its
+    first word, and the number of passages that start in it."""
+    unit = -(-min_words // 2)
+    if len(hashes) < min_words:
+        return np.zeros(0, _U64), np.zeros(0, _U64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    run, units = run_hashes(hashes), np.arange(len(hashes) - unit + 1)
+    prints = run(units, units + unit)
+    best, width = units, 1
+    while width <= min_words - unit:  # the first smallest of `width` neighbours
+        step = min(width, min_words - unit + 1 - width)
+        left, right = best[:-step], best[step:]
+        best = np.where(prints[right] < prints[left], right, left)
+        width += step
+    text_end = np.repeat(ranges[1:], np.diff(ranges))[: len(best)]
+    at = np.flatnonzero(np.arange(len(best)) + min_words <= text_end)
+    best = best[at]
+    opens = np.flatnonzero(np.diff(best, prepend=-1))
+    first, passages = at[opens], np.diff(opens, append=len(at))
+    return prints[best[opens]], run(first, first + passages + min_words - 1), first, passages
+
+
+def without_words(text: bytes, starts: np.ndarray, ends: np.ndarray, runs: list[tuple[int, int]]) -> bytes:
+    """The text without some runs of its words (first, after last). Lines that
+    lose all their words go with their line break."""
+    left, at = [], 0
+    for first, after in runs:
+        before, behind = int(ends[first - 1]) if first else 0, int(starts[after]) if after < len(starts) else len(text)
+        low, high = int(starts[first]), int(ends[after - 1])
+        opens, closes = text.rfind(b"\n", before, low), text.find(b"\n", high, behind)
+        line_start, line_end = opens >= 0 or not first, closes >= 0 or after == len(starts)
+        if line_start and line_end:
+            low, high = (opens + 1, closes + 1) if closes >= 0 else (max(opens, 0), len(text))
+        elif line_end:
+            low, high = before, closes if closes >= 0 else len(text)
+        else:
+            high = behind
+        left.append(text[at:low])
+        at = high
+    return b"".join([*left, text[at:]])
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
-    """doc_id, cuts (first and last line number of each run to delete) and
-    removed_words, for documents with passages of at least `min_words` words
-    whose lines stand together in a smaller doc_id, or earlier in the text."""
+    """doc_id, text_hash and repeats (first word and number of neighbouring
+    passages) of texts with passages of `min_words` words that also stand in a
+    smaller doc_id, or earlier in the text."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches, "text"):
-            hashes, counts, numbers, ranges = worded_lines(*utf8(batch.column("text")))
-            prints, units, windows, at = fingerprints(hashes, counts, ranges, min_words)
-            window_ranges = np.searchsorted(at, ranges)
-            before = ranges[np.searchsorted(ranges, at, "right") - 1]
+            data, bounds = utf8(batch.column("text"))
+            starts, ends, ranges = words(data, bounds)
+            prints, hashes, first, passages = stretches(span_hashes(data, starts, ends), ranges, min_words)
+            edges = np.searchsorted(first, ranges)
+            first = first - np.repeat(ranges[:-1], np.diff(edges))
+            lists = (prints.view(np.int64), hashes.view(np.int64), first.astype(np.int32), passages.astype(np.int32))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), _list(hashes.view(np.int64), ranges), _list(counts.astype(np.int32), ranges), _list(numbers.astype(np.int32), ranges),
-                 _list(prints.view(np.int64), window_ranges), _list((units - before).astype(np.int32), window_ranges),
-                 _list(windows.view(np.int64), window_ranges), _list((at - before).astype(np.int32), window_ranges)],
-                ["doc_id", "lines", "words", "numbers", "prints", "units", "windows", "places"])
-
-    texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-    known = checkpointed(texts.mapInArrow(read, "doc_id long, lines array<long>, words array<int>, numbers array<int>, "
-                                                "prints array<long>, units array<int>, windows array<long>, places array<int>"))
-    each = lambda *columns: known.select("doc_id", F.inline(F.arrays_zip(*columns)))
-    spot = F.xxhash64("doc_id", "units")
-    shared = each("prints", "units").groupBy("prints").agg(F.min(spot).alias("a"), F.max(spot).alias("b")).where("a != b").select("prints")
-    windows = checkpointed(each("prints", "windows", "places").join(shared, "prints", "left_semi").select("doc_id", F.col("windows").alias("window"), F.col("places").alias("place")))
-    earliest = windows.groupBy("window").agg(F.min(F.struct("doc_id", "place")).alias("source"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
-    later = windows.join(earliest, "window").where(F.struct("doc_id", "place") > F.col("source"))
-    matches = later.groupBy("doc_id", F.col("source.doc_id").alias("source_id")).agg(F.collect_set(F.struct("place", F.col("source.place").alias("source_place"))).alias("matches"))
-    sources = known.select(F.col("doc_id").alias("source_id"), F.col("lines").alias("source_lines"))
-    both = matches.join(sources, "source_id").join(known.select("doc_id", "lines", "words", "numbers"), "doc_id")
-
-    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Runs of repeated lines: places, words before them, and line numbers."""
-        for batch in batches:
-            rows = []
-            for i in range(batch.num_rows):
-                own, source, counts, numbers = (batch.column(c)[i].values.to_numpy() for c in ("lines", "source_lines", "words", "numbers"))
-                total, done = np.concatenate([[0], np.cumsum(counts)]), {}
-                for match in sorted(batch.column("matches")[i].as_py(), key=lambda m: m["place"]):
-                    shift = match["place"] - match["source_place"]
-                    if match["place"] < done.get(shift, 0):  # inside a run found before
-                        continue
-                    first, done[shift] = extended(own, source, match["place"], match["source_place"])
-                    if (after := done[shift]) > first:
-                        rows.append((batch.column("doc_id")[i].as_py(), first, after, int(total[first]), int(total[after]), int(numbers[first]), int(numbers[after - 1])))
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*set(rows))], names)
-
-    def join_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            kept = []
-            for doc_id, runs in zip(batch.column("doc_id").to_pylist(), batch.column("runs").to_pylist()):
-                merged: list[dict] = []
-                for run in sorted(runs, key=lambda r: r["first"]):
-                    if merged and run["first"] <= merged[-1]["after"]:
-                        if run["after"] > merged[-1]["after"]:
-                            merged[-1] |= {k: run[k] for k in ("after", "words_after", "last_line")}
-                    else:
-                        merged.append(run)
-                kept.append((doc_id, [{"first": r["first_line"], "last": r["last_line"]} for r in merged], sum(r["words_after"] - r["words_before"] for r in merged)))
-            if kept:
-                cuts = pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*kept), (pa.int64(), cuts, pa.int64()))], ["doc_id", "cuts", "removed_words"])
-
-    names = ["doc_id", "first", "after", "words_before", "words_after", "first_line", "last_line"]
-    runs = both.mapInArrow(extend, ", ".join(f"{n} long" for n in names))
-    together = runs.groupBy("doc_id").agg(F.collect_set(F.struct(*names[1:])).alias("runs"))
-    return together.mapInArrow(join_runs, "doc_id long, cuts array<struct<first: long, last: long>>, removed_words long")
+                [batch.column("doc_id"), batch.column("text_hash"), *(pa.ListArray.from_arrays(pa.array(edges.astype(np.int32)), pa.array(x)) for x in lists)],
+                ["doc_id", "text_hash", "print", "hash", "first", "passages"])
+
+    def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Every passage of the given stretches by itself."""
+        for batch in portions(batches, "text", 1 << 20):
+            data, bounds = utf8(batch.column("text"))
+            starts, ends, ranges = words(data, bounds)
+            given, rows = batch.column("stretches").flatten(), pc.list_parent_indices(batch.column("stretches")).to_numpy()
+            first, passages = (pc.struct_field(given, name).to_numpy().astype(np.int64) for name in ("first", "passages"))
+            rows, before = np.repeat(rows, passages), np.cumsum(passages) - passages
+            first = np.repeat(first - before, passages) + np.arange(passages.sum())
+            at = first + ranges[rows]
+            hashes = run_hashes(span_hashes(data, starts, ends))(at, at + min_words)
+            edges = pa.array(np.searchsorted(rows, np.arange(batch.num_rows + 1)).astype(np.int32))
+            lists = (pa.ListArray.from_arrays(edges, pa.array(x)) for x in (hashes.view(np.int64), first.astype(np.int32)))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"), *lists], ["doc_id", "text_hash", "hash", "first"])
+
+    text, spot = ["doc_id", "text_hash"], F.struct("doc_id", "text_hash", "first")
+    repeated = lambda places, sources: places.join(sources, "hash").where(spot > F.struct(*(f"source.{c}" for c in (*text, "first"))))
+    texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
+    lists = texts.mapInArrow(read, "doc_id long, text_hash long, print array<long>, hash array<long>, first array<int>, passages array<int>")
+    known = lists.select(*text, F.inline(F.arrays_zip("print", "hash", "first", "passages")))
+    shared = known.groupBy("print").count().where("count > 1").select("print")
+    found = checkpointed(known.join(shared, "print"))
+    kinds = found.groupBy("print", "hash").agg(F.min(F.struct(*text, "first", "passages")).alias("source"), F.count("*").alias("copies"))
+    whole = repeated(found, kinds.where("copies > 1").select("hash", "source"))
+
+    several = kinds.groupBy("print").count().where("count > 1").select("print")
+    differing = kinds.join(several, "print").select("source.*").groupBy(*text).agg(F.collect_set(F.struct("first", "passages")).alias("stretches"))
+    singles = checkpointed(texts.join(differing, text).mapInArrow(single, "doc_id long, text_hash long, hash array<long>, first array<int>"))
+    singles = singles.select(*text, F.inline(F.arrays_zip("hash", "first"))).withColumn("passages", F.lit(1))
+    earliest = singles.groupBy("hash").agg(F.min(spot).alias("source"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
+    later = whole.select(*text, "first", "passages").union(repeated(singles, earliest).select(*text, "first", "passages"))
+    return later.groupBy(*text).agg(F.collect_set(F.struct("first", "passages")).alias("repeats"))
 
 
 def without_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """All documents with repeated passages deleted from `text`, and
     removed_words. The copy in the smallest doc_id stays. Null and empty texts,
     and rows without a doc_id, are returned as they are; rows that share a
-    doc_id count as one document if their texts are equal, and otherwise lose
-    the lines found repeated in any of them. Other columns are kept."""
-    cuts = repeated_passages(docs, min_words).groupBy(F.col("doc_id").alias("_id")).agg(F.flatten(F.collect_list("cuts")).alias("_cuts"), F.max("removed_words").alias("_removed"))
-    joined = docs.join(cuts, docs["doc_id"] == cuts["_id"], "left")
-    left = F.filter(F.split("text", "\n", -1), lambda line, i: ~F.exists("_cuts", lambda cut: i.between(cut["first"], cut["last"])))
-    text = F.when(F.col("_cuts").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
-    return joined.select(*(text.alias(c) if c == "text" else docs[c] for c in docs.columns), F.coalesce("_removed", F.lit(0)).alias("removed_words"))
+    doc_id count as one document if their texts are equal, and otherwise as
+    documents of their own. Other columns are kept."""
+    repeats = repeated_passages(docs, min_words).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("repeats").alias("_repeats"))
+    joined = docs.join(repeats, (docs["doc_id"] == repeats["_id"]) & (F.xxhash64(docs["text"]) == repeats["_hash"]), "left").select(*(docs[c] for c in docs.columns), "_repeats")
+
+    def delete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in portions(batches, "text"):
+            removed, place = np.zeros(batch.num_rows, np.int64), batch.schema.get_field_index("text")
+            rows = np.flatnonzero(batch.column("_repeats").is_valid().to_numpy(zero_copy_only=False))
+            columns = batch.columns[:-1]
+            if len(rows):
+                texts = columns[place].to_pylist()
+                data, bounds = utf8(columns[place].take(pa.array(rows)))
+                starts, ends, ranges = words(data, bounds)
+                for i, row in enumerate(rows):
+                    own, runs = slice(ranges[i], ranges[i + 1]), []
+                    for first, passages in sorted((r["first"], r["passages"]) for r in batch.column("_repeats")[int(row)].as_py()):
+                        after = first + passages + min_words - 1
+                        if runs and first <= runs[-1][1]:
+                            runs[-1] = runs[-1][0], max(after, runs[-1][1])
+                        else:
+                            runs.append((first, after))
+                    removed[row] = sum(after - first for first, after in runs)
+                    texts[row] = without_words(data[bounds[i]: bounds[i + 1]].tobytes(), starts[own] - bounds[i], ends[own] - bounds[i], runs).decode()
+                columns[place] = pa.array(texts, columns[place].type)
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(removed)], [*batch.schema.names[:-1], "removed_words"])
+
+    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
+    return joined.mapInArrow(delete, f"{kinds}, removed_words long")
