@@ -2,9 +2,12 @@ import collections
 import re
 
 import numpy as np
+import pyarrow as pa
 
 from txledger.llm import language, mixing, quality
-from txledger.llm.repetition import repetition_rules
+from txledger.llm.byte_text import utf8
+from txledger.llm.near_duplicates import shingle_sets
+from txledger.llm.repetition import measures, repetition_rules
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -27,6 +30,15 @@ def test_repetition_counts_match_plain_python(documents, odd_texts):
         assert row["kept"] == (row["doc_id"] == len(odd_texts) + 1)
 
 
+def test_texts_after_empty_ones_keep_their_first_words():
+    long = " ".join(f"w{k}" for k in range(60))
+    for first in (None, "", " \n"):
+        ranges = shingle_sets(*utf8(pa.array([first, "one two three", long])), 5)[1]
+        assert np.diff(ranges).tolist() == [0, 1, 56]
+        assert np.diff(shingle_sets(*utf8(pa.array([first, long])), 5)[1]).tolist() == [0, 56]
+        assert measures(*utf8(pa.array([first, "a a a a", long])), (5,))["n_repeat_words"].tolist() == [0, 4, 0]
+
+
 def test_languages_are_told_apart(spark, odd_texts):
     parts = {"aa": "the and with ing tion her that".split(), "bb": "der und nicht ung keit ein sch".split()}
     random = np.random.default_rng(2)

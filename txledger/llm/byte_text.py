@@ -130,6 +130,6 @@ def window_hashes(hashes: np.ndarray, ranges: np.ndarray, size: int) -> tuple[np
         total = total * _U64(_MULTIPLIER) + hashes[k: k + count]
     inner = np.zeros(len(hashes) + 1, bool)
     for back in range(1, size):  # windows that would reach into the next text
-        inner[np.maximum(ranges[1:] - back, 0)] = True
+        inner[ranges[1:][ranges[1:] >= back] - back] = True
     whole = np.flatnonzero(~inner[:count])
     return mixed(total[whole]), whole
