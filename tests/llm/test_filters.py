@@ -52,6 +52,16 @@ def test_languages_are_told_apart(spark, odd_texts):
     assert {r["lang_pred"] for r in language.identify(docs, {}).collect()} == {"und"}
 
 
+def test_long_texts_keep_a_clear_language(spark):
+    parts = {"aa": "the and with ing tion her that".split(), "bb": "der und nicht ung keit ein sch".split()}
+    random = np.random.default_rng(2)
+    text = lambda lang, count: " ".join(map("".join, random.choice(parts[lang], (count, 2)).tolist()))
+    known = {lang: "\n".join(text(lang, 60) for _ in range(30)).encode() for lang in parts}
+    docs = spark.createDataFrame([(i, text(lang, 200_000)) for i, lang in enumerate(parts)], "doc_id long, text string")
+    assert {(r["lang_pred"], r["accepted"]) for r in language.identify(docs, known).collect()} == {("aa", True), ("bb", True)}
+    assert language.with_known_language(docs, known).count() == 2
+
+
 def test_quality_is_learned_from_labels(spark, odd_texts):
     random = np.random.default_rng(4)
     text = lambda good: " ".join(f"w{random.integers(300)}" + ("" if good else "!!") for _ in range(40))

@@ -13,6 +13,9 @@ from txledger.llm.byte_text import portions
 
 UNKNOWN = "und"
 MIN_MARGIN = 0.005
+#: Longer texts are compressed in blocks of so many bytes: a dictionary only helps
+#: near its start, so the margin would shrink as a text grows.
+BLOCK_BYTES = 64 << 10
 #: Short matches matter here: they are the endings and small words of a language.
 _SEARCH = {"window_log": 20, "hash_log": 17, "chain_log": 17, "search_log": 4, "min_match": 4, "target_length": 16, "strategy": zstandard.STRATEGY_GREEDY}
 
@@ -51,7 +54,8 @@ def _predictor(dictionaries: dict[str, bytes]) -> Callable[[pa.Array], tuple[lis
             if not names or not text or not any(map(str.isalpha, text)):
                 continue
             content = text.lower().encode()
-            sizes = [len(c.compress(content)) for c in compressors]
+            blocks = [content[k: k + BLOCK_BYTES] for k in range(0, len(content), BLOCK_BYTES)]
+            sizes = [sum(len(c.compress(block)) for block in blocks) for c in compressors]
             best, *others = sorted(sizes)
             langs[i] = names[sizes.index(best)]
             margins[i] = 1 - best / others[0] if others else 1.0
