@@ -36,13 +36,15 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def portions(batches: Iterator[pa.RecordBatch], column: str, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches into smaller ones of about `size` bytes of `column`
-    (at least one row each), so that working memory does not grow with the
-    number of rows in a batch."""
+    """Cut Arrow batches into smaller ones of about `size` bytes, or list items,
+    of `column` (at least one row each), so that working memory does not grow
+    with the number of rows in a batch."""
     for batch in batches:
         if not batch.num_rows:
             continue
-        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
+        values = batch.column(column)
+        sizes = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
+        ends = np.cumsum(pc.fill_null(sizes, 0).to_numpy(zero_copy_only=False), dtype=np.int64)
         first = 0
         while first < batch.num_rows:
             before = ends[first - 1] if first else 0

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txledger.llm import language, line_dedup, mixing, near_duplicates, packing, quality, repetition, token_file, vector_search
+from txledger.llm import language, lexicon, line_dedup, mixing, near_duplicates, packing, quality, repetition, token_file, vector_search
 from txledger.session import checkpointed, run_folder
 
 
@@ -74,3 +74,13 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the passages that earlier ones hold."""
     return line_dedup.without_repeats(table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def word_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document with the word tokenizer, decode the ids again, and
+    list the number of ids and checksums of both."""
+    docs = table(spark, data_dir, "documents")
+    decoded = lexicon.decode_ids(lexicon.encode_texts(docs, lexicon.ship_lexicon(docs)))
+    digits = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(digits, 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
