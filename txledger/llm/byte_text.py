@@ -53,6 +53,12 @@ def portions(batches: Iterator[pa.RecordBatch], column: str, size: int = 4 << 20
             first = last
 
 
+def places(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The numbers start, start + 1 ... of every range, one range after the other."""
+    ends = np.cumsum(counts)
+    return np.repeat(starts - (ends - counts), counts) + np.arange(ends[-1] if len(ends) else 0)
+
+
 def runs(inside: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of the runs of True in `inside`, cut at text bounds."""
     if not len(inside):

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txledger.llm import language, lexicon, line_dedup, mixing, near_duplicates, packing, quality, repetition, token_file, vector_search
+from txledger.llm import language, lexical_search, lexicon, line_dedup, mixing, near_duplicates, packing, quality, repetition, token_file, vector_search
 from txledger.session import checkpointed, run_folder
 
 
@@ -84,3 +84,8 @@ def word_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     digits = F.array_join(F.col("ids").cast("array<string>"), " ")
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(digits, 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def benchmark_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents most like each benchmark item."""
+    return lexical_search.best_documents(table(spark, data_dir, "benchmark"), table(spark, data_dir, "documents"))

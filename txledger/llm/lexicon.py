@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from txledger.llm.byte_text import mixed, portions, span_hashes, utf8, words
+from txledger.llm.byte_text import mixed, places, portions, span_hashes, utf8, words
 from txledger.session import run_folder
 
 WORD_BYTES = 48  # longer words are left out of the lexicon
@@ -46,12 +46,6 @@ def _tokenizer(definition: str) -> Tokenizer:
     return _loaded["tokenizer"]
 
 
-def _spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The positions start, start + 1 ... of every range, one after the other."""
-    ends = np.cumsum(counts)
-    return np.repeat(starts - (ends - counts), counts) + np.arange(ends[-1] if len(ends) else 0)
-
-
 class Lexicon:
     """A minimal acyclic transducer over the bytes of words."""
 
@@ -68,7 +62,7 @@ class Lexicon:
         listed = sorted(entries)
         sizes = np.array([len(w) for w in listed], np.int64)
         letters = np.zeros((len(listed), int(sizes.max(initial=0)) + 1), np.uint8)
-        letters[np.repeat(np.arange(len(listed)), sizes), _spread(np.zeros(len(listed), np.int64), sizes)] = np.frombuffer(b"".join(listed), np.uint8)
+        letters[np.repeat(np.arange(len(listed)), sizes), places(np.zeros(len(listed), np.int64), sizes)] = np.frombuffer(b"".join(listed), np.uint8)
         differs = (letters[1:] != letters[:-1]) | (np.arange(letters.shape[1]) >= np.minimum(sizes[1:], sizes[:-1])[:, None])
         shared = np.concatenate([[-1], differs.argmax(1)]) if len(listed) else np.zeros(0, np.int64)
 
@@ -162,7 +156,7 @@ class Lexicon:
         begins[new] = len(self.ids) + np.cumsum(counts[new]) - counts[new]
         pool = np.concatenate([self.ids, np.array([i for x in merged for i in x], np.uint32)])
         edges = np.concatenate([[0], np.cumsum(counts[kind])])
-        return pool[_spread(begins[kind], counts[kind])], edges[ranges]
+        return pool[places(begins[kind], counts[kind])], edges[ranges]
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -178,7 +172,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
             first = np.empty(len(different), np.int64)
             first[kind[::-1]] = np.arange(len(kind))[::-1]
             sizes = (ends - starts)[first]
-            letters = data[_spread(starts[first], sizes)]
+            letters = data[places(starts[first], sizes)]
             edges = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
             names = pa.Array.from_buffers(pa.string(), len(first), [None, pa.py_buffer(edges), pa.py_buffer(letters)])
             yield pa.RecordBatch.from_arrays([names, pa.array(np.bincount(kind, minlength=len(first)))], ["word", "n"])
