@@ -3,6 +3,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from txledger.llm import language, mixing, quality
 from txledger.llm.byte_text import utf8
@@ -91,4 +92,38 @@ def test_a_mix_comes_near_its_targets(documents, odd_texts):
     assert mixing.mix(mixing.document_sizes(documents(["x"]).limit(0))).count() == 0
     docs = documents(texts)
     assert mixing.mixed_documents(docs).columns == docs.columns
-    assert mixing.mixed_documents(docs).count() == sum(r["copies"] for r in rows)
+    targets = {r["source"]: r["target"] for r in rows}
+    words = collections.Counter()
+    for r in mixing.mixed_documents(docs).collect():
+        words[r["source"]] += len(WORD.findall(r["text"] or ""))
+    assert all(abs(words[s] - targets[s]) <= 20 for s in targets)
+
+
+def test_rows_without_an_id_are_drawn_one_by_one(documents):
+    texts = [" ".join(f"w{k}" for k in range(i, i + 21)) for i in range(2000)]
+    docs = documents(texts, [None] * 1000 + list(range(1000))).withColumn("source", F.when(F.col("doc_id").isNull(), "a").otherwise("b"))
+    taken = {r["source"]: r["count"] for r in mixing.mixed_documents(docs).groupBy("source").count().collect()}
+    assert abs(taken["a"] - 2000) <= 1 and abs(taken["b"] - 1000) <= 1
+
+
+def test_any_weights_are_respected(spark):
+    weights = [0.001, 0.1, 2.0, 50.0, None, 0.0]
+    rows = [(i, f"s{i % 2}", 10, weights[i % 12 // 2]) for i in range(24_000)]
+    drawn = mixing.mix(spark.createDataFrame(rows, "doc_id long, source string, size long, weight double"), weights=(1, 3), total=0.5, group_rows=500)
+    found = collections.Counter()
+    for r in drawn.where("source = 's0'").collect():
+        found[r["weight"]] += r["copies"]
+    assert sum(found.values()) == 3000
+    # The rarer a weight's exponential keys are passed over, the more of its 2000 documents are taken.
+    assert found[50.0] > 1990 and 750 < found[2.0] < 1010 and found[0.1] < 150 and found[None] == found[0.0] == 0
+
+
+def test_few_texts_and_many_labels_are_learned(spark):
+    """Ten long texts fill a dictionary from all their parts, and no label is too rare."""
+    long = [" ".join(f"start{i}" for _ in range(3000)) + " " + " ".join(f"final{i}" for _ in range(3000)) for i in range(10)]
+    rows = [(i, t, "few") for i, t in enumerate(long)] + [(100 + i, f"label{i} " * 30, f"l{i}") for i in range(300)]
+    known = language.language_dictionaries(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert len(known) == 301 and 60_000 < len(known["few"]) <= 65_536
+    assert all(f"start{i}".encode() in known["few"] and f"final{i}".encode() in known["few"] for i in range(10))
+    docs = spark.createDataFrame([(1, "label299 " * 20)], "doc_id long, text string")
+    assert language.identify(docs, known).first()["lang_pred"] == "l299"

@@ -1,6 +1,7 @@
 import corpus_pipeline
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 
 @pytest.fixture(scope="module")
@@ -34,3 +35,19 @@ def test_the_pipeline_runs_on_odd_and_empty_tables(spark, corpus, scratch):
         packed = corpus_pipeline.run(spark, f"{scratch}/{name}")
         ends = packed.groupBy("sequence_id").agg({"length": "sum"}).collect()
         assert all(r[1] <= 2048 for r in ends) and bool(ends) == (name == "odd")
+
+
+def test_columns_may_have_any_names(spark, corpus):
+    """Names of columns that the stages make for themselves stay as they are."""
+    names = ["removed_words", "_repeats", "_repeat", "_copies", "_copy", "id", "copy", "hash", "maybe", "repeats", "c0", "size"]
+    docs = corpus.select("doc_id", "text", *(F.col("length").alias(n) for n in names), "lang", "source")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, "")
+        assert kept.columns == docs.columns
+        rows = kept.where("source is not null").select("doc_id", *names).distinct().collect()
+        assert len(rows) > 50 and all(set(r[1:]) == {r["doc_id"]} for r in rows)
+
+
+def test_without_any_known_language_documents_stay(spark, corpus):
+    docs = corpus.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.known_language(spark, docs, "").count() == corpus.count()

@@ -4,6 +4,7 @@ with a dictionary of its own language."""
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, Window
@@ -20,21 +21,38 @@ BLOCK_BYTES = 64 << 10
 _SEARCH = {"window_log": 20, "hash_log": 17, "chain_log": 17, "search_log": 4, "min_match": 4, "target_length": 16, "strategy": zstandard.STRATEGY_GREEDY}
 
 
+def excerpt(text: str, size: int, parts: int = 4) -> str:
+    """About `size` bytes of a text, in parts from places spread over all of it."""
+    content = text.encode()
+    if len(content) <= size:
+        return text
+    part = max(1, size // parts)
+    return " ".join(content[at: at + part].decode(errors="ignore") for at in np.linspace(0, len(content) - part, max(1, size // part)).astype(int))
+
+
 def language_dictionaries(labelled: DataFrame, texts_per_language: int = 200, dictionary_bytes: int = 64 << 10,
-                          max_languages: int = 200) -> dict[str, bytes]:
+                          total_bytes: int = 32 << 20) -> dict[str, bytes]:
     """Sample text of each language, to be used as compression dictionaries.
 
     Takes `doc_id`, `text` and `lang`; rows with a null are left out. Learns
-    from a fixed sample: the `texts_per_language` documents with the smallest
-    hash of their id, an equal share of `dictionary_bytes` from each; of more
-    than `max_languages` labels, the most frequent."""
-    known = labelled.where("lang is not null and text is not null and doc_id is not null")
-    top = [r["lang"] for r in known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect()]
-    share = dictionary_bytes // texts_per_language
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = known.select("lang", "doc_id", F.substring("text", 1, share).alias("part")).where(F.col("lang").isin(top)).withColumn("place", F.row_number().over(by_hash))
-    rows = chosen.where(F.col("place") <= texts_per_language).orderBy("lang", "place").collect()
-    return {lang: "\n".join(r["part"] for r in rows if r["lang"] == lang).lower().encode()[:dictionary_bytes] for lang in sorted(top)}
+    from a fixed sample of every label: the `texts_per_language` documents with
+    the smallest hash of their id. They share `dictionary_bytes`, or all labels
+    share `total_bytes` where they are so many that this is less."""
+    known = labelled.select("lang", "text", F.xxhash64("doc_id").alias("hash"), "doc_id").where("lang is not null and text is not null and doc_id is not null")
+    by_hash = Window.partitionBy("lang").orderBy("hash")
+    first = known.select("lang", "hash").withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= texts_per_language)
+    chosen = first.groupBy("lang").agg(F.max("hash").alias("last"), F.count("*").alias("texts")).collect()
+    if not chosen:
+        return {}
+    size = min(dictionary_bytes, total_bytes // len(chosen))
+    spark = labelled.sparkSession
+    shares = spark.createDataFrame([(r["lang"], r["last"], max(8, size // r["texts"])) for r in chosen], "name string, last long, share int")
+    cut = F.pandas_udf(lambda texts, shares: pd.Series(list(map(excerpt, texts, shares)), dtype=object), "string")
+    sampled = known.join(F.broadcast(shares), (F.col("lang") == F.col("name")) & (F.col("hash") <= F.col("last")))
+    parts: dict[str, list[str]] = {}
+    for r in sampled.select("lang", "hash", cut("text", "share").alias("part")).orderBy("lang", "hash", "part").collect():
+        parts.setdefault(r["lang"], []).append(r["part"])
+    return {lang: "\n".join(p).lower().encode()[:size] for lang, p in parts.items()}
 
 
 def _predictor(dictionaries: dict[str, bytes]) -> Callable[[pa.Array], tuple[list[str], np.ndarray]]:
@@ -91,7 +109,11 @@ def identify(docs: DataFrame, dictionaries: dict[str, bytes], min_margin: float
 
 def with_known_language(docs: DataFrame, dictionaries: dict[str, bytes], min_margin: float = MIN_MARGIN) -> DataFrame:
     """The rows whose language `identify` accepts, with all their columns. Every
-    row is judged by its own text, whether its doc_id is null or repeated."""
+    row is judged by its own text, whether its doc_id is null or repeated.
+    Null, empty and letterless texts go. If no language was learned, nothing
+    speaks against any text, and all rows stay."""
+    if not dictionaries:
+        return docs
     shared = docs.sparkSession.sparkContext.broadcast(dictionaries)
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

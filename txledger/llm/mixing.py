@@ -1,5 +1,6 @@
 """Mix sources to target weights: how many times to take each document."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,7 +14,7 @@ from txledger.llm.repetition import SYMBOLS
 from txledger.session import checkpointed
 
 WEIGHTS = (5, 2, 1)
-LEAST_WEIGHT = 1 / 16  # smaller quality weights count as this, larger than 1 as 1
+LEAST_WEIGHT = 1e-100  # of documents with a quality weight of 0 or none, which are drawn last
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
@@ -59,21 +60,22 @@ def mix(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, total: float = 1.5
     source fits the target. For the rest of the target, documents are drawn
     without replacement by weight: each gets an exponential random key divided
     by its weight, and those with the smallest keys are taken until the rest is
-    used up. Keys come from a hash of the row, so reruns agree.
+    used up (one that no longer fits is passed over for later ones, so that small
+    sources meet their targets too). Keys come from a hash of the row, so reruns
+    agree.
 
     Keys are cut into ranges whose sums are added up first; only the one range
     of each source in which the rest runs out is gone through row by row, so
-    one source may hold most rows. The ranges hold equal shares of the keys
-    averaged over weights from 1 down to LEAST_WEIGHT, so none gets over ten
-    times its share, whatever the weights are. Repeated rows count each. Only one row for
-    each source reaches the driver."""
+    one source may hold most rows. Ranges are even steps of the key's logarithm:
+    whatever the weights are, a step holds at most its width / e of a source's
+    rows. Repeated rows count each. Only one row for each source reaches the
+    driver."""
     spark, columns = sizes.sparkSession, sizes.columns
     ranges = max(1, -(-sizes.count() // group_rows))
     chance = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "size", "weight"), 11) + 0.5) / float(1 << 53)
-    weight = F.least(F.greatest(F.coalesce("weight", F.lit(0.0)), F.lit(LEAST_WEIGHT)), F.lit(1.0))
+    weight = F.when(F.col("weight") > 0, F.greatest("weight", F.lit(LEAST_WEIGHT))).otherwise(LEAST_WEIGHT)
     keyed = sizes.withColumn("_key", -F.log(chance) / weight)
-    below = sum(1 - F.exp(F.col("_key") * -(0.5 ** k)) for k in range(5)) / 5
-    keyed = keyed.withColumn("_range", F.least(F.floor(below * ranges), F.lit(ranges - 1)))
+    keyed = keyed.withColumn("_range", F.floor(F.log("_key") * (ranges / math.e)))
     sums = checkpointed(keyed.groupBy("source", "_range").agg(F.sum("size").alias("words")))
     source_sizes = {r["source"]: r["n"] for r in sums.groupBy("source").agg(F.sum("words").alias("n")).collect()}
     if not source_sizes:
@@ -93,7 +95,7 @@ def mix(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, total: float = 1.5
     clear = known.where("_range != _last").withColumn("copies", F.col("epochs") + ((F.col("_range") < F.col("_last")) & (F.col("rest") > 0)).cast("int")).select(*result)
 
     def fill(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["_key", "doc_id", "size"], kind="stable")
+        rows = rows.sort_values(["_key", "size"], kind="stable")
         left, taken = float(rows["rest"].iloc[0] - rows["_before"].iloc[0]), np.zeros(len(rows), np.int32)
         for i, size in enumerate(rows["size"].tolist()):
             if size <= left and left > 0:
@@ -109,7 +111,14 @@ def mix(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, total: float = 1.5
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The documents of the mix with all their columns, each as often as it is
-    taken. Rows that share a doc_id are taken as often as any of them."""
-    plan = mix(checkpointed(document_sizes(docs))).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
-    taken = docs.join(plan.where("_copies > 0"), docs["doc_id"].eqNullSafe(plan["_id"]))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
+    taken. Rows with equal doc_id and text are drawn together. Null, empty and
+    blank texts have no words and are never needed for a target; they come as
+    often as their whole source does."""
+    names = [f"c{i}" for i in range(len(docs.columns))]  # by place, as columns may have any names
+    column = {c: F.col(name) for c, name in zip(docs.columns, names)}
+    rows = docs.toDF(*names).withColumn("id", F.concat_ws(":", column["doc_id"].cast("string"), F.xxhash64(column["text"])))
+    sizes = document_sizes(rows.select(F.col("id").alias("doc_id"), column["source"].alias("source"), column["text"].alias("text")))
+    together = sizes.groupBy("doc_id", "source").agg(F.sum("size").alias("size"), F.max("weight").alias("weight"))
+    plan = mix(checkpointed(together)).where("copies > 0").select(F.col("doc_id").alias("taken"), F.col("source").alias("from"), "copies")
+    taken = rows.join(plan, (rows["id"] == plan["taken"]) & column["source"].eqNullSafe(F.col("from")))
+    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*names).toDF(*docs.columns)

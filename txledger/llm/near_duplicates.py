@@ -186,10 +186,13 @@ def one_of_each_group(docs: DataFrame, **options) -> DataFrame:
     """The documents that `near_duplicates` keeps, with all their columns. Of
     repeated rows (equal doc_id and text) one stays. Rows without a doc_id
     can't be linked and all stay."""
-    kept = near_duplicates(docs, **options).where("kept").select(F.col("doc_id").alias("_id")).distinct()
-    copies = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id")
-    found = docs.join(kept, docs["doc_id"] == kept["_id"], "left_semi").withColumn("_repeat", F.row_number().over(copies))
-    return found.where("_repeat = 1").select(*docs.columns).union(docs.where("doc_id is null"))
+    names = [f"c{i}" for i in range(len(docs.columns))]  # by place, as columns may have any names
+    doc_id, text = (F.col(names[docs.columns.index(c)]) for c in ("doc_id", "text"))
+    rows = docs.toDF(*names)
+    kept = near_duplicates(docs, **options).where("kept").select("doc_id").distinct()
+    copies = Window.partitionBy(doc_id, F.xxhash64(text)).orderBy(doc_id)
+    found = rows.join(kept, doc_id == F.col("doc_id"), "left_semi").withColumn("copy", F.row_number().over(copies))
+    return found.where("copy = 1").drop("copy").union(rows.where(doc_id.isNull())).toDF(*docs.columns)
 
 
 def _links(pairs: list[tuple[int, int]]) -> pa.RecordBatch:

@@ -27,18 +27,19 @@ def with_end(ids: np.ndarray, bounds: np.ndarray, end_id: int) -> tuple[np.ndarr
     return np.insert(ids, bounds[1:], np.uint32(end_id)), bounds + np.arange(len(bounds))
 
 
-def token_pieces(docs: DataFrame, capacity: int = CAPACITY, tokenizer: str | None = None, end_id: int = 0) -> DataFrame:
+def token_pieces(docs: DataFrame, capacity: int = CAPACITY, tokenizer: str | None = None, end_id: int = 0, special_text: bool = False) -> DataFrame:
     """Token ids of every document, cut into pieces that fit a sequence.
 
     Takes `doc_id` and `text`; other columns are left out. A null or empty text
     has only the end id. A longer document is cut into pieces of `capacity`
     ids, the first of which may be shorter. Returns doc_id, piece (from 0),
     start (ids of the document before it), length and ids (little-endian
-    unsigned 32-bit)."""
+    unsigned 32-bit). A special token's string in a text gives that token, or
+    with `special_text` ordinary ones."""
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer_json(tokenizer))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(definition.value).encode
+        encode = encoder(definition.value, special_text).encode
         for batch in portions(batches, "text", 1 << 20):
             ids, bounds = with_end(*encode(*utf8(batch.column("text"))), end_id)
             counts = -(-np.diff(bounds) // capacity)

@@ -136,7 +136,7 @@ def _index(body: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer: str | None = None, end_id: int = 0,
-                 file_bytes: int = 32 << 20, table_ids: int = 4 << 20, block_ids: int = 1 << 18) -> None:
+                 file_bytes: int = 32 << 20, table_ids: int = 4 << 20, block_ids: int = 1 << 18, special_text: bool = False) -> None:
     """Write all documents' token ids to a new folder in ascending doc_id order.
 
     Takes `doc_id` (an integer; null sorts first) and `text` (null: empty);
@@ -161,7 +161,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str | None = None, end_i
                 first = last
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_texts, held, total = encoder(definition.value).encode, [], 0
+        encode_texts, held, total = encoder(definition.value, special_text).encode, [], 0
         for batch in portions(batches, "text", 1 << 20):
             ids, bounds = with_end(*encode_texts(*utf8(batch.column("text"))), end_id)
             held.append((batch.column("doc_id").to_pylist(), np.diff(bounds), ids))

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from txledger.llm.byte_text import SPACE, span_hashes
 
-_encoders: dict[int, "PieceEncoder"] = {}
+_encoders: dict[tuple[int, bool], "PieceEncoder"] = {}
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -23,22 +23,23 @@ def tokenizer_json(path: str | None = None) -> str:
         return file.read()
 
 
-def encoder(definition: str) -> "PieceEncoder":
+def encoder(definition: str, special_text: bool = False) -> "PieceEncoder":
     """This process's encoder for a tokenizer, kept between tasks."""
-    key = hash(definition)
+    key = hash(definition), special_text
     if key not in _encoders:
         _encoders.clear()
-        _encoders[key] = PieceEncoder(definition)
+        _encoders[key] = PieceEncoder(definition, special_text)
     return _encoders[key]
 
 
 class PieceEncoder:
-    """Encodes batches of texts and remembers up to `capacity` pieces."""
+    """Encodes batches of texts and remembers up to `capacity` pieces. A special
+    token's string gives that token, or with `special_text` ordinary ones."""
 
-    def __init__(self, definition: str, capacity: int = 1_000_000):
+    def __init__(self, definition: str, special_text: bool = False, capacity: int = 1_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # their strings are ordinary text
+        self.tokenizer.encode_special_tokens = special_text
         self.capacity = capacity
         size = self.tokenizer.get_vocab_size()
         # A byte-level token's string has one character for each of its bytes.
