@@ -10,15 +10,38 @@ of each kind are compared passage by passage, so no repeated one is missed."""
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txledger.llm.byte_text import _INVERSE, _MULTIPLIER, mixed, portions, powers, span_hashes, utf8, words
 from txledger.session import checkpointed
 
 _U64 = np.uint64
+TEXT_KEY = ["doc_id", "text_hash"]
+SLOTS, _BITS = 1 << 25, 1 << 15  # 4 MB of bits, in rows of 4 KB
+
+
+def maybe_among(keys: DataFrame) -> Column:
+    """Whether a row's doc_id and text_hash may be among the `keys`, a stored
+    table: false only if they are not. Keeps rows that match nothing out of a
+    shuffle. Each key sets one of SLOTS bits, whatever the number of keys, and
+    the bits reach the executors as one constant of at most 4 MB."""
+    slot = F.pmod(F.xxhash64(*TEXT_KEY), F.lit(SLOTS))
+    rows = keys.select(slot.alias("slot")).groupBy(F.floor(F.col("slot") / _BITS).alias("row")).agg(F.bitmap_construct_agg(F.col("slot") % _BITS).alias("bits"))
+    bits = np.zeros((SLOTS // _BITS, _BITS // 8), np.uint8)
+    for r in rows.collect():
+        bits[r["row"]] = np.frombuffer(r["bits"], np.uint8)
+    shared = keys.sparkSession.sparkContext.broadcast(bits.ravel())
+
+    @F.pandas_udf("boolean")
+    def is_set(slot: pd.Series) -> pd.Series:
+        slot = slot.to_numpy()
+        return pd.Series((shared.value[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool))
+
+    return F.coalesce(is_set(slot), F.lit(False))
 
 
 def run_hashes(hashes: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
@@ -103,46 +126,53 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
             lists = (pa.ListArray.from_arrays(edges, pa.array(x)) for x in (hashes.view(np.int64), first.astype(np.int32)))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"), *lists], ["doc_id", "text_hash", "hash", "first"])
 
-    text, spot = ["doc_id", "text_hash"], F.struct("doc_id", "text_hash", "first")
+    text, spot = TEXT_KEY, F.struct("doc_id", "text_hash", "first")
     repeated = lambda places, sources: places.join(sources, "hash").where(spot > F.struct(*(f"source.{c}" for c in (*text, "first"))))
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
     lists = texts.mapInArrow(read, "doc_id long, text_hash long, print array<long>, hash array<long>, first array<int>, passages array<int>")
-    known = lists.select(*text, F.inline(F.arrays_zip("print", "hash", "first", "passages")))
-    shared = known.groupBy("print").count().where("count > 1").select("print")
+    known = checkpointed(lists).select(*text, F.inline(F.arrays_zip("print", "hash", "first", "passages")))
+    # A stored side leaves the join free to split a print that many documents hold.
+    shared = checkpointed(known.groupBy("print").count().where("count > 1").select("print"))
     found = checkpointed(known.join(shared, "print"))
     kinds = found.groupBy("print", "hash").agg(F.min(F.struct(*text, "first", "passages")).alias("source"), F.count("*").alias("copies"))
     whole = repeated(found, kinds.where("copies > 1").select("hash", "source"))
 
     several = kinds.groupBy("print").count().where("count > 1").select("print")
-    differing = kinds.join(several, "print").select("source.*").groupBy(*text).agg(F.collect_set(F.struct("first", "passages")).alias("stretches"))
-    singles = checkpointed(texts.join(differing, text).mapInArrow(single, "doc_id long, text_hash long, hash array<long>, first array<int>"))
+    differing = checkpointed(kinds.join(several, "print").select("source.*").groupBy(*text).agg(F.collect_set(F.struct("first", "passages")).alias("stretches")))
+    named = texts.withColumn("maybe", maybe_among(differing)).where("maybe").drop("maybe")
+    singles = checkpointed(named.join(differing, text).mapInArrow(single, "doc_id long, text_hash long, hash array<long>, first array<int>"))
     singles = singles.select(*text, F.inline(F.arrays_zip("hash", "first"))).withColumn("passages", F.lit(1))
     earliest = singles.groupBy("hash").agg(F.min(spot).alias("source"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
     later = whole.select(*text, "first", "passages").union(repeated(singles, earliest).select(*text, "first", "passages"))
     return later.groupBy(*text).agg(F.collect_set(F.struct("first", "passages")).alias("repeats"))
 
 
-def without_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
-    """All documents with repeated passages deleted from `text`, and
-    removed_words. The copy in the smallest doc_id stays. Null and empty texts,
-    and rows without a doc_id, are returned as they are; rows that share a
-    doc_id count as one document if their texts are equal, and otherwise as
-    documents of their own. Other columns are kept."""
-    repeats = repeated_passages(docs, min_words).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("repeats").alias("_repeats"))
-    joined = docs.join(repeats, (docs["doc_id"] == repeats["_id"]) & (F.xxhash64(docs["text"]) == repeats["_hash"]), "left").select(*(docs[c] for c in docs.columns), "_repeats")
+def _deleted(docs: DataFrame, min_words: int) -> DataFrame:
+    """The documents with repeated passages deleted and one more column, the
+    number of words deleted. Columns go by their places, so they may have any
+    names. Only texts that may hold a repeated passage are shuffled."""
+    place, width = {name: i for i, name in enumerate(docs.columns)}, len(docs.columns)
+    repeats = checkpointed(repeated_passages(docs, min_words))
+    names = [f"c{i}" for i in range(width)]
+    rows = docs.toDF(*names)
+    doc_id, text = F.col(f"c{place['doc_id']}"), F.col(f"c{place['text']}")
+    keyed = rows.withColumns({"doc_id": doc_id.cast("long"), "text_hash": F.xxhash64(text)})
+    marked = keyed.withColumn("maybe", maybe_among(repeats))
+    clean = marked.where("not maybe").select(*names, F.lit(0).cast("long").alias("removed"))
+    joined = marked.where("maybe").join(repeats, TEXT_KEY, "left").select(*names, "repeats")
 
     def delete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches, "text"):
-            removed, place = np.zeros(batch.num_rows, np.int64), batch.schema.get_field_index("text")
-            rows = np.flatnonzero(batch.column("_repeats").is_valid().to_numpy(zero_copy_only=False))
+        for batch in portions(batches, names[place["text"]]):
+            removed = np.zeros(batch.num_rows, np.int64)
+            rows = np.flatnonzero(batch.column("repeats").is_valid().to_numpy(zero_copy_only=False))
             columns = batch.columns[:-1]
             if len(rows):
-                texts = columns[place].to_pylist()
-                data, bounds = utf8(columns[place].take(pa.array(rows)))
+                texts = columns[place["text"]].to_pylist()
+                data, bounds = utf8(columns[place["text"]].take(pa.array(rows)))
                 starts, ends, ranges = words(data, bounds)
                 for i, row in enumerate(rows):
                     own, runs = slice(ranges[i], ranges[i + 1]), []
-                    for first, passages in sorted((r["first"], r["passages"]) for r in batch.column("_repeats")[int(row)].as_py()):
+                    for first, passages in sorted((r["first"], r["passages"]) for r in batch.column("repeats")[int(row)].as_py()):
                         after = first + passages + min_words - 1
                         if runs and first <= runs[-1][1]:
                             runs[-1] = runs[-1][0], max(after, runs[-1][1])
@@ -150,8 +180,27 @@ def without_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
                             runs.append((first, after))
                     removed[row] = sum(after - first for first, after in runs)
                     texts[row] = without_words(data[bounds[i]: bounds[i + 1]].tobytes(), starts[own] - bounds[i], ends[own] - bounds[i], runs).decode()
-                columns[place] = pa.array(texts, columns[place].type)
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(removed)], [*batch.schema.names[:-1], "removed_words"])
+                columns[place["text"]] = pa.array(texts, columns[place["text"]].type)
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(removed)], [*names, "removed"])
+
+    kinds = ", ".join(f"{name} {f.dataType.simpleString()}" for name, f in zip(names, docs.schema))
+    return clean.union(joined.mapInArrow(delete, f"{kinds}, removed long"))
+
 
-    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return joined.mapInArrow(delete, f"{kinds}, removed_words long")
+def without_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
+    """All documents with repeated passages deleted from `text`, and
+    removed_words, which replaces an input column of that name. The copy in the
+    smallest doc_id stays. Null and empty texts, and rows without a doc_id, are
+    returned as they are; rows that share a doc_id count as one document if
+    their texts are equal, and otherwise as documents of their own. Other
+    columns are kept."""
+    docs = docs.drop("removed_words")
+    return _deleted(docs, min_words).toDF(*docs.columns, "removed_words")
+
+
+def documents_left(docs: DataFrame, min_words: int = 50) -> DataFrame:
+    """The documents with repeated passages deleted, in their own columns;
+    those that held nothing else are left out."""
+    rows = _deleted(docs, min_words)
+    text = F.col(rows.columns[docs.columns.index("text")])
+    return rows.where((F.col("removed") == 0) | text.rlike(r"[^\s]")).drop("removed").toDF(*docs.columns)
