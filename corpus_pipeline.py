@@ -16,7 +16,7 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without passages that earlier ones hold; those that held
     nothing else go."""
-    return line_dedup.without_repeats(docs).where("removed_words = 0 or text rlike '[^\\\\s]'").select(*docs.columns)
+    return line_dedup.documents_left(docs)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
