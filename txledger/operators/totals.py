@@ -8,10 +8,10 @@ row per task, not one row per message.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txledger.functions.money import to_cents
+from txledger.functions.money import stored_cents, to_cents
 from txledger.functions.render import render_totals as render_totals_text
 from txledger.functions.keys import account_day_label, label_account, label_date
-from txledger.schemas import LEDGER_KEY, LEDGER_TEXT_LIMITS, TOTAL
+from txledger.schemas import LEDGER_COLUMNS, LEDGER_KEY, LEDGER_TEXT_LIMITS, TOTAL
 
 
 def _count_and_sum(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -42,6 +42,26 @@ def merge_totals(*partials: DataFrame) -> DataFrame:
     ).select(*LEDGER_KEY, "count", "value")
 
 
+FILE_TOTAL_COLUMNS = ["source_file", *LEDGER_COLUMNS]
+
+
+def file_totals(transactions: DataFrame) -> DataFrame:
+    """Exact count and sum per inbox file and ledger key. The job fails on a
+    sum that the ledger can't store."""
+    total = F.sum("value").cast(TOTAL)
+    sums = transactions.groupBy("source_file", *LEDGER_KEY).agg(F.count(F.lit(1)).alias("count"), total.alias("value"))
+    return sums.withColumn("value", F.when(stored_cents(F.col("value")).isNotNull(), F.col("value"))).select(*FILE_TOTAL_COLUMNS)
+
+
+def add_file_totals(totals: DataFrame, *also_by: str) -> DataFrame:
+    """Ledger rows of totals per inbox file (which may come in parts): each
+    file's total for a key is rounded to cents, then they are added up."""
+    per_file = totals.groupBy("source_file", *also_by, *LEDGER_KEY).agg(stored_cents(F.sum("value")).alias("value"), F.sum("count").alias("count"))
+    return per_file.groupBy(*LEDGER_KEY).agg(
+        stored_cents(F.sum("value")).alias("value"), F.sum("count").cast("bigint").alias("count")
+    ).select(*LEDGER_COLUMNS)
+
+
 def to_ledger_rows(full_key_totals: DataFrame, precision: int = 18) -> DataFrame:
     """Totals as ledger rows, amounts rounded half away from zero to cents."""
     return full_key_totals.select(

@@ -36,7 +36,7 @@ def rebalanced_transactions(spark: SparkSession, data_dir: str, parts: int = 2)
     """Valid transactions decoded in `parts` even parts, each row with the
     number of its part, so that a busy receiver or file doesn't hold up a batch."""
     messages = read_messages(spark, data_dir).repartition(parts)
-    return valid_of(classify(messages)).withColumn("part", F.spark_partition_id())
+    return valid_of(classify(messages, spread=False)).withColumn("part", F.spark_partition_id())
 
 
 def reject_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,7 +216,7 @@ def ledger_day_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def increment_matched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored rows whose key this run's totals match, with the totals added."""
-    return ledger.increment_matched(stored_ledger(spark, data_dir), to_ledger_rows(spark, data_dir))
+    return ledger.increment_matched(stored_ledger(spark, data_dir), totals.checked_ledger_rows(daily_totals_full_key(spark, data_dir)))
 
 
 def insert_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:

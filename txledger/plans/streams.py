@@ -134,7 +134,7 @@ def upsert_ledger_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
     run_id = run_folder(spark, "upsert-jdbc").rsplit("/", 1)[-1]
     ledger = JdbcLedger.from_settings(spark, table=_run_table(run_id))
     ledger.create(base=read_table(spark, data_dir, "daily_ledger"))
-    delta = batch.to_ledger_rows(spark, data_dir)
+    delta = batch.ledger_delta(spark, data_dir)
     ledger.merge_batch(delta, run_id, 0)
     if ledger.merge_batch(delta, run_id, 0):
         raise RuntimeError("a repeated merge was applied twice")
@@ -251,5 +251,5 @@ def ledger_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_folder(spark, "compaction")
     ledger = ParquetLedger(spark, f"{run}/ledger").create()
     jobs.await_done(jobs.start_ledger(table_stream(spark, data_dir), ledger, f"{run}/checkpoint", _sinks(run), trigger=DRAIN))
-    ledger.compact()
+    ledger.compact(ended=True)
     return ledger.read()

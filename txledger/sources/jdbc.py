@@ -138,21 +138,37 @@ class JdbcLedger:
         return {"url": self.url, "dbtable": table, **driver, **self.properties}
 
     # -- tables ---------------------------------------------------------
-    def create(self, base: DataFrame | None = None) -> "JdbcLedger":
+    def _existing(self) -> list[str]:
+        """Those of the ledger's tables that the database has."""
+        conn = self._connect()
+        try:
+            found = conn.getMetaData().getTables(None, None, "%", None)
+            names = set()
+            while found.next():
+                names.add(found.getString("TABLE_NAME").lower())
+        finally:
+            conn.close()
+        return [t for t in (self.table, self.staging, self.markers) if t.lower() in names]
+
+    def create(self, base: DataFrame | None = None, replace: bool = False) -> "JdbcLedger":
         """Create the ledger, marker and staging tables; load `base` rows as
-        they are (nulls and repeated keys kept)."""
+        they are (nulls and repeated keys kept). Fails on an existing ledger
+        and leaves it as it is, unless `replace` is set: then its tables are
+        dropped first, and with them the record of applied batches."""
+        dropped = [(f"DROP TABLE {t}", []) for t in self._existing()] if replace else []
         short, long, value = (15, 100, "DECIMAL(9,2)") if self.narrow else (self.text_width, self.text_width, "DECIMAL(18,2)")
         ledger_cols = (f'{_q("date")} DATE, {_q("costumer")} VARCHAR({short}), {_q("account")} VARCHAR({short}), '
                        f'{_q("value")} {value}, {_q("count")} BIGINT, {_q("city")} VARCHAR({long})')
         flags = ", ".join(f"{_q(c + '_null')} BOOLEAN" for c in _TEXT)
         self._run([
+            *dropped,
             (f"CREATE TABLE {self.table} ({ledger_cols})", []),
             (f"CREATE INDEX {self.table}_key ON {self.table} ({_q('account')}, {_q('date')})", []),
             (f"CREATE TABLE {self.markers} (stream_id VARCHAR(128) NOT NULL, batch_id BIGINT NOT NULL, "
              f"staged_rows BIGINT, PRIMARY KEY (stream_id, batch_id))", []),
             (f"CREATE TABLE {self.staging} ({_q('stream_id')} VARCHAR(128), {_q('batch_id')} BIGINT, {ledger_cols}, {flags})", []),
             (f"CREATE INDEX {self.staging}_key ON {self.staging} ({_q('stream_id')}, {_q('batch_id')}, {_q('account')}, {_q('date')})", []),
-        ], transaction=False)
+        ])
         if base is not None:
             self._stage(base, "base", 0)
             self._run([(self._insert_sql(only_new=False), ["base", 0]), (self._clear_sql(), ["base", 0])])
@@ -206,12 +222,16 @@ class JdbcLedger:
 
     def merge_batch(self, delta: DataFrame, stream_id: str, batch_id: int) -> bool:
         """Add one batch of per-key totals (keys unique, no null key parts).
-        Returns False when this (stream, batch) was already applied."""
+        Returns False when this (stream, batch) was already applied. Fails on a
+        total without a value, such as one too large for the ledger: adding it
+        would erase the stored amount."""
         if self.is_applied(stream_id, batch_id):
             return False
         self._run([(self._clear_sql(), [stream_id, batch_id])])
         if self.narrow:
             delta = checked_ledger_rows(delta, precision=9, text_limits=True)
+        cents = F.col("value").cast(CENTS)
+        delta = delta.withColumn("value", F.when(cents.isNull(), F.raise_error(F.lit("a total without a value does not fit the ledger"))).otherwise(cents))
         delta = delta.persist()
         try:
             expected = delta.count()

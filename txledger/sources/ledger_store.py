@@ -2,30 +2,36 @@
 applied batch.
 
     <ledger>/base/                                  snapshot the ledger starts from
-    <ledger>/deltas/stream=<id>/batch_id=<n>/       totals one batch adds
+    <ledger>/deltas/stream=<id>/batch_id=<n>/       totals one batch adds, per inbox file
     <ledger>/applied/stream=<id>/batch_id=<n>/      inbox files that batch applied
-    <ledger>/snapshots/<version>/rows, /folded      a compaction and the batches it folded
+    <ledger>/snapshots/<version>/rows, /open, /folded   a compaction and the batches it folded
+    <ledger>/generations                            one row for each time the ledger was created anew
+    <ledger>/generation=<name>/                     base, deltas ... of the ledger created then
 
 Addition is not idempotent, and a streaming sink may replay a batch after a
 failure. Writing each batch's totals to a folder named by (stream, batch id),
 with overwrite, makes a replay replace its own earlier attempt instead of
 adding twice. Several streams can write side by side, each under its own id.
 
+Totals are kept exact for each inbox file and rounded to cents when the ledger
+is read, so a file may be spread over several batches of its stream.
+
 Reading the ledger folds every delta into the base with the matching rules of
 an additive upsert. Because upserts by the same delta keys commute, the sum of
 all deltas applied once equals the deltas applied batch by batch.
 """
 
 import time
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from txledger.functions.money import stored_cents
 from txledger.operators.ledger import upsert_additive
-from txledger.schemas import CENTS, LEDGER_COLUMNS, LEDGER_KEY, LEDGER_SCHEMA
+from txledger.operators.totals import FILE_TOTAL_COLUMNS, add_file_totals
+from txledger.schemas import CENTS, LEDGER_COLUMNS, LEDGER_SCHEMA, TOTAL
 from txledger.session import checkpointed
 from txledger.sources.tables import is_missing
 
@@ -36,6 +42,13 @@ APPLIED_SCHEMA = T.StructType([
     T.StructField("applied_at", T.TimestampType()),
 ])
 
+DELTA_SCHEMA = T.StructType([
+    T.StructField("source_file", T.StringType()),
+    *(T.StructField(f.name, TOTAL if f.name == "value" else f.dataType) for f in LEDGER_SCHEMA),
+    T.StructField("stream", T.StringType()),
+    T.StructField("batch_id", T.LongType()),
+])
+
 
 def _as_ledger(df: DataFrame) -> DataFrame:
     return df.select(
@@ -51,43 +64,47 @@ class ParquetLedger:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    @property
-    def base_path(self) -> str:
-        return f"{self.path}/base"
-
-    def batch_path(self, kind: str, stream_id: str, batch_id: int) -> str:
-        return f"{self.path}/{kind}/stream={stream_id}/batch_id={batch_id}"
+    def home(self) -> str:
+        """The folder of the ledger as last created."""
+        try:
+            created = self.spark.read.parquet(f"{self.path}/generations").agg(F.max("name")).first()[0]
+        except AnalysisException as error:
+            if not is_missing(error):
+                raise
+            return self.path
+        return f"{self.path}/generation={created}"
 
     def create(self, base: DataFrame | None = None, replace: bool = False) -> "ParquetLedger":
         """Write the base snapshot: empty, or the given rows as they are
         (nulls and repeated keys kept). Fails on an existing ledger unless
-        `replace` is set; then the ledger starts anew from these rows, and the
-        batches recorded so far no longer count."""
+        `replace` is set; then the ledger starts anew from these rows. Nothing
+        of the old one counts any more, neither its rows nor its record of
+        applied batches and files, but its folders stay."""
         rows = (base if base is not None else self.spark.createDataFrame([], LEDGER_SCHEMA)).transform(_as_ledger)
-        if replace:
-            self._write_snapshot(rows, self.deltas().select("stream", "batch_id").distinct())
-        else:
-            rows.write.mode("errorifexists").parquet(self.base_path)
+        if not replace:
+            rows.write.mode("errorifexists").parquet(f"{self.home()}/base")
+            return self
+        name = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        rows.write.mode("errorifexists").parquet(f"{self.path}/generation={name}/base")
+        # Readers and writers move to the new ledger once this row is there.
+        self.spark.createDataFrame([(name,)], "name string").coalesce(1).write.mode("append").parquet(f"{self.path}/generations")
         return self
 
-    def _write_snapshot(self, rows: DataFrame, folded: DataFrame) -> str:
-        name = f"v{int(time.time() * 1000):015d}"
-        rows.write.mode("errorifexists").parquet(f"{self.path}/snapshots/{name}/rows")
-        # One more row that names no batch, so that a snapshot always has some.
-        folded = folded.union(self.spark.createDataFrame([("", -1)], "stream string, batch_id long"))
-        folded.write.mode("errorifexists").parquet(f"{self.path}/snapshots/{name}/folded")
-        return name
-
     def write_batch(self, delta: DataFrame, stream_id: str, batch_id: int, applied: DataFrame | None = None) -> None:
-        """Record one batch's totals (one row per key); replaying the same
-        (stream, batch) replaces the earlier attempt's folder, which only
-        this ledger's writers create."""
-        delta.transform(_as_ledger).write.mode("overwrite").parquet(self.batch_path("deltas", stream_id, batch_id))
+        """Record one batch's totals: ledger rows, one for each key, or exact
+        totals per inbox file (`file_totals`). Replaying the same (stream,
+        batch) replaces the earlier attempt's folder, which only this ledger's
+        writers create."""
+        home, batch = self.home(), f"stream={stream_id}/batch_id={batch_id}"
+        if "source_file" not in delta.columns:
+            delta = delta.withColumn("source_file", F.lit(None).cast("string"))
+        kinds = {f.name: f.dataType for f in DELTA_SCHEMA}
+        delta.select(*(F.col(c).cast(kinds[c]) for c in FILE_TOTAL_COLUMNS)).write.mode("overwrite").parquet(f"{home}/deltas/{batch}")
         if applied is not None:
-            applied.write.mode("overwrite").parquet(self.batch_path("applied", stream_id, batch_id))
+            applied.write.mode("overwrite").parquet(f"{home}/applied/{batch}")
 
     def _read_logged(self, kind: str, schema: T.StructType) -> DataFrame:
-        folder = f"{self.path}/{kind}"
+        folder = f"{self.home()}/{kind}"
         try:
             return self.spark.read.schema(schema).option("basePath", folder).parquet(folder)
         except AnalysisException as error:
@@ -96,26 +113,26 @@ class ParquetLedger:
             return self.spark.createDataFrame([], schema)
 
     def deltas(self) -> DataFrame:
-        schema = T.StructType(LEDGER_SCHEMA.fields + [T.StructField("stream", T.StringType()), T.StructField("batch_id", T.LongType())])
-        return self._read_logged("deltas", schema)
+        return self._read_logged("deltas", DELTA_SCHEMA)
 
     def applied_files(self) -> DataFrame:
         schema = T.StructType(APPLIED_SCHEMA.fields + [T.StructField("stream", T.StringType())])
         return self._read_logged("applied", schema).drop("stream")
 
     def _latest_snapshot(self) -> str | None:
+        home = self.home()
         try:
-            names = self.spark.read.parquet(f"{self.path}/snapshots/*/folded").select(
+            names = self.spark.read.parquet(f"{home}/snapshots/*/folded").select(
                 F.regexp_extract(F.input_file_name(), r"/snapshots/([^/]+)/folded", 1).alias("name")).distinct()
             latest = names.agg(F.max("name")).first()[0]
         except AnalysisException as error:
             if not is_missing(error):
                 raise
             return None
-        return f"{self.path}/snapshots/{latest}" if latest else None
+        return f"{home}/snapshots/{latest}" if latest else None
 
     def _base(self, snapshot: str | None) -> DataFrame:
-        folder = f"{snapshot}/rows" if snapshot else self.base_path
+        folder = f"{snapshot}/rows" if snapshot else f"{self.home()}/base"
         return self.spark.read.parquet(folder).transform(_as_ledger)
 
     def base(self) -> DataFrame:
@@ -123,7 +140,8 @@ class ParquetLedger:
         return self._base(self._latest_snapshot())
 
     def _pending_deltas(self, snapshot: str | None) -> DataFrame:
-        """Batches that the snapshot has not folded. A stream's batches are
+        """Totals that the snapshot has not folded: those of files that it left
+        open, and all later batches. A stream's batches are
         numbered in a row, so the folded ones are a few ranges (mostly one for
         each stream), which as plain conditions on the folder names keep Spark
         from reading those folders."""
@@ -135,31 +153,48 @@ class ParquetLedger:
         ranges = folded.withColumn("_row", in_a_row).groupBy("stream", "_row").agg(F.min("batch_id").alias("first"), F.max("batch_id").alias("last"))
         for r in ranges.collect():
             deltas = deltas.filter((F.col("stream") != r["stream"]) | ~F.col("batch_id").between(r["first"], r["last"]))
-        return deltas
+        left_open = self.spark.read.schema(DELTA_SCHEMA).parquet(f"{snapshot}/open")
+        return deltas.unionByName(left_open) if left_open.take(1) else deltas
 
     def summed_deltas(self, deltas: DataFrame) -> DataFrame:
-        return deltas.groupBy(*LEDGER_KEY).agg(
-            stored_cents(F.sum("value")).alias("value"), F.sum("count").cast("bigint").alias("count")
-        ).select(*LEDGER_COLUMNS)
+        """One ledger row for each key: each file's total rounded, then added."""
+        return add_file_totals(deltas, "stream")
 
-    def compact(self) -> str:
+    def compact(self, ended: bool = False) -> str:
         """Fold every recorded batch into a new snapshot. Nothing is deleted:
         the snapshot lists the (stream, batch) pairs it folded, and reads leave
         those deltas out. A batch replayed later under the same id is left out
-        too, as it should be. Batches recorded meanwhile stay pending."""
-        previous = self._latest_snapshot()
+        too, as it should be. Batches recorded meanwhile stay pending.
+
+        The inbox files of a stream's newest batch may go on in its next one.
+        Their totals are carried along unrounded, unless the streams have `ended`."""
+        previous, home = self._latest_snapshot(), self.home()
         pending = checkpointed(self._pending_deltas(previous))
-        rows = upsert_additive(self._base(previous), self.summed_deltas(pending))
+        newest = pending.groupBy("stream").agg(F.max("batch_id").alias("batch_id"))
+        going_on = pending.join(newest, ["stream", "batch_id"]).where(F.lit(not ended)).select("stream", "source_file").where("source_file is not null").distinct()
+        going_on = checkpointed(going_on)
+        rows = upsert_additive(self._base(previous), self.summed_deltas(pending.join(going_on, ["stream", "source_file"], "left_anti")))
         folded = pending.select("stream", "batch_id").distinct()
         if previous is not None:
             folded = folded.unionByName(self.spark.read.parquet(f"{previous}/folded"))
-        return self._write_snapshot(rows, folded)
+        name = f"v{int(time.time() * 1000):015d}"
+        rows.write.mode("errorifexists").parquet(f"{home}/snapshots/{name}/rows")
+        pending.join(going_on, ["stream", "source_file"], "left_semi").select(*DELTA_SCHEMA.fieldNames()).write.mode("errorifexists").parquet(f"{home}/snapshots/{name}/open")
+        # One more row that names no batch, so that a snapshot always has some.
+        folded = folded.union(self.spark.createDataFrame([("", -1)], "stream string, batch_id long"))
+        folded.write.mode("errorifexists").parquet(f"{home}/snapshots/{name}/folded")
+        return name
 
-    def read(self) -> DataFrame:
+    def read(self, before: tuple[str, int] | None = None) -> DataFrame:
         """The ledger now: base rows incremented by matching delta totals,
-        plus one row per delta key that matches no base row."""
+        plus one row per delta key that matches no base row. With `before`, the
+        (stream, batch) that is being applied, its own totals and later ones of
+        its stream are left out."""
         snapshot = self._latest_snapshot()
-        return upsert_additive(self._base(snapshot), self.summed_deltas(self._pending_deltas(snapshot)))
+        pending = self._pending_deltas(snapshot)
+        if before is not None:
+            pending = pending.where((F.col("stream") != before[0]) | (F.col("batch_id") < before[1]))
+        return upsert_additive(self._base(snapshot), self.summed_deltas(pending))
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:

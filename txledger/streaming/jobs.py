@@ -18,11 +18,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txledger.functions.money import stored_cents
 from txledger.functions.render import render_transaction
 from txledger.operators import audit, totals
 from txledger.operators.validate import classify, reject_messages, valid_transactions
-from txledger.schemas import LEDGER_COLUMNS, LEDGER_KEY, TOTAL
+from txledger.schemas import LEDGER_KEY, TOTAL
 from txledger.sources.jdbc import JdbcLedger
 from txledger.sources.ledger_store import ParquetLedger
 from txledger.sources.tables import is_missing
@@ -204,15 +203,6 @@ class FailOnce:
             return True
 
 
-def batch_delta(valid: DataFrame) -> DataFrame:
-    """One batch's ledger delta: per inbox file and key, the total rounded to
-    cents; then summed per key."""
-    per_file = audit.file_key_totals(valid)
-    return per_file.groupBy(*LEDGER_KEY).agg(
-        stored_cents(F.sum("value")).alias("value"), F.sum("count").cast("bigint").alias("count")
-    ).select(*LEDGER_COLUMNS)
-
-
 @dataclass
 class LedgerSinks:
     """Where a ledger stream keeps its rejects and per-batch metrics."""
@@ -227,7 +217,7 @@ def _ledger_batch(spark: SparkSession, batch: DataFrame, batch_id: int, checkpoi
         batch = batch.join(skip_applied.select("source_file").distinct(), "source_file", "left_anti")
     kept = ["msg_id", "source_file", "arrived_at", "payload", "reason", "f_account", "f_costumer", "f_city", "tx_date", "tx_value"]
     classified = classify(batch).select(*kept).persist()
-    delta = batch_delta(valid_transactions(classified)).persist()
+    delta = totals.file_totals(valid_transactions(classified)).persist()
     try:
         if fail and fail.due(spark, batch_id, "before_write"):
             raise RuntimeError(f"ledger write failed before writing batch {batch_id}")
@@ -247,7 +237,7 @@ def _ledger_batch(spark: SparkSession, batch: DataFrame, batch_id: int, checkpoi
             F.count(F.when(F.col("reason").isNotNull(), F.lit(1))).alias("rejected"),
         )
         _overwrite(reject_messages(observed), sinks.rejects, batch_id)
-        keys_written = delta.count()
+        keys_written = delta.select(*LEDGER_KEY).distinct().count()
         seen = counts.get
         metrics = spark.createDataFrame(
             [(sid, batch_id, seen["messages"], seen["valid"], seen["rejected"], keys_written)],
@@ -290,11 +280,12 @@ def start_ledger(messages: DataFrame, ledger: ParquetLedger, checkpoint: str, si
 def start_jdbc_ledger(messages: DataFrame, ledger: JdbcLedger, checkpoint: str, sinks: LedgerSinks,
                       fail: FailOnce | None = None, trigger: str | None = DEFAULT_TRIGGER) -> StreamingQuery:
     """Add each batch's per-key totals to a JDBC ledger through a staged,
-    once-only merge."""
+    once-only merge. Each batch must hold its inbox files whole, as their totals
+    are rounded when they are merged."""
     spark = messages.sparkSession
 
     def write(delta, sid, batch_id, files):
-        ledger.merge_batch(delta, sid, batch_id)
+        ledger.merge_batch(totals.add_file_totals(delta), sid, batch_id)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         _ledger_batch(spark, batch, batch_id, checkpoint, sinks, write, None, fail)
