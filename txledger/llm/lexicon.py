@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from txledger.llm.byte_text import mixed, places, portions, span_hashes, utf8, words
-from txledger.session import run_folder
+from txledger.session import checkpointed, run_folder
 
 WORD_BYTES = 48  # longer words are left out of the lexicon
 _U64 = np.uint64
@@ -181,10 +181,13 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
 
 def ship_lexicon(docs: DataFrame, tokenizer: str | None = None, size: int = 1 << 18) -> str:
-    """Compile the `size` most frequent words of all documents and have every
-    executor fetch the file; returns its name. It is kept in the shared folder,
-    so executors that join later get it too. `size` bounds what reaches the
-    driver (about 10 MB) and changes the speed only, never the ids."""
+    """Compile the most frequent words of all documents, up to `size` of those that
+    occur at least twice, and have every executor fetch the file; returns its
+    name. It is kept in the shared folder, so executors that join later get it
+    too. `size` bounds what reaches the driver (about 10 MB) and changes the
+    speed only, never the ids.
+
+    Counts go by eighths of a power of two, so that no task has to sort them."""
     spark = docs.sparkSession
     definition = spark.sparkContext.broadcast(word_tokenizer_json(tokenizer))
 
@@ -194,7 +197,15 @@ def ship_lexicon(docs: DataFrame, tokenizer: str | None = None, size: int = 1 <<
             found = [e.ids for e in tokenizer.encode_batch_fast(batch.column("word").to_pylist(), add_special_tokens=False)]
             yield pa.RecordBatch.from_arrays([batch.column("word").cast(pa.binary()), pa.array(found, pa.list_(pa.int32()))], ["word", "ids"])
 
-    frequent = word_counts(docs).orderBy(F.desc("count"), "word").limit(size).select("word")
+    counts = checkpointed(word_counts(docs).where("count > 1").withColumn("step", F.floor(8 * F.log2("count"))))
+    held, least = 0, None
+    for step, words in sorted(counts.groupBy("step").count().collect(), reverse=True):
+        held += words
+        if held > size:
+            break
+        least = step
+    frequent = counts.where(F.col("step") >= least) if least is not None else counts.limit(0)
+    frequent = frequent.select("word")
     entries = frequent.repartition(spark.sparkContext.defaultParallelism).mapInArrow(merge, "word binary, ids array<int>").toArrow()
     lexicon = Lexicon.of(dict(zip(entries["word"].to_pylist(), entries["ids"].to_pylist())))
     folder = run_folder(spark, "lexicon")
@@ -218,7 +229,7 @@ def encode_texts(docs: DataFrame, lexicon: str, tokenizer: str | None = None) ->
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if _loaded.get("name") != lexicon:
             _loaded.update(name=lexicon, lexicon=Lexicon.mapped(SparkFiles.get(lexicon)))
-        for batch in portions(batches, "text", 2 << 20):
+        for batch in portions(batches, "text", 1 << 20):
             ids, bounds = _loaded["lexicon"].encode(*utf8(batch.column("text")), _tokenizer(definition.value))
             lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids.astype(np.int32)))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], ["doc_id", "ids"])
@@ -239,7 +250,7 @@ def decode_ids(encoded: DataFrame, tokenizer: str | None = None) -> DataFrame:
         # Without a decoder of its own, a tokenizer joins the tokens with spaces.
         tokens = [tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())]
         plain = tokenizer.decoder is None and None not in tokens
-        for batch in portions(batches, "ids", 2 << 20):
+        for batch in portions(batches, "ids", 1 << 19):
             texts = []
             for ids in batch.column("ids"):
                 ids = ids.values.to_numpy() if ids.is_valid else np.zeros(0, np.int32)
