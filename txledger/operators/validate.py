@@ -1,6 +1,7 @@
 """Decode and validate transaction messages.
 
-`classify` parses each payload once and derives, per message, the six field
+`classify` parses each payload (once for its values, once for its field names)
+and derives, per message, the six field
 texts, the typed date and amount, and the first reject reason that applies:
 
     malformed      payload null, blank, or not one JSON object
@@ -48,8 +49,8 @@ def _materialize(df: DataFrame, keep: list[str], derived: list[str]) -> DataFram
 
 
 def parse_messages(messages: DataFrame, spread: bool = True) -> DataFrame:
-    """Add the parsed object (`_doc`) and its top-level keys (`_keys`), each
-    payload parsed once."""
+    """Add the parsed object (`_doc`) and its top-level keys (`_keys`), which
+    Spark reads by a second parse."""
     if spread:
         messages = _spread(messages)
     payload = F.col("payload")
@@ -59,9 +60,10 @@ def parse_messages(messages: DataFrame, spread: bool = True) -> DataFrame:
     return _materialize(parsed, messages.columns, [_DOC, _KEYS])
 
 
-def classify(messages: DataFrame, spread: bool = True) -> DataFrame:
+def classify(messages: DataFrame, spread: bool = True, accept_unknown: bool = False) -> DataFrame:
     """Messages plus `is_object`, `field_names`, the field texts `f_<name>`,
-    the typed `tx_date` and `tx_value`, and `reason` (null for valid rows).
+    the typed `tx_date` and `tx_value`, and `reason` (null for valid rows). With
+    `accept_unknown`, fields outside the known ones are ignored.
 
     Three steps, each materialized before the next reads it: parse the
     payload; read the field texts and JSON types out of the parsed object;
@@ -83,7 +85,7 @@ def classify(messages: DataFrame, spread: bool = True) -> DataFrame:
     fields = _materialize(fields, [*messages.columns, _DOC], step)
 
     allowed = F.array(*[F.lit(name) for name in MESSAGE_FIELDS])
-    unknown = F.coalesce(F.size(F.array_except(F.col("field_names"), allowed)) > 0, F.lit(False))
+    unknown = F.coalesce(F.size(F.array_except(F.col("field_names"), allowed)) > 0, F.lit(False)) & F.lit(not accept_unknown)
     container = F.lit(False)
     for name in MESSAGE_FIELDS:
         text = F.col(f"f_{name}")

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txledger.operators import audit, ledger, reports, totals
+from txledger.operators import audit, ledger, reports, suspicious, totals
 from txledger.operators.validate import classify, decode_transactions as decode_fields, parse_dates as parse_date_texts
 from txledger.operators.validate import reject_messages as rejects_of, valid_transactions as valid_of
 from txledger.functions.render import render_transaction
@@ -150,17 +150,22 @@ def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.duplicate_deliveries(read_messages(spark, data_dir))
 
 
-def dedup_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily totals per account counting each message id once (its earliest delivery).
+def single_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid transactions, one for each message id (its earliest delivery).
 
     Payloads, which break ties between deliveries, are compared only for ids
     that repeat; all other transactions go on without them."""
     messages = read_messages(spark, data_dir)
     repeated, same = audit.repeated_ids(messages), F.col("msg_id").eqNullSafe(F.col("repeated_id"))
-    single = valid_of(classify(messages), keep=("msg_id",)).join(repeated, same, "left_anti")
+    single = valid_of(classify(messages), keep=("msg_id", "arrived_at")).join(repeated, same, "left_anti")
     copies = valid_of(classify(messages.join(repeated, same, "left_semi")), keep=("msg_id", "arrived_at", "payload"))
-    columns = ["account", "date", "value"]
-    return totals.daily_totals(single.select(*columns).union(audit.first_delivery(copies).select(*columns)))
+    columns = ["msg_id", "arrived_at", "account", "date", "value"]
+    return single.select(*columns).union(audit.first_delivery(copies).select(*columns))
+
+
+def dedup_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily totals per account counting each message id once (its earliest delivery)."""
+    return totals.daily_totals(single_transactions(spark, data_dir))
 
 
 def late_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -309,3 +314,8 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def reject_rate_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per inbox file: reject share and most frequent reason."""
     return audit.reject_rate_per_file(classified_messages(spark, data_dir))
+
+
+def unusual_amounts(spark: SparkSession, data_dir: str, factor: int = 10, least_history: int = 10) -> DataFrame:
+    """Transactions many times larger than what their account moved before."""
+    return suspicious.unusual_amounts(single_transactions(spark, data_dir), factor, least_history)

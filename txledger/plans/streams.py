@@ -23,20 +23,27 @@ from txledger.streaming.source import table_stream
 # Jobs here run until the available input is consumed; the streaming jobs'
 # own default is a 30-second processing-time trigger.
 DRAIN = "available"
+# A message table of many Parquet files is read so many at a time, so that a batch
+# stays small however much waits. (One file is the least that a stream reads.)
+FILES_PER_BATCH = 200
+
+
+def _in_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return table_stream(spark, data_dir, max_files_per_trigger=FILES_PER_BATCH)
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every delivery unchanged; a restart from the checkpoint adds nothing."""
     run = run_folder(spark, "raw-messages")
     for _ in range(2):
-        jobs.await_done(jobs.start_raw_copy(table_stream(spark, data_dir), f"{run}/messages", f"{run}/checkpoint", DRAIN))
+        jobs.await_done(jobs.start_raw_copy(_in_batches(spark, data_dir), f"{run}/messages", f"{run}/checkpoint", DRAIN))
     return spark.read.parquet(f"{run}/messages").select("msg_id", "source_file", "arrived_at", "payload")
 
 
 def _validation_run(spark: SparkSession, data_dir: str) -> str:
     run = run_folder(spark, "validation")
     for _ in range(2):  # the second start resumes from the checkpoint and finds nothing new
-        jobs.await_done(jobs.start_validation(table_stream(spark, data_dir), f"{run}/valid", f"{run}/rejects",
+        jobs.await_done(jobs.start_validation(_in_batches(spark, data_dir), f"{run}/valid", f"{run}/rejects",
                                               f"{run}/checkpoint", DRAIN))
     return run
 
@@ -56,7 +63,7 @@ def stream_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def print_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled transaction lines from the printing stream, ten printed per batch."""
     run = run_folder(spark, "print")
-    jobs.await_done(jobs.start_print_transactions(table_stream(spark, data_dir), f"{run}/lines", f"{run}/checkpoint"))
+    jobs.await_done(jobs.start_print_transactions(_in_batches(spark, data_dir), f"{run}/lines", f"{run}/checkpoint"))
     return spark.read.parquet(f"{run}/lines").select("msg_id", "source_file", "line")
 
 
@@ -90,7 +97,7 @@ def stream_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """A ledger built from empty by the ledger stream, each batch applied once."""
     run = run_folder(spark, "ledger")
     ledger = ParquetLedger(spark, f"{run}/ledger").create()
-    jobs.await_done(jobs.start_ledger(table_stream(spark, data_dir), ledger, f"{run}/checkpoint", _sinks(run), trigger=DRAIN))
+    jobs.await_done(jobs.start_ledger(_in_batches(spark, data_dir), ledger, f"{run}/checkpoint", _sinks(run), trigger=DRAIN))
     return ledger.read()
 
 
@@ -102,7 +109,7 @@ def stream_ledger_fail_restart(spark: SparkSession, data_dir: str, moment: str =
     fail = jobs.FailOnce(batch_id=0, moment=moment, marker=f"{run}/failed-once")
 
     def start():
-        return jobs.start_ledger(table_stream(spark, data_dir), ledger, f"{run}/checkpoint", _sinks(run), fail=fail, trigger=DRAIN)
+        return jobs.start_ledger(_in_batches(spark, data_dir), ledger, f"{run}/checkpoint", _sinks(run), fail=fail, trigger=DRAIN)
 
     failures = jobs.run_with_restarts(start, report=f"{run}/failures")
     if not failures:
@@ -115,7 +122,7 @@ def stream_ledger_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_folder(spark, "ledger-resume")
     ledger = ParquetLedger(spark, f"{run}/ledger").create(base=read_table(spark, data_dir, "daily_ledger"))
     applied = read_table(spark, data_dir, "applied_files")
-    jobs.await_done(jobs.start_ledger(table_stream(spark, data_dir), ledger, f"{run}/checkpoint", _sinks(run),
+    jobs.await_done(jobs.start_ledger(_in_batches(spark, data_dir), ledger, f"{run}/checkpoint", _sinks(run),
                                       skip_applied=applied, trigger=DRAIN))
     return ledger.read()
 
@@ -145,7 +152,7 @@ def stream_running_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame
     """The latest running total per account and day from the stateful stream."""
     run = run_folder(spark, "running-totals")
     for _ in range(2):
-        jobs.await_done(jobs.start_running_totals(table_stream(spark, data_dir), f"{run}/emitted", f"{run}/checkpoint", DRAIN))
+        jobs.await_done(jobs.start_running_totals(_in_batches(spark, data_dir), f"{run}/emitted", f"{run}/checkpoint", DRAIN))
     emitted = spark.read.parquet(f"{run}/emitted")
     return jobs.latest_per_key(emitted, ["account", "date"]).select("account", "date", "count", "value")
 
@@ -170,7 +177,7 @@ def concurrent_ledger_writers(spark: SparkSession, data_dir: str) -> DataFrame:
     channels = {"first": ~F.col("redelivered"), "redelivered": F.col("redelivered")}
     queries = []
     for name, channel in channels.items():
-        messages = table_stream(spark, data_dir).filter(channel)
+        messages = _in_batches(spark, data_dir).filter(channel)
         sinks = jobs.LedgerSinks(rejects=f"{run}/rejects-{name}", metrics=f"{run}/metrics-{name}")
         queries.append(jobs.start_ledger(messages, ledger, f"{run}/checkpoint-{name}", sinks, trigger=DRAIN))
     for query in queries:
@@ -250,6 +257,6 @@ def ledger_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return the ledger read from that snapshot (the same rows as before)."""
     run = run_folder(spark, "compaction")
     ledger = ParquetLedger(spark, f"{run}/ledger").create()
-    jobs.await_done(jobs.start_ledger(table_stream(spark, data_dir), ledger, f"{run}/checkpoint", _sinks(run), trigger=DRAIN))
+    jobs.await_done(jobs.start_ledger(_in_batches(spark, data_dir), ledger, f"{run}/checkpoint", _sinks(run), trigger=DRAIN))
     ledger.compact(ended=True)
     return ledger.read()

@@ -4,6 +4,7 @@ applied batch.
     <ledger>/base/                                  snapshot the ledger starts from
     <ledger>/deltas/stream=<id>/batch_id=<n>/       totals one batch adds, per inbox file
     <ledger>/applied/stream=<id>/batch_id=<n>/      inbox files that batch applied
+    <ledger>/withdrawn/                             inbox files taken back out, with their batches
     <ledger>/snapshots/<version>/rows, /open, /folded   a compaction and the batches it folded
     <ledger>/generations                            one row for each time the ledger was created anew
     <ledger>/generation=<name>/                     base, deltas ... of the ledger created then
@@ -117,7 +118,40 @@ class ParquetLedger:
 
     def applied_files(self) -> DataFrame:
         schema = T.StructType(APPLIED_SCHEMA.fields + [T.StructField("stream", T.StringType())])
-        return self._read_logged("applied", schema).drop("stream")
+        return self._without_withdrawn(self._read_logged("applied", schema)).drop("stream")
+
+    def _without_withdrawn(self, rows: DataFrame) -> DataFrame:
+        """Rows of (stream, batch_id, source_file) that were not withdrawn."""
+        withdrawn = self._read_whole("withdrawn", "stream string, batch_id long, source_file string")
+        return rows if withdrawn is None else rows.join(withdrawn, ["stream", "batch_id", "source_file"], "left_anti").select(*rows.columns)
+
+    def _read_whole(self, kind: str, schema: str) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(schema).parquet(f"{self.home()}/{kind}")
+        except AnalysisException as error:
+            if not is_missing(error):
+                raise
+            return None
+
+    def withdraw(self, files: DataFrame) -> DataFrame:
+        """Take inbox files (`source_file`) back out of the ledger and of the
+        record of applied files: all of them, or none if this fails. Returns
+        what was withdrawn; files that the ledger doesn't hold change nothing.
+        A file delivered again later counts as new.
+
+        Fails for files whose totals a compaction has already folded."""
+        named = files.select("source_file").distinct()
+        held = self._pending_deltas(self._latest_snapshot()).select("stream", "batch_id", "source_file").distinct()
+        applied = self._without_withdrawn(self._read_logged("applied", T.StructType([*APPLIED_SCHEMA.fields, T.StructField("stream", T.StringType())]))).select("stream", "batch_id", "source_file")
+        found = checkpointed(held.unionByName(applied).distinct().join(named, "source_file", "left_semi"))
+        snapshot = self._latest_snapshot()
+        if snapshot is not None:
+            folded = self.spark.read.parquet(f"{snapshot}/folded").join(found, ["stream", "batch_id"], "left_semi")
+            if folded.take(1):
+                raise ValueError("some of these files are part of a compacted ledger")
+        # One file, so that a reader sees all of it or nothing.
+        found.select("stream", "batch_id", "source_file").coalesce(1).write.mode("append").parquet(f"{self.home()}/withdrawn")
+        return found.select("source_file").distinct()
 
     def _latest_snapshot(self) -> str | None:
         home = self.home()
@@ -145,7 +179,7 @@ class ParquetLedger:
         numbered in a row, so the folded ones are a few ranges (mostly one for
         each stream), which as plain conditions on the folder names keep Spark
         from reading those folders."""
-        deltas = self.deltas()
+        deltas = self._without_withdrawn(self.deltas())
         if snapshot is None:
             return deltas
         folded = self.spark.read.parquet(f"{snapshot}/folded").filter("batch_id >= 0").distinct()

@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from txledger.functions.render import render_transaction
 from txledger.operators import audit, totals
+from txledger.operators.changes import ledger_changes
 from txledger.operators.validate import classify, reject_messages, valid_transactions
 from txledger.schemas import LEDGER_KEY, TOTAL
 from txledger.sources.jdbc import JdbcLedger
@@ -205,9 +206,11 @@ class FailOnce:
 
 @dataclass
 class LedgerSinks:
-    """Where a ledger stream keeps its rejects and per-batch metrics."""
+    """Where a ledger stream keeps its rejects and per-batch metrics, and which
+    columns of the messages tell a reject's place."""
     rejects: str
     metrics: str
+    reject_columns: tuple[str, ...] = ("msg_id", "source_file")
 
 
 def _ledger_batch(spark: SparkSession, batch: DataFrame, batch_id: int, checkpoint: str, sinks: LedgerSinks,
@@ -216,7 +219,7 @@ def _ledger_batch(spark: SparkSession, batch: DataFrame, batch_id: int, checkpoi
     if skip_applied is not None:
         batch = batch.join(skip_applied.select("source_file").distinct(), "source_file", "left_anti")
     kept = ["msg_id", "source_file", "arrived_at", "payload", "reason", "f_account", "f_costumer", "f_city", "tx_date", "tx_value"]
-    classified = classify(batch).select(*kept).persist()
+    classified = classify(batch).select(*dict.fromkeys([*kept, *sinks.reject_columns])).persist()
     delta = totals.file_totals(valid_transactions(classified)).persist()
     try:
         if fail and fail.due(spark, batch_id, "before_write"):
@@ -236,7 +239,7 @@ def _ledger_batch(spark: SparkSession, batch: DataFrame, batch_id: int, checkpoi
             F.count(F.when(F.col("reason").isNull(), F.lit(1))).alias("valid"),
             F.count(F.when(F.col("reason").isNotNull(), F.lit(1))).alias("rejected"),
         )
-        _overwrite(reject_messages(observed), sinks.rejects, batch_id)
+        _overwrite(reject_messages(observed, keep=sinks.reject_columns), sinks.rejects, batch_id)
         keys_written = delta.select(*LEDGER_KEY).distinct().count()
         seen = counts.get
         metrics = spark.createDataFrame(
@@ -253,14 +256,18 @@ def _ledger_batch(spark: SparkSession, batch: DataFrame, batch_id: int, checkpoi
 
 def start_ledger(messages: DataFrame, ledger: ParquetLedger, checkpoint: str, sinks: LedgerSinks,
                  skip_applied: DataFrame | None = None, fail: FailOnce | None = None,
-                 trigger: str | None = DEFAULT_TRIGGER) -> StreamingQuery:
+                 trigger: str | None = DEFAULT_TRIGGER, changes_out: str | None = None) -> StreamingQuery:
     """Add each batch's per-key totals to a Parquet ledger exactly once. With
+    `changes_out`, every change that an inbox file makes to a key is written
+    there first (`ledger_changes`); batches must then hold whole files. With
     `skip_applied` (source_file), inbox files listed there or already
     recorded in this ledger by other streams are left out; it is meant for
     sources whose files end, not for a topic's partitions."""
     spark = messages.sparkSession
 
     def write(delta, sid, batch_id, files):
+        if changes_out:
+            _overwrite(ledger_changes(ledger.read(before=(sid, batch_id)), delta), changes_out, batch_id)
         ledger.write_batch(delta, sid, batch_id, applied=files)
 
     def apply(batch: DataFrame, batch_id: int) -> None:

@@ -31,10 +31,10 @@ def message_stream(spark: SparkSession, folder: str, file_glob: str | None = Non
     return messages.repartition(partitions) if partitions else messages
 
 
-def table_stream(spark: SparkSession, data_dir: str, name: str = "tx_messages") -> DataFrame:
+def table_stream(spark: SparkSession, data_dir: str, name: str = "tx_messages", max_files_per_trigger: int | None = None) -> DataFrame:
     """The deployment's message table, one file or a folder of them, read as a
     stream. (A pattern, since a stream refuses the plain path of one file.)"""
-    return message_stream(spark, f"{data_dir}/{name}[.]parquet")
+    return message_stream(spark, f"{data_dir}/{name}[.]parquet", max_files_per_trigger=max_files_per_trigger)
 
 
 def text_message_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -74,6 +74,20 @@ def kafka_message_stream(spark: SparkSession, servers: str, topic: str, options:
     )
 
 
+def _dropped_messages(files: DataFrame) -> DataFrame:
+    """Whole dropped files (file_path, modified_at, content) as messages, one
+    for each object or array element, with its `element_no`."""
+    elements = files.select("file_path", "modified_at", F.explode(split_documents(F.col("content"))).alias("_e"))
+    return elements.select(
+        F.concat(F.col("file_path"), F.lit("#"), F.coalesce(F.col("_e.element_no").cast("string"), F.lit("-"))).alias("msg_id"),
+        F.col("file_path").alias("source_file"),
+        F.col("modified_at").alias("arrived_at"),
+        F.lit(False).alias("redelivered"),
+        F.col("_e.payload").alias("payload"),
+        F.col("_e.element_no").alias("element_no"),
+    )
+
+
 def dropped_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Dropped backfill files as a stream of messages: each file read whole
     and split into its objects or array elements. An element's message id is
@@ -82,16 +96,16 @@ def dropped_file_stream(spark: SparkSession, folder: str, max_files_per_trigger:
     reader = spark.readStream.format("text").option("wholetext", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = reader.load(folder).select(
+    return _dropped_messages(reader.load(folder).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
         F.col("value").alias("content"),
-    )
-    elements = files.select("file_path", "modified_at", F.explode(split_documents(F.col("content"))).alias("_e"))
-    return elements.select(
-        F.concat(F.col("file_path"), F.lit("#"), F.coalesce(F.col("_e.element_no").cast("string"), F.lit("-"))).alias("msg_id"),
-        F.col("file_path").alias("source_file"),
-        F.col("modified_at").alias("arrived_at"),
-        F.lit(False).alias("redelivered"),
-        F.col("_e.payload").alias("payload"),
-    )
+    ))
+
+
+def dropped_table_stream(spark: SparkSession, data_dir: str, name: str = "landing_files", max_files_per_trigger: int | None = None) -> DataFrame:
+    """The table of dropped files as a stream of messages, like `dropped_file_stream`."""
+    reader = spark.readStream.schema("file_path string, modified_at timestamp, content string").format("parquet")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return _dropped_messages(reader.load(f"{data_dir}/{name}[.]parquet"))
