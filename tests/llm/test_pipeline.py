@@ -2,6 +2,9 @@ import corpus_pipeline
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+
+from txledger.llm import packing, tokens
 
 
 @pytest.fixture(scope="module")
@@ -33,8 +36,22 @@ def test_the_pipeline_runs_on_odd_and_empty_tables(spark, corpus, scratch):
     for name, rows in (("odd", corpus), ("none", corpus.limit(0))):
         rows.write.parquet(f"{scratch}/{name}/documents.parquet")
         packed = corpus_pipeline.run(spark, f"{scratch}/{name}")
-        ends = packed.groupBy("sequence_id").agg({"length": "sum"}).collect()
-        assert all(r[1] <= 2048 for r in ends) and bool(ends) == (name == "odd")
+        found = packing.sequences(packed).collect()
+        assert all(r["length"] <= 2048 and len(r["ids"]) == 4 * r["length"] for r in found) and bool(found) == (name == "odd")
+
+
+def test_packed_sequences_hold_the_documents(spark, corpus):
+    """Each document's pieces, read back out of the sequences, are its tokens."""
+    packed = packing.packed_tokens(corpus).collect()
+    ids = {r["sequence_id"]: np.frombuffer(r["ids"], "<u4") for r in packing.sequences(packing.packed_tokens(corpus)).collect()}
+    assert sum(map(len, ids.values())) == sum(r["length"] for r in packed)
+    tokenizer = Tokenizer.from_str(tokens.tokenizer_json())
+    for doc_id, text in {r["doc_id"]: r["text"] for r in corpus.where("doc_id != 3").collect()}.items():
+        pieces = sorted((r for r in packed if r["doc_id"] == doc_id), key=lambda r: r["piece"])
+        assert np.concatenate([np.frombuffer(r["ids"], "<u4") for r in pieces]).tolist() == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
+    for sequence in ids:
+        own = sorted((r for r in packed if r["sequence_id"] == sequence), key=lambda r: r["offset"])
+        assert b"".join(bytes(r["ids"]) for r in own) == ids[sequence].tobytes()
 
 
 def test_columns_may_have_any_names(spark, corpus):

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from txledger.llm.byte_text import portions, utf8
 from txledger.llm.tokens import encoder, tokenizer_json
-from txledger.session import checkpointed
+from txledger.session import checkpointed, run_folder
 
 CAPACITY = 2048
 
@@ -161,3 +161,21 @@ def packed_documents(docs: DataFrame, capacity: int = CAPACITY, tokenizer: str |
     its ids, by which a loader finds and verifies them in a token file."""
     pieces = token_pieces(docs, capacity, tokenizer)
     return pack(checkpointed(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))), capacity)
+
+
+def packed_tokens(docs: DataFrame, capacity: int = CAPACITY, tokenizer: str | None = None) -> DataFrame:
+    """Pack all documents, like `packed_documents`, with the `ids` of each piece:
+    a training set that `sequences` reads. Repeated rows are each packed."""
+    spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "pieces")
+    token_pieces(docs, capacity, tokenizer).withColumn("number", F.monotonically_increasing_id()).write.parquet(folder)
+    pieces = spark.read.parquet(folder)
+    placed = pack(pieces.select("number", "length"), capacity, ("number",)).drop("length")
+    return pieces.join(placed, "number").select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset", "ids")
+
+
+def sequences(packed: DataFrame) -> DataFrame:
+    """sequence_id, length and ids (little-endian unsigned 32-bit) of each training
+    sequence of `packed_tokens`, its pieces in order."""
+    pieces = F.array_sort(F.collect_list(F.struct("offset", "ids")))
+    joined = F.aggregate(pieces, F.lit(b""), lambda ids, piece: F.concat(ids, piece["ids"]))
+    return packed.groupBy("sequence_id").agg(F.sum("length").alias("length"), joined.alias("ids"))
