@@ -9,29 +9,35 @@ from txledger.session import run_folder
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose language is identified with a clear margin."""
+    """Documents whose language is identified with a clear margin. Null, empty and
+    letterless texts go; rows that are repeated or have no id are judged alike.
+    Where no document has a label to learn from, all stay."""
     return language.with_known_language(docs, language.language_dictionaries(docs))
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without passages that earlier ones hold; those that held
-    nothing else go."""
+    nothing else go. Null and empty texts and rows without an id stay as they are."""
     return line_dedup.documents_left(docs)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The first document of each group of near duplicates."""
+    """The first document of each group of near duplicates, and one of repeated
+    rows. Texts without words and rows without an id have no duplicates and stay."""
     return near_duplicates.one_of_each_group(docs)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents as often as the mix of their sources takes them."""
+    """Documents as often as the mix of their sources takes them. A null source is
+    one of its own; texts without words come as often as their whole source."""
     return mixing.mixed_documents(docs)
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Places of all documents' token pieces in training sequences."""
-    return packing.packed_documents(docs)
+    """All documents' token pieces with their places in training sequences, which
+    `packing.sequences` puts together. Null and empty texts give an end token,
+    and a repeated row is packed as often as it is there."""
+    return packing.packed_tokens(docs)
 
 
 STAGES = [
