@@ -7,13 +7,13 @@
 import argparse
 import sys
 
-from txledger.plans import batch, streams
+from txledger.plans import batch, streams, upkeep
 from txledger.session import build_session
 
 
 def _jobs() -> dict:
     found = {}
-    for module in (batch, streams):
+    for module in (batch, streams, upkeep):
         for name in dir(module):
             job = getattr(module, name)
             if callable(job) and not name.startswith("_") and getattr(job, "__module__", "") == module.__name__:

@@ -151,9 +151,8 @@ def match_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs
 
 
-def copy_secret(spark: SparkSession) -> str:
-    """The secret for made-up names: the setting `spark.txledger.secret`, or one
-    that is drawn at first use and kept in the cluster's shared folder."""
+def _copy_secret(spark: SparkSession) -> str:
+    """The deployment's own secret for made-up names."""
     given = spark.conf.get("spark.txledger.secret", None)
     if given:
         return given
@@ -170,10 +169,11 @@ def copy_secret(spark: SparkSession) -> str:
 def pseudonymised_copy(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
     """Transactions and ledger copied with made-up accounts and customers.
 
-    The same secret gives the same names in every run; without one, that of
-    `copy_secret` is taken."""
+    The same secret gives the same names in every run. Without one, that of the
+    setting `spark.txledger.secret` is taken, or else one that is drawn at first
+    use and kept in the cluster's shared folder."""
     run = run_folder(spark, "copy")
-    secret = secret or copy_secret(spark)
+    secret = secret or _copy_secret(spark)
     renamed = lambda rows: rows.withColumns({c: pseudonym(F.col(c), secret, c) for c in ("account", "costumer")})
     write_table(renamed(read_table(spark, data_dir, "daily_ledger").select(*LEDGER_COLUMNS)), f"{run}/daily_ledger")
     return write_table(renamed(batch.valid_transactions(spark, data_dir)), f"{run}/transactions")
