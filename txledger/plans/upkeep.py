@@ -21,7 +21,7 @@ from txledger.sources.jdbc import JdbcLedger
 from txledger.sources.ledger_store import ParquetLedger, write_table
 from txledger.sources.quarantine import Quarantine
 from txledger.sources.tables import is_missing, read_table
-from txledger.streaming import alerts, jobs
+from txledger.streaming import alerts, backlog, jobs
 from txledger.streaming.source import dropped_table_stream, table_stream
 
 
@@ -136,6 +136,16 @@ def withdraw_inbox_files(spark: SparkSession, data_dir: str, files: DataFrame |
     return ledger.read()
 
 
+def catch_up_backlog(spark: SparkSession, data_dir: str, files_per_batch: int = 20) -> DataFrame:
+    """Add the inbox files still waiting to the migrated ledger, a few at a time in
+    the order of their names, and report how the ledger stands after each batch."""
+    run = run_folder(spark, "backlog")
+    ledger = ParquetLedger(spark, f"{run}/ledger").create(base=batch.migrate_legacy_ledger(spark, data_dir))
+    backlog.lay_out_backlog(read_table(spark, data_dir, "tx_messages"), read_table(spark, data_dir, "applied_files"), f"{run}/backlog")
+    jobs.await_done(backlog.start_catch_up(spark, f"{run}/backlog", ledger, f"{run}/checkpoint", _sinks(run), f"{run}/standings", files_per_batch))
+    return backlog.read_standings(spark, f"{run}/standings", f"{run}/metrics")
+
+
 def merge_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals per ledger key with the spellings of each name merged."""
     totals = checkpointed(batch.daily_totals_full_key(spark, data_dir))

@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 
 from txledger.operators.ledger import upsert_additive
 from txledger.operators.totals import FILE_TOTAL_COLUMNS, add_file_totals
-from txledger.schemas import CENTS, LEDGER_COLUMNS, LEDGER_SCHEMA, TOTAL
+from txledger.schemas import CENTS, LEDGER_COLUMNS, LEDGER_KEY, LEDGER_SCHEMA, TOTAL
 from txledger.session import checkpointed
 from txledger.sources.tables import is_missing
 
@@ -225,10 +225,22 @@ class ParquetLedger:
         (stream, batch) that is being applied, its own totals and later ones of
         its stream are left out."""
         snapshot = self._latest_snapshot()
+        return upsert_additive(self._base(snapshot), self.summed_deltas(self._deltas_before(snapshot, before)))
+
+    def _deltas_before(self, snapshot: str | None, before: tuple[str, int] | None) -> DataFrame:
         pending = self._pending_deltas(snapshot)
-        if before is not None:
-            pending = pending.where((F.col("stream") != before[0]) | (F.col("batch_id") < before[1]))
-        return upsert_additive(self._base(snapshot), self.summed_deltas(pending))
+        return pending if before is None else pending.where((F.col("stream") != before[0]) | (F.col("batch_id") < before[1]))
+
+    def held_keys(self, keys: DataFrame, before: tuple[str, int] | None = None) -> DataFrame:
+        """Those of the given keys that the ledger holds (`before` as in `read`):
+        how many rows of the base have the key, and how many of them a value. Keys
+        that came with later batches have 0 of both. Few keys are sent to the
+        ledger's files, so that it is not shuffled."""
+        snapshot = self._latest_snapshot()
+        base = self._base(snapshot).select(*LEDGER_KEY, F.lit(1).alias("copies"), F.col("value").isNotNull().cast("int").alias("copies_with_value"))
+        later = self._deltas_before(snapshot, before).select(*LEDGER_KEY, F.lit(0).alias("copies"), F.lit(0).alias("copies_with_value"))
+        found = base.unionByName(later).join(keys.select(*LEDGER_KEY), LEDGER_KEY, "left_semi")
+        return found.groupBy(*LEDGER_KEY).agg(F.sum("copies").alias("copies"), F.sum("copies_with_value").alias("copies_with_value"))
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:

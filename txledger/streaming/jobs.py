@@ -213,8 +213,10 @@ class LedgerSinks:
     reject_columns: tuple[str, ...] = ("msg_id", "source_file")
 
 
-def _ledger_batch(spark: SparkSession, batch: DataFrame, batch_id: int, checkpoint: str, sinks: LedgerSinks,
-                  write, skip_applied: DataFrame | None, fail: FailOnce | None) -> None:
+def ledger_batch(spark: SparkSession, batch: DataFrame, batch_id: int, checkpoint: str, sinks: LedgerSinks,
+                 write, skip_applied: DataFrame | None = None, fail: FailOnce | None = None) -> None:
+    """Classify one batch of messages, hand its totals per inbox file to
+    `write(totals, stream id, batch id, inbox files)`, and keep rejects and metrics."""
     sid = stream_id(spark, checkpoint)
     if skip_applied is not None:
         batch = batch.join(skip_applied.select("source_file").distinct(), "source_file", "left_anti")
@@ -278,7 +280,7 @@ def start_ledger(messages: DataFrame, ledger: ParquetLedger, checkpoint: str, si
             # which one may go on in the next batch.
             recorded = ledger.applied_files().filter(F.col("stream_id") != stream_id(spark, checkpoint))
             skip = skip_applied.select("source_file").unionByName(recorded.select("source_file"))
-        _ledger_batch(spark, batch, batch_id, checkpoint, sinks, write, skip, fail)
+        ledger_batch(spark, batch, batch_id, checkpoint, sinks, write, skip, fail)
 
     writer = messages.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     return _with_trigger(writer, trigger).start()
@@ -295,7 +297,7 @@ def start_jdbc_ledger(messages: DataFrame, ledger: JdbcLedger, checkpoint: str,
         ledger.merge_batch(totals.add_file_totals(delta), sid, batch_id)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        _ledger_batch(spark, batch, batch_id, checkpoint, sinks, write, None, fail)
+        ledger_batch(spark, batch, batch_id, checkpoint, sinks, write, None, fail)
 
     writer = messages.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     return _with_trigger(writer, trigger).start()
