@@ -6,8 +6,10 @@ version 2 ten; the last is always the declared length of the record's body."""
 
 import gzip
 import hashlib
+import io
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 from datetime import datetime
 
@@ -21,9 +23,11 @@ FIELDS = {1: ("url", "ip", "date", "type", "length"),
           2: ("url", "ip", "date", "type", "result", "checksum", "location", "offset", "filename", "length")}
 NO_DATE = "1970-01-01T00:00:00Z"
 BREAK = "\r\n"
+LONGEST_LINE = 1 << 20  # of a header line, in bytes
+PORTION = 16 << 20  # bytes of bodies handed on at a time
 
 RECORD = ("archive long, offset long, record_id string, url string, ip string, date string, type string, "
-          "head binary, payload binary, payload_bytes long, payload_digest string")
+          "head binary, payload binary, payload_bytes long, payload_digest string, problem string")
 
 
 def warc_date(digits: str) -> str:
@@ -35,53 +39,76 @@ def warc_date(digits: str) -> str:
         return NO_DATE
 
 
+def opened(content: bytes) -> io.BufferedIOBase:
+    """A file's content to read from, decompressed bit by bit where it is gzipped."""
+    plain = io.BytesIO(content)
+    return gzip.GzipFile(fileobj=plain) if content.startswith(b"\x1f\x8b") else plain
+
+
 def arc_records(content: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
-    """Offset, header fields and body of each record after the description.
-    Raises ValueError where the content is no ARC or is cut short."""
-    at, fields = 0, None
-    while at < len(content):
-        if content[at] in b"\r\n":  # records are set apart by line breaks
-            at += 1
-            continue
-        end = content.find(b"\n", at)
-        line = content[at: end if end >= 0 else len(content)].decode("utf-8", "replace").rstrip("\r")
-        # A URL may hold spaces; the fields after it don't.
-        values = line.rsplit(" ", len(fields or FIELDS[1]) - 1)
-        length = int(values[-1]) if values[-1].isdigit() else -1
-        if end < 0 or length < 0 or end + 1 + length > len(content):
-            raise ValueError(f"bad ARC header line or length at byte {at}")
-        body = content[end + 1: end + 1 + length]
-        if fields is None:
-            version = body[:1].decode()
-            if not line.startswith("filedesc:") or version not in ("1", "2"):
-                raise ValueError("no ARC version block")
-            fields = FIELDS[int(version)]
-        elif len(values) != len(fields):
-            raise ValueError(f"bad ARC header line at byte {at}")
-        else:
-            yield at, dict(zip(fields, values)), body
-        at = end + 1 + length
+    """Offset (before compression), header fields and body of each record after
+    the description. Raises ValueError where the content is no ARC or is damaged."""
+    source, at, fields = opened(content), 0, None
+    try:
+        while line := source.readline(LONGEST_LINE):
+            start, at = at, at + len(line)
+            if not line.strip(b"\r\n"):  # records are set apart by line breaks
+                continue
+            # A URL may hold spaces; the fields after it don't.
+            text = line.decode("utf-8", "replace").rstrip("\r\n")
+            values = text.rsplit(" ", len(fields or FIELDS[1]) - 1)
+            length = int(values[-1]) if re.fullmatch("[0-9]{1,18}", values[-1]) and line.endswith(b"\n") else -1
+            body = source.read(length) if length >= 0 else b""
+            if len(body) != length:
+                raise ValueError(f"bad ARC header line or length at byte {start}")
+            at += length
+            if fields is None:
+                version = body[:1]
+                if not text.startswith("filedesc:") or version not in (b"1", b"2"):
+                    raise ValueError("no ARC version block")
+                fields = FIELDS[int(version)]
+            elif len(values) != len(fields):
+                raise ValueError(f"bad ARC header line at byte {start}")
+            else:
+                yield start, dict(zip(fields, values)), body
+    except (EOFError, OSError, zlib.error) as error:
+        raise ValueError(f"damaged gzip data after byte {at}") from error
+
+
+def _record(archive: int, offset: int, fields: dict[str, str], body: bytes) -> tuple:
+    split = re.search(rb"\r?\n\r?\n", body) if body.startswith(b"HTTP/") else None
+    head, payload = (body[: split.end()], body[split.end():]) if split else (b"", body)
+    name = hashlib.md5(f"{archive}:{offset}:{fields['url']}".encode()).digest()
+    return (archive, offset, f"<urn:uuid:{uuid.UUID(bytes=name, version=3)}>", fields["url"], fields["ip"], warc_date(fields["date"]), fields["type"],
+            head, payload, len(payload), hashlib.sha1(payload).hexdigest(), None)
 
 
 def read_arc(archives: DataFrame) -> DataFrame:
     """The records of ARC files, with the fields that a WARC record needs.
 
     Takes `archive` (an integer that names the file) and `content` (the whole
-    file; null or empty: no records); other columns are left out. An HTTP
-    record's `head` is its status line and headers, `payload` what follows."""
+    file, gzipped or not; null or empty: no records); other columns are left out.
+    An HTTP record's `head` is its status line and headers, `payload` what follows.
+
+    A damaged archive gives the records before the damage and one more row, whose
+    `problem` says what is wrong and where; it is null for all records."""
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = lambda rows: pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), _TYPES)], _NAMES)
         for batch in portions(batches, "content"):
-            rows = []
+            rows, size = [], 0
             for archive, content in zip(batch.column("archive").to_pylist(), batch.column("content").to_pylist()):
-                for offset, fields, body in arc_records(content or b""):
-                    split = re.search(rb"\r?\n\r?\n", body) if body.startswith(b"HTTP/") else None
-                    head, payload = (body[: split.end()], body[split.end():]) if split else (b"", body)
-                    name = hashlib.md5(f"{archive}:{offset}:{fields['url']}".encode()).digest()
-                    rows.append((archive, offset, f"<urn:uuid:{uuid.UUID(bytes=name, version=3)}>", fields["url"], fields["ip"], warc_date(fields["date"]), fields["type"],
-                                 head, payload, len(payload), hashlib.sha1(payload).hexdigest()))
+                try:
+                    for offset, fields, body in arc_records(content or b""):
+                        rows.append(_record(archive, offset, fields, body))
+                        size += len(body)
+                        if size > PORTION:
+                            yield table(rows)
+                            rows, size = [], 0
+                except ValueError as damage:
+                    rows.append((archive, *[None] * (len(_NAMES) - 2), str(damage)))
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), _TYPES)], _NAMES)
+                yield table(rows)
 
     return archives.select(F.col("archive").cast("long"), "content").mapInArrow(parse, RECORD)
 
@@ -126,24 +153,34 @@ def warc_record() -> Column:
 
 
 def write_warc(records: DataFrame, path: str, min_bytes: int = 1000) -> None:
-    """Write ARC records as gzipped WARC files to a new folder."""
-    record = with_revisits(records, min_bytes).select(warc_record().cast("string").alias("value"))
-    # The text writer appends its line separator to each value and changes nothing else.
-    record.write.mode("errorifexists").option("lineSep", BREAK * 2).option("compression", "gzip").text(path)
+    """Write ARC records as WARC files to a new folder. Each record is a gzip member
+    of its own, so that a reader can jump to it; rows with a `problem` are left out."""
+
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in portions(batches, "record"):
+            members = [gzip.compress(record.as_py() + 2 * BREAK.encode(), 6, mtime=0) for record in batch.column("record")]
+            yield pa.RecordBatch.from_arrays([pa.array(members, pa.binary())], ["member"])
+
+    whole = with_revisits(records.where("problem is null"), min_bytes).select(warc_record().alias("record"))
+    # The text writer puts its separator after each value and changes nothing else.
+    # An empty gzip member, byte for byte, is one that readers pass over.
+    empty = gzip.compress(b"", mtime=0).decode("latin-1")
+    members = whole.mapInArrow(compress, "member binary").select(F.col("member").cast("string").alias("value"))
+    members.write.mode("errorifexists").option("encoding", "ISO-8859-1").option("lineSep", empty).text(path)
 
 
 def warc_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Header fields (lower-case names) and body of each record of a WARC file."""
-    at = 0
-    while at < len(content):
-        end = content.index(b"\r\n\r\n", at)
-        version, *lines = content[at:end].decode().split(BREAK)
-        if not version.startswith("WARC/"):
-            raise ValueError(f"no WARC record at byte {at}")
+    """Header fields (lower-case names) and body of each record of a WARC file,
+    gzipped or not. Raises ValueError where it holds something else."""
+    source = opened(content)
+    while version := source.readline():
+        if not version.strip():  # line breaks end a record
+            continue
+        if not version.startswith(b"WARC/"):
+            raise ValueError(f"no WARC record: {version[:40]!r}")
+        lines = iter(lambda: source.readline().decode().removesuffix(BREAK), "")
         fields = {name.lower(): value for name, value in (line.split(": ", 1) for line in lines)}
-        at = end + 4 + int(fields["content-length"])
-        yield fields, content[end + 4: at]
-        at += 4
+        yield fields, source.read(int(fields["content-length"]))
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
@@ -155,7 +192,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for i in range(batch.num_rows):
                 rows = []
-                for fields, body in warc_records(gzip.decompress(batch.column("content")[i].as_py())):
+                for fields, body in warc_records(batch.column("content")[i].as_py()):
                     digest, size, kind = fields["warc-payload-digest"].removeprefix("sha1:"), int(fields["warc-payload-length"]), fields["warc-type"]
                     if kind != "revisit" and hashlib.sha1(body[len(body) - size:]).hexdigest() != digest:
                         raise ValueError(f"damaged payload of {fields['warc-record-id']}")
