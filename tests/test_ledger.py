@@ -157,3 +157,15 @@ def test_rewrite_touches_only_the_delta_days(spark, tmp_path):
     got = {(r.account, str(r.date)): (r.value, r["count"]) for r in read_by_day(spark, path).collect()}
     assert got == {("A", "2026-03-01"): (Decimal("1.00"), 1), ("A", "2026-03-02"): (Decimal("3.00"), 2),
                    ("A", "2026-03-03"): (Decimal("1.00"), 1), ("B", "2026-03-09"): (Decimal("5.00"), 1)}
+
+
+def test_days_of_a_narrow_ledger_stay_readable(spark, tmp_path):
+    """Days that an upsert rewrites and those it leaves alone are read together,
+    also where the exported ledger had the old table's narrower numbers."""
+    narrow = "date date, costumer string, account string, value decimal(9,2), count int, city string"
+    path, first, second = str(tmp_path / "by-day"), dt.date(2026, 3, 1), dt.date(2026, 3, 2)
+    export_by_day(spark.createDataFrame([(day, "c", "A", Decimal("1.00"), 1, "x") for day in (first, second)], narrow), path)
+    rewrite_touched_days(spark, path, spark.createDataFrame([(second, "c", "A", Decimal("20000000.00"), 1, "x")], LEDGER_SCHEMA))
+    read = read_by_day(spark, path)
+    assert read.schema.simpleString() == LEDGER_SCHEMA.simpleString()
+    assert sorted((r.date, r.value, r["count"]) for r in read.collect()) == [(first, Decimal("1.00"), 1), (second, Decimal("20000001.00"), 2)]
