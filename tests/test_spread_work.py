@@ -4,6 +4,7 @@ messages are made up for the tests."""
 import collections
 import datetime
 import json
+import re
 from decimal import Decimal
 
 from txledger.operators.validate import classify, for_storing, reject_messages, valid_transactions
@@ -41,3 +42,9 @@ def test_one_busy_day_crosses_its_limit_once(spark):
     rows = [("a", AT.date(), AT + datetime.timedelta(seconds=i // 2), Decimal(1)) for i in range(3000)]
     outflows = spark.createDataFrame(rows, "account string, date date, arrived_at timestamp, amount decimal(34,6)").repartition(8)
     assert [tuple(r) for r in alerts.first_crossings(outflows, "2001").collect()] == [("a", AT.date(), AT + datetime.timedelta(seconds=1000), Decimal(2002))]
+
+
+def test_code_for_decoding_is_small_enough_to_be_compiled(spark, capsys):
+    classify(messages(spark, 5)).explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000  # Java interprets longer methods
