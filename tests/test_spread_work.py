@@ -8,7 +8,7 @@ import re
 from decimal import Decimal
 
 from txledger.operators.validate import classify, for_storing, reject_messages, valid_transactions
-from txledger.plans import batch
+from txledger.plans import batch, streams
 from txledger.schemas import MESSAGE_SCHEMA
 from txledger.streaming import alerts
 
@@ -48,3 +48,12 @@ def test_code_for_decoding_is_small_enough_to_be_compiled(spark, capsys):
     classify(messages(spark, 5)).explain("codegen")
     sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
     assert sizes and max(sizes) < 8000  # Java interprets longer methods
+
+
+def test_a_stream_takes_large_tables_in_batches_of_limited_size(spark, scratch, monkeypatch):
+    messages(spark, 600).repartition(3).write.parquet(f"{scratch}/tx_messages.parquet")
+    monkeypatch.setattr(streams, "BYTES_PER_BATCH", 1)
+    run = streams._validation_run(spark, scratch)
+    written = spark.read.parquet(f"{run}/valid")
+    assert written.select("batch_id").distinct().count() == 3
+    assert written.count() == batch.valid_transactions(spark, scratch).count()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from txledger.functions.pseudonyms import pseudonym
 from txledger.operators import audit, spellings, suspicious
 from txledger.plans import batch
-from txledger.plans.streams import DRAIN, FILES_PER_BATCH, _run_table, _sinks
+from txledger.plans.streams import BYTES_PER_BATCH, DRAIN, _run_table, _sinks
 from txledger.schemas import LEDGER_COLUMNS, LEDGER_KEY
 from txledger.session import checkpointed, run_folder, shared_folder
 from txledger.sources.bucketed import create_bucketed, upsert_bucketed
@@ -28,7 +28,7 @@ from txledger.streaming.source import dropped_table_stream, table_stream
 def _filled_ledger(spark: SparkSession, data_dir: str, run: str, **options) -> ParquetLedger:
     """A ledger filled from empty by the ledger stream."""
     ledger = ParquetLedger(spark, f"{run}/ledger").create()
-    jobs.await_done(jobs.start_ledger(table_stream(spark, data_dir, max_files_per_trigger=FILES_PER_BATCH), ledger,
+    jobs.await_done(jobs.start_ledger(table_stream(spark, data_dir, max_bytes_per_trigger=BYTES_PER_BATCH), ledger,
                                       f"{run}/checkpoint", _sinks(run), trigger=DRAIN, **options))
     return ledger
 
@@ -114,8 +114,8 @@ def dropped_files_stream_ledger(spark: SparkSession, data_dir: str) -> DataFrame
     ledger = ParquetLedger(spark, f"{run}/ledger").create()
     dropped = jobs.LedgerSinks(f"{run}/rejects-dropped", f"{run}/metrics-dropped", ("source_file", "element_no"))
     queries = [
-        jobs.start_ledger(table_stream(spark, data_dir, max_files_per_trigger=FILES_PER_BATCH), ledger, f"{run}/checkpoint", _sinks(run), trigger=DRAIN),
-        jobs.start_ledger(dropped_table_stream(spark, data_dir, max_files_per_trigger=FILES_PER_BATCH), ledger, f"{run}/checkpoint-dropped", dropped, trigger=DRAIN),
+        jobs.start_ledger(table_stream(spark, data_dir, max_bytes_per_trigger=BYTES_PER_BATCH), ledger, f"{run}/checkpoint", _sinks(run), trigger=DRAIN),
+        jobs.start_ledger(dropped_table_stream(spark, data_dir, max_bytes_per_trigger=BYTES_PER_BATCH), ledger, f"{run}/checkpoint-dropped", dropped, trigger=DRAIN),
     ]
     for query in queries:
         jobs.await_done(query)
