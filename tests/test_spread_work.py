@@ -57,3 +57,13 @@ def test_a_stream_takes_large_tables_in_batches_of_limited_size(spark, scratch,
     written = spark.read.parquet(f"{run}/valid")
     assert written.select("batch_id").distinct().count() == 3
     assert written.count() == batch.valid_transactions(spark, scratch).count()
+
+
+def test_transactions_are_not_sorted_to_find_repeated_ids(spark, scratch, capsys):
+    twice = messages(spark, 30).union(messages(spark, 10))
+    twice.write.parquet(f"{scratch}/tx_messages.parquet")
+    single = batch.single_transactions(spark, scratch)
+    single.explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+    assert single.count() == valid_transactions(classify(messages(spark, 30))).count()
