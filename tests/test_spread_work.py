@@ -7,6 +7,7 @@ import json
 import re
 from decimal import Decimal
 
+from txledger.operators import suspicious
 from txledger.operators.validate import classify, for_storing, reject_messages, valid_transactions
 from txledger.plans import batch, streams
 from txledger.schemas import MESSAGE_SCHEMA
@@ -67,3 +68,10 @@ def test_transactions_are_not_sorted_to_find_repeated_ids(spark, scratch, capsys
     plan = capsys.readouterr().out
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
     assert single.count() == valid_transactions(classify(messages(spark, 30))).count()
+
+
+def test_reversals_are_matched_once_for_both_results(spark, capsys):
+    rows = [(f"m{i}", AT + datetime.timedelta(seconds=i), "a", AT.date(), Decimal(v)) for i, v in enumerate([5, 5, -5, 0, 7])]
+    for result in suspicious.match_reversals(spark.createDataFrame(rows, "msg_id string, arrived_at timestamp, account string, date date, value decimal(24,6)")):
+        result.explain()
+        assert not re.search("Join|Window", capsys.readouterr().out)

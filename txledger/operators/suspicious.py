@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from txledger.operators.running import in_ranges, with_sums_before
 from txledger.schemas import TOTAL
+from txledger.session import checkpointed
 
 
 def match_reversals(transactions: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -27,11 +28,14 @@ def match_reversals(transactions: DataFrame) -> tuple[DataFrame, DataFrame]:
     number = F.when(F.col("opens") == 1, F.col("opens_before")).otherwise(F.col("rows_before") - F.col("opens_before"))
     numbered = counted.withColumn("number", number)
     openings, place = numbered.where("opens = 1"), [*keys, "number"]
-    reversals = numbered.where("opens = 0").select(*place, F.col("msg_id").alias("reversal_id"), F.col("arrived_at").alias("reversal_at"))
-    pairs = openings.join(reversals, place).select(F.col("msg_id").alias("original_id"), "reversal_id", "account", "value",
-                                                   F.col("arrived_at").alias("original_at"), "reversal_at")
+    reversals = numbered.where("opens = 0").select(*place, F.col("msg_id").alias("reversal_id"), F.col("arrived_at").alias("reversal_at"),
+                                                   F.lit(True).alias("settled"))
     columns = ["msg_id", "arrived_at", "account", "date", "value"]
-    left = openings.join(reversals, place, "left_anti").select(*columns)
+    # Stored, since both results are read from it.
+    matched = checkpointed(openings.join(reversals, place, "left").select(*columns, "reversal_id", "reversal_at", "settled"))
+    pairs = matched.where("settled").select(F.col("msg_id").alias("original_id"), "reversal_id", "account", "value",
+                                            F.col("arrived_at").alias("original_at"), "reversal_at")
+    left = matched.where("settled is null").select(*columns)
     return pairs, left.unionByName(transactions.where("value = 0").select(*columns))
 
 
