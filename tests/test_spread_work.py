@@ -7,8 +7,9 @@ import json
 import re
 from decimal import Decimal
 
+from txledger.functions.json_fields import may_have_other_fields
 from txledger.operators import suspicious
-from txledger.operators.validate import classify, for_storing, reject_messages, valid_transactions
+from txledger.operators.validate import classify, for_storing, parse_messages, reject_messages, valid_transactions
 from txledger.plans import batch, streams
 from txledger.schemas import MESSAGE_SCHEMA
 from txledger.streaming import alerts
@@ -75,3 +76,21 @@ def test_reversals_are_matched_once_for_both_results(spark, capsys):
     for result in suspicious.match_reversals(spark.createDataFrame(rows, "msg_id string, arrived_at timestamp, account string, date date, value decimal(24,6)")):
         result.explain()
         assert not re.search("Join|Window", capsys.readouterr().out)
+
+
+def test_field_names_are_read_only_where_there_may_be_unknown_ones(spark):
+    # Made-up payloads: colons in texts, a known field twice, an escaped name.
+    payloads = {
+        '{"date":"2026-03-02","account":"a","value":1}': (False, None),
+        '{"date":"2026-03-02","account":"a:b","value":"1"}': (True, None),
+        '{"date":"2026-03-02","account":"a","value":1,"value":2}': (True, None),
+        '{"date":"2026-03-02","\\u0061ccount":"a","value":1e2}': (False, None),
+        '{"date":"2026-03-02","account":"a","value":"1e2"}': (False, "bad_value"),
+        '{"date":"2026-03-02","account":"a","value":1,"x":null}': (True, "unknown_field"),
+        '{"date":"2026-03-02","account":"a\\u003a\\u003a","value":1,"Account":"b"}': (True, "unknown_field"),
+    }
+    rows = spark.createDataFrame([(p, "f", AT, False, p) for p in payloads], MESSAGE_SCHEMA)
+    doc = parse_messages(rows)
+    maybe = {r.payload: r.maybe for r in doc.select("payload", may_have_other_fields(doc["payload"], doc["_doc"]).alias("maybe")).collect()}
+    reasons = {r.payload: r.reason for r in classify(rows).collect()}
+    assert {p: (maybe[p], reasons[p]) for p in payloads} == payloads
