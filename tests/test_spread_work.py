@@ -9,9 +9,11 @@ from decimal import Decimal
 
 from txledger.functions.json_fields import may_have_other_fields
 from txledger.operators import suspicious
+from txledger.operators.ledger import upsert_additive
 from txledger.operators.validate import classify, for_storing, parse_messages, reject_messages, valid_transactions
 from txledger.plans import batch, streams
-from txledger.schemas import MESSAGE_SCHEMA
+from txledger.schemas import LEDGER_SCHEMA, MESSAGE_SCHEMA
+from txledger.sources.ledger_store import ParquetLedger
 from txledger.streaming import alerts
 
 AT = datetime.datetime(2026, 3, 2, 12)
@@ -94,3 +96,14 @@ def test_field_names_are_read_only_where_there_may_be_unknown_ones(spark):
     maybe = {r.payload: r.maybe for r in doc.select("payload", may_have_other_fields(doc["payload"], doc["_doc"]).alias("maybe")).collect()}
     reasons = {r.payload: r.reason for r in classify(rows).collect()}
     assert {p: (maybe[p], reasons[p]) for p in payloads} == payloads
+
+
+def test_a_ledger_sums_its_batches_once_when_read(spark, scratch, capsys):
+    row = lambda account, value, count, city="x": (AT.date(), "c", account, None if value is None else Decimal(value), count, city)
+    base = spark.createDataFrame([row("a", 1, 1), row("a", 1, 1), row("b", None, 2), row("a", 5, 1, None), row("d", 7, 3)], LEDGER_SCHEMA)
+    delta = spark.createDataFrame([row("a", 2, 1), row("b", 3, 1), row("e", 4, 1), row("a", 6, 1, "y")], LEDGER_SCHEMA)
+    ledger = ParquetLedger(spark, f"{scratch}/ledger").create(base)
+    ledger.write_batch(delta, "s", 0)
+    ledger.read().explain()
+    assert capsys.readouterr().out.count("ReadSchema: struct<source_file") == 1
+    assert collections.Counter(map(tuple, ledger.read().collect())) == collections.Counter(map(tuple, upsert_additive(base, delta).collect()))

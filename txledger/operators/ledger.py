@@ -113,6 +113,18 @@ def upsert_additive(ledger: DataFrame, delta: DataFrame) -> DataFrame:
     return upsert_with_status(ledger, delta).select(*LEDGER_COLUMNS)
 
 
+def upsert_summed(ledger: DataFrame, delta: DataFrame) -> DataFrame:
+    """Like `upsert_additive`, with each side read once. It suits a delta that is
+    still to be summed up, which is more work than shuffling the ledger's rows."""
+    joined = ledger.withColumn("_stored", F.lit(True)).join(_delta_side(delta), LEDGER_KEY, "full_outer")
+
+    def amount(column: str, to_type) -> Column:
+        added = F.when(F.col("_stored").isNull(), F.col(f"_d_{column}")).when(F.col("_hit"), _added(column, f"_d_{column}", to_type))
+        return added.otherwise(F.col(column)).cast(to_type).alias(column)
+
+    return joined.select("date", "costumer", "account", amount("value", CENTS), amount("count", "bigint"), "city")
+
+
 def _tagged(df: DataFrame, tag: str) -> DataFrame:
     return df.select(
         *[F.col(c) for c in df.columns if not c.startswith("_a_")],

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from txledger.operators.ledger import upsert_additive
+from txledger.operators.ledger import upsert_additive, upsert_summed
 from txledger.operators.totals import FILE_TOTAL_COLUMNS, add_file_totals
 from txledger.schemas import CENTS, LEDGER_COLUMNS, LEDGER_KEY, LEDGER_SCHEMA, TOTAL
 from txledger.session import checkpointed
@@ -207,7 +207,7 @@ class ParquetLedger:
         newest = pending.groupBy("stream").agg(F.max("batch_id").alias("batch_id"))
         going_on = pending.join(newest, ["stream", "batch_id"]).where(F.lit(not ended)).select("stream", "source_file").where("source_file is not null").distinct()
         going_on = checkpointed(going_on)
-        rows = upsert_additive(self._base(previous), self.summed_deltas(pending.join(going_on, ["stream", "source_file"], "left_anti")))
+        rows = upsert_summed(self._base(previous), self.summed_deltas(pending.join(going_on, ["stream", "source_file"], "left_anti")))
         folded = pending.select("stream", "batch_id").distinct()
         if previous is not None:
             folded = folded.unionByName(self.spark.read.parquet(f"{previous}/folded"))
@@ -225,7 +225,7 @@ class ParquetLedger:
         (stream, batch) that is being applied, its own totals and later ones of
         its stream are left out."""
         snapshot = self._latest_snapshot()
-        return upsert_additive(self._base(snapshot), self.summed_deltas(self._deltas_before(snapshot, before)))
+        return upsert_summed(self._base(snapshot), self.summed_deltas(self._deltas_before(snapshot, before)))
 
     def _deltas_before(self, snapshot: str | None, before: tuple[str, int] | None) -> DataFrame:
         pending = self._pending_deltas(snapshot)
