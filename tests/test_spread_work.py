@@ -10,6 +10,7 @@ from decimal import Decimal
 from txledger.functions.json_fields import may_have_other_fields
 from txledger.operators import suspicious
 from txledger.operators.ledger import upsert_additive
+from txledger.operators.running import in_ranges
 from txledger.operators.validate import classify, for_storing, parse_messages, reject_messages, valid_transactions
 from txledger.plans import batch, streams
 from txledger.schemas import LEDGER_SCHEMA, MESSAGE_SCHEMA
@@ -80,6 +81,26 @@ def test_reversals_are_matched_once_for_both_results(spark, capsys):
         assert not re.search("Join|Window", capsys.readouterr().out)
 
 
+def test_only_amounts_moved_both_ways_are_searched_for_reversals(spark, monkeypatch):
+    searched = []
+    monkeypatch.setattr(suspicious, "in_ranges", lambda rows, *by: searched.append(rows.count()) or in_ranges(rows, *by))
+    moves = [("a", 5), ("a", 5), ("a", -5), ("a", 7), ("b", -5), ("b", -5), ("b", 0), ("", 2), ("", -2), ("c", None), (None, 3), (None, 4)]
+    rows = [(f"m{i:02}", AT + datetime.timedelta(seconds=i), account, AT.date(), None if v is None else Decimal(v)) for i, (account, v) in enumerate(moves)]
+    pairs, left = suspicious.match_reversals(spark.createDataFrame(rows, "msg_id string, arrived_at timestamp, account string, date date, value decimal(24,6)"))
+    assert {(r.original_id, r.reversal_id) for r in pairs.collect()} == {("m00", "m02"), ("m07", "m08")}
+    assert sorted(r.msg_id for r in left.collect()) == ["m01", "m03", "m04", "m05", "m06", "m10", "m11"]
+    assert searched == [5]
+
+
+def test_reversals_in_no_or_repeated_rows(spark):
+    schema = "msg_id string, arrived_at timestamp, account string, date date, value decimal(24,6)"
+    assert [part.count() for part in suspicious.match_reversals(spark.createDataFrame([], schema))] == [0, 0]
+    rows = [("m", AT + datetime.timedelta(seconds=i), account, AT.date(), Decimal(v)) for i, (account, v) in enumerate([("a", 5), ("a", -5), ("a", 5), (None, 5), (None, -5)])]
+    pairs, left = suspicious.match_reversals(spark.createDataFrame(rows, schema))
+    assert [(r.original_at, r.reversal_at) for r in pairs.collect()] == [(rows[0][1], rows[1][1])]
+    assert {r.arrived_at for r in left.collect()} == {rows[2][1], rows[3][1]}  # nothing reverses a transaction without an account
+
+
 def test_field_names_are_read_only_where_there_may_be_unknown_ones(spark):
     # Made-up payloads: colons in texts, a known field twice, an escaped name.
     payloads = {

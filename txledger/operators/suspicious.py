Search for reversals only among amounts moved both ways

Symptom: match_reversals wrote 608 MB of shuffle data for a message table of 51 MB.
Evidence: All 2.05 million transactions were sorted into ranges, shuffled again for each running sum and joined with each other, though an amount that an account moved in one direction only can't hold a pair.
Fix: One aggregate finds the accounts and amounts with both signs, and only their transactions are sorted and numbered. All others go straight to those left over.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2057 -> 1370 s, shuffle 6.49 -> 3.56 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.04 GB, longest task 42 -> 42 s, peak JVM execution memory of a task 805 -> 235 MB; at 6 GB of input CPU 8460 -> 6144 s, shuffle 39.59 -> 21.53 GB, spill 0.24 -> 0.24 GB, read 6.25 -> 6.25 GB, longest task 62 -> 66 s, peak JVM execution memory of a task 1074 -> 1074 MB; with hot keys, at 1 GB of input CPU 1898 -> 1415 s, shuffle 6.50 -> 3.56 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.04 GB, longest task 38 -> 42 s, peak JVM execution memory of a task 805 -> 235 MB.

@@ -11,6 +11,13 @@ from txledger.schemas import TOTAL
 from txledger.session import checkpointed
 
 
+def _moved_both_ways(transactions: DataFrame) -> DataFrame:
+    """Accounts and amounts that were moved with either sign."""
+    amounts = transactions.groupBy(F.col("account").alias("both_account"), F.abs("value").alias("both_size"))
+    signs = amounts.agg(F.bool_or(F.col("value") > 0).alias("in"), F.bool_or(F.col("value") < 0).alias("out"))
+    return signs.where(F.col("in") & F.col("out")).select("both_account", "both_size")
+
+
 def match_reversals(transactions: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Pairs of a transaction and the later one that reverses it, and the
     transactions left over.
@@ -18,10 +25,17 @@ def match_reversals(transactions: DataFrame) -> tuple[DataFrame, DataFrame]:
     A transaction reverses the earliest open one of the same account with the
     opposite value. All open transactions of an account and amount have the same
     sign, so the running sum of signs tells whether one opens or reverses, and
-    the n-th reversal settles the n-th opening."""
+    the n-th reversal settles the n-th opening.
+
+    Only amounts that an account moved both ways can hold pairs. All other
+    transactions are left over, and are neither sorted nor numbered."""
     keys, order = ["account", "size"], ["arrived_at", "msg_id"]
-    moved = transactions.where("value != 0").select("msg_id", "arrived_at", "account", "date", "value", F.abs("value").alias("size"),
-                                                    F.signum("value").cast("bigint").alias("sign"))
+    columns = ["msg_id", "arrived_at", "account", "date", "value"]
+    both_ways = _moved_both_ways(transactions)
+    same = F.col("account").eqNullSafe(F.col("both_account")) & (F.abs("value") == F.col("both_size"))
+    # Stored, since it is read for the pairs and for what is left over.
+    known = checkpointed(transactions.where("value is not null").join(both_ways, same, "left").select(*columns, F.col("both_size").isNotNull().alias("both_ways")))
+    moved = known.where("both_ways").select(*columns, F.abs("value").alias("size"), F.signum("value").cast("bigint").alias("sign"))
     signed = with_sums_before(in_ranges(moved, keys, order), keys, order, ["sign"])
     role = signed.withColumn("opens", (F.col("sign_before") * F.col("sign") >= 0).cast("bigint"))
     counted = with_sums_before(role, keys, order, ["opens"])
@@ -30,13 +44,12 @@ def match_reversals(transactions: DataFrame) -> tuple[DataFrame, DataFrame]:
     openings, place = numbered.where("opens = 1"), [*keys, "number"]
     reversals = numbered.where("opens = 0").select(*place, F.col("msg_id").alias("reversal_id"), F.col("arrived_at").alias("reversal_at"),
                                                    F.lit(True).alias("settled"))
-    columns = ["msg_id", "arrived_at", "account", "date", "value"]
     # Stored, since both results are read from it.
     matched = checkpointed(openings.join(reversals, place, "left").select(*columns, "reversal_id", "reversal_at", "settled"))
     pairs = matched.where("settled").select(F.col("msg_id").alias("original_id"), "reversal_id", "account", "value",
                                             F.col("arrived_at").alias("original_at"), "reversal_at")
     left = matched.where("settled is null").select(*columns)
-    return pairs, left.unionByName(transactions.where("value = 0").select(*columns))
+    return pairs, left.unionByName(known.where("not both_ways").select(*columns))
 
 
 def unusual_amounts(transactions: DataFrame, factor: int = 10, least_history: int = 10) -> DataFrame:
