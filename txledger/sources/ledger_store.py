@@ -58,6 +58,19 @@ def _as_ledger(df: DataFrame) -> DataFrame:
     )
 
 
+def _without_batches(deltas: DataFrame, batches: DataFrame) -> DataFrame:
+    """Totals of all but the given batches (stream, batch_id). A stream's batches are
+    numbered in a row, so these are a few ranges (mostly one for each stream),
+    which as plain conditions on the folder names keep Spark from reading those
+    folders."""
+    in_a_row = F.col("batch_id") - F.row_number().over(Window.partitionBy("stream").orderBy("batch_id"))
+    ranges = batches.select("stream", "batch_id").distinct().withColumn("_row", in_a_row).groupBy("stream", "_row").agg(
+        F.min("batch_id").alias("first"), F.max("batch_id").alias("last"))
+    for r in ranges.collect():
+        deltas = deltas.filter((F.col("stream") != r["stream"]) | ~F.col("batch_id").between(r["first"], r["last"]))
+    return deltas
+
+
 class ParquetLedger:
     """Log-structured ledger folder; see the module docstring."""
 
@@ -93,9 +106,9 @@ class ParquetLedger:
 
     def write_batch(self, delta: DataFrame, stream_id: str, batch_id: int, applied: DataFrame | None = None) -> None:
         """Record one batch's totals: ledger rows, one for each key, or exact
-        totals per inbox file (`file_totals`). Replaying the same (stream,
-        batch) replaces the earlier attempt's folder, which only this ledger's
-        writers create."""
+        totals per inbox file (`file_totals`). `applied` names all inbox files
+        of the batch. Replaying the same (stream, batch) replaces the earlier
+        attempt's folder, which only this ledger's writers create."""
         home, batch = self.home(), f"stream={stream_id}/batch_id={batch_id}"
         if "source_file" not in delta.columns:
             delta = delta.withColumn("source_file", F.lit(None).cast("string"))
@@ -140,11 +153,11 @@ class ParquetLedger:
         A file delivered again later counts as new.
 
         Fails for files whose totals a compaction has already folded."""
-        named = files.select("source_file").distinct()
-        held = self._pending_deltas(self._latest_snapshot()).select("stream", "batch_id", "source_file").distinct()
-        applied = self._without_withdrawn(self._read_logged("applied", T.StructType([*APPLIED_SCHEMA.fields, T.StructField("stream", T.StringType())]))).select("stream", "batch_id", "source_file")
-        found = checkpointed(held.unionByName(applied).distinct().join(named, "source_file", "left_semi"))
-        snapshot = self._latest_snapshot()
+        named, snapshot = files.select("source_file").distinct(), self._latest_snapshot()
+        applied = self._read_logged("applied", T.StructType([*APPLIED_SCHEMA.fields, T.StructField("stream", T.StringType())])).select("stream", "batch_id", "source_file")
+        # Totals are searched for files only in batches that have no record of them.
+        unrecorded = _without_batches(self._pending_deltas(snapshot), applied).select("stream", "batch_id", "source_file")
+        found = checkpointed(unrecorded.unionByName(self._without_withdrawn(applied)).distinct().join(named, "source_file", "left_semi"))
         if snapshot is not None:
             folded = self.spark.read.parquet(f"{snapshot}/folded").join(found, ["stream", "batch_id"], "left_semi")
             if folded.take(1):
@@ -175,18 +188,11 @@ class ParquetLedger:
 
     def _pending_deltas(self, snapshot: str | None) -> DataFrame:
         """Totals that the snapshot has not folded: those of files that it left
-        open, and all later batches. A stream's batches are
-        numbered in a row, so the folded ones are a few ranges (mostly one for
-        each stream), which as plain conditions on the folder names keep Spark
-        from reading those folders."""
+        open, and all later batches."""
         deltas = self._without_withdrawn(self.deltas())
         if snapshot is None:
             return deltas
-        folded = self.spark.read.parquet(f"{snapshot}/folded").filter("batch_id >= 0").distinct()
-        in_a_row = F.col("batch_id") - F.row_number().over(Window.partitionBy("stream").orderBy("batch_id"))
-        ranges = folded.withColumn("_row", in_a_row).groupBy("stream", "_row").agg(F.min("batch_id").alias("first"), F.max("batch_id").alias("last"))
-        for r in ranges.collect():
-            deltas = deltas.filter((F.col("stream") != r["stream"]) | ~F.col("batch_id").between(r["first"], r["last"]))
+        deltas = _without_batches(deltas, self.spark.read.parquet(f"{snapshot}/folded").filter("batch_id >= 0"))
         left_open = self.spark.read.schema(DELTA_SCHEMA).parquet(f"{snapshot}/open")
         return deltas.unionByName(left_open) if left_open.take(1) else deltas
 
